@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcount.plans import reports
+from reelcount.plans import activity
 from reelcount.session import use_utc
 from reelcount.sources.tables import Tables, open_tables
 
@@ -45,3 +46,79 @@ def customer_activity_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 def top_category_per_city(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_category_per_city(_tables(spark, root))
+
+
+def rental_elapsed_hours(spark: SparkSession, root: str) -> DataFrame:
+    return activity.rental_elapsed_hours(_tables(spark, root))
+
+
+def customer_returned_counts(spark: SparkSession, root: str) -> DataFrame:
+    return activity.customer_returned_counts(_tables(spark, root))
+
+
+def top_customers_by_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return activity.top_customers_by_rentals(_tables(spark, root))
+
+
+def customer_rental_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return activity.customer_rental_gaps(_tables(spark, root))
+
+
+def weekday_hour_rental_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return activity.weekday_hour_rental_heatmap(_tables(spark, root))
+
+
+def monthly_rentals_by_store(spark: SparkSession, root: str) -> DataFrame:
+    return activity.monthly_rentals_by_store(_tables(spark, root))
+
+
+def monthly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return activity.monthly_retention_cohorts(_tables(spark, root))
+
+
+def daily_open_rentals_by_store(spark: SparkSession, root: str) -> DataFrame:
+    return activity.daily_open_rentals_by_store(_tables(spark, root))
+
+
+def overdue_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return activity.overdue_rentals(_tables(spark, root))
+
+
+def late_returns_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    return activity.late_returns_by_store_month(_tables(spark, root))
+
+
+def repeat_film_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return activity.repeat_film_rentals(_tables(spark, root))
+
+
+def unpaid_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return activity.unpaid_rentals(_tables(spark, root))
+
+
+def rental_hours_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return activity.rental_hours_histogram(_tables(spark, root))
+
+
+def median_rental_hours_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return activity.median_rental_hours_by_category(_tables(spark, root))
+
+
+def category_store_rental_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return activity.category_store_rental_matrix(_tables(spark, root))
+
+
+def customer_favorite_category(spark: SparkSession, root: str) -> DataFrame:
+    return activity.customer_favorite_category(_tables(spark, root))
+
+
+def inventory_utilization_by_store(spark: SparkSession, root: str) -> DataFrame:
+    return activity.inventory_utilization_by_store(_tables(spark, root))
+
+
+def lapsed_customers(spark: SparkSession, root: str) -> DataFrame:
+    return activity.lapsed_customers(_tables(spark, root))
+
+
+def customer_visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return activity.customer_visit_sessions(_tables(spark, root))
