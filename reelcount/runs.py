@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcount.plans import reports
+from reelcount.plans import revenue
+from reelcount.plans import catalog
 from reelcount.plans import activity
 from reelcount.session import use_utc
 from reelcount.sources.tables import Tables, open_tables
@@ -122,3 +124,87 @@ def lapsed_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_visit_sessions(spark: SparkSession, root: str) -> DataFrame:
     return activity.customer_visit_sessions(_tables(spark, root))
+
+
+def film_copy_counts(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.film_copy_counts(_tables(spark, root))
+
+
+def films_by_cast_size_rank(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.films_by_cast_size_rank(_tables(spark, root))
+
+
+def actor_filmography_counts(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.actor_filmography_counts(_tables(spark, root))
+
+
+def actor_top_category(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.actor_top_category(_tables(spark, root))
+
+
+def film_popularity_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.film_popularity_by_category(_tables(spark, root))
+
+
+def stocked_never_rented_films(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.stocked_never_rented_films(_tables(spark, root))
+
+
+def film_availability_by_store(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.film_availability_by_store(_tables(spark, root))
+
+
+def rating_mix_by_store(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.rating_mix_by_store(_tables(spark, root))
+
+
+def top_films_per_city(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.top_films_per_city(_tables(spark, root))
+
+
+def duplicate_titles_normalized(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.duplicate_titles_normalized(_tables(spark, root))
+
+
+def shared_email_customers(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.shared_email_customers(_tables(spark, root))
+
+
+def cities_without_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.cities_without_addresses(_tables(spark, root))
+
+
+def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.revenue_by_category(_tables(spark, root))
+
+
+def monthly_revenue_by_store(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.monthly_revenue_by_store(_tables(spark, root))
+
+
+def refunds_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.refunds_by_store_month(_tables(spark, root))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.customer_lifetime_value(_tables(spark, root))
+
+
+def rental_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.rental_payment_reconciliation(_tables(spark, root))
+
+
+def staff_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.staff_activity_summary(_tables(spark, root))
+
+
+def city_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.city_revenue_rollup(_tables(spark, root))
+
+
+def film_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.film_revenue_ranking(_tables(spark, root))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.customer_rfm_scores(_tables(spark, root))
