@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcount.plans import reports
+from reelcount.plans import estimates
+from reelcount.plans import network
 from reelcount.plans import revenue
 from reelcount.plans import catalog
 from reelcount.plans import activity
@@ -208,3 +210,39 @@ def film_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     return revenue.customer_rfm_scores(_tables(spark, root))
+
+
+def actor_costar_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return network.actor_costar_pairs(_tables(spark, root))
+
+
+def actor_costar_components(spark: SparkSession, root: str) -> DataFrame:
+    return network.actor_costar_components(_tables(spark, root))
+
+
+def actor_costar_distance(spark: SparkSession, root: str) -> DataFrame:
+    return network.actor_costar_distance(_tables(spark, root))
+
+
+def actor_costar_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return network.actor_costar_pagerank(_tables(spark, root))
+
+
+def similar_films_by_renters(spark: SparkSession, root: str) -> DataFrame:
+    return network.similar_films_by_renters(_tables(spark, root))
+
+
+def heavy_hitter_films(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.heavy_hitter_films(_tables(spark, root))
+
+
+def approx_distinct_customers_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_distinct_customers_by_store_month(_tables(spark, root))
+
+
+def approx_rental_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_rental_hours_quantiles(_tables(spark, root))
+
+
+def sampled_revenue_by_store(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.sampled_revenue_by_store(_tables(spark, root))
