@@ -7,15 +7,17 @@ the query's DataFrame without running it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcount.plans import reports
+from reelcount.plans import intake, reports
 from reelcount.plans import estimates
 from reelcount.plans import network
 from reelcount.plans import revenue
 from reelcount.plans import catalog
 from reelcount.plans import activity
-from reelcount.session import use_utc
+from reelcount.session import checkpoint_dir, use_utc
 from reelcount.sources.tables import Tables, open_tables
 
 
@@ -246,3 +248,35 @@ def approx_rental_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_revenue_by_store(spark: SparkSession, root: str) -> DataFrame:
     return estimates.sampled_revenue_by_store(_tables(spark, root))
+
+
+def load_catalog(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return intake.load_catalog(lambda name: spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+
+
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    return intake.duplicate_rows_report(_tables(spark, root))
+
+
+def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return intake.referential_integrity_report(_tables(spark, root))
+
+
+def rental_intake_validation(spark: SparkSession, root: str) -> DataFrame:
+    return intake.rental_intake_validation(_tables(spark, root))
+
+
+def payment_intake_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return intake.payment_intake_dedup(_tables(spark, root))
+
+
+def rental_current_merge(spark: SparkSession, root: str) -> DataFrame:
+    return intake.rental_current_merge(_tables(spark, root))
+
+
+def rental_month_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export current rentals by month under the session's shared scratch folder
+    and return the rows written per month, read back."""
+    out = f"{checkpoint_dir(spark).rstrip('/')}/rental_month_export/{uuid.uuid4().hex}"
+    return intake.export_rentals_by_month(_tables(spark, root), out)
