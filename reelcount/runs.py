@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcount.plans import intake, reports
+from reelcount.plans import intake, job, reports
 from reelcount.plans import estimates
 from reelcount.plans import network
 from reelcount.plans import revenue
@@ -280,3 +280,10 @@ def rental_month_partitioned_export(spark: SparkSession, root: str) -> DataFrame
     and return the rows written per month, read back."""
     out = f"{checkpoint_dir(spark).rstrip('/')}/rental_month_export/{uuid.uuid4().hex}"
     return intake.export_rentals_by_month(_tables(spark, root), out)
+
+
+def rental_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole report job into a fresh folder under the session's shared
+    scratch folder and return the rows written per report."""
+    out = f"{checkpoint_dir(spark).rstrip('/')}/rental_reports/{uuid.uuid4().hex}"
+    return job.run_job(spark, _tables(spark, root), out)

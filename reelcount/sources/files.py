@@ -85,4 +85,5 @@ def commit_folder(spark: SparkSession, write, path: str) -> None:
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a headerless CSV folder with a declared schema."""
-    return spark.read.schema(schema).option("header", "false").csv(path)
+    return (spark.read.schema(schema).option("header", "false").option("multiLine", "true")
+            .csv(path))
