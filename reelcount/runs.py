@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcount.plans import intake, job, reports
+from reelcount.plans import intake, job, learning, reports
 from reelcount.plans import estimates
 from reelcount.plans import network
 from reelcount.plans import revenue
@@ -287,3 +287,15 @@ def rental_reports_job(spark: SparkSession, root: str) -> DataFrame:
     scratch folder and return the rows written per report."""
     out = f"{checkpoint_dir(spark).rstrip('/')}/rental_reports/{uuid.uuid4().hex}"
     return job.run_job(spark, _tables(spark, root), out)
+
+
+def film_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return learning.film_recommendations(_tables(spark, root))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return learning.customer_segments(_tables(spark, root))
+
+
+def overdue_return_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return learning.overdue_return_classifier(_tables(spark, root))
