@@ -18,8 +18,8 @@ def value_at_ranks(df: DataFrame, key: str, value: str, ranks: DataFrame,
                    bin_width: int = 3600) -> DataFrame:
     """The ``value`` at given 1-based ascending ranks within each key.
 
-    ``ranks`` holds ``(key, k)`` rows.  Returns ``(key, k, v)``.  NULL values
-    take no part.
+    ``ranks`` holds ``(key, _rank)`` rows.  Returns ``(key, _rank, _value)``.
+    NULL values take no part.
     """
     data = df.select(key, value).where(F.col(value).isNotNull()).withColumn(
         "_bin", F.floor(F.col(value) / F.lit(bin_width)).cast("bigint"))
@@ -28,31 +28,31 @@ def value_at_ranks(df: DataFrame, key: str, value: str, ranks: DataFrame,
         Window.unboundedPreceding, Window.currentRow)
     bins = bins.withColumn("_hi", F.sum("_c").over(upto))
     hit = (bins.join(ranks, key)
-           .where((F.col("k") > F.col("_hi") - F.col("_c")) & (F.col("k") <= F.col("_hi")))
-           .select(key, "_bin", "k", (F.col("_hi") - F.col("_c")).alias("_before")))
+           .where((F.col("_rank") > F.col("_hi") - F.col("_c")) & (F.col("_rank") <= F.col("_hi")))
+           .select(key, "_bin", "_rank", (F.col("_hi") - F.col("_c")).alias("_before")))
     in_bins = (data.join(hit.select(key, "_bin").distinct(), [key, "_bin"], "left_semi")
                .groupBy(key, "_bin", value).agg(F.count(F.lit(1)).alias("_c")))
     within = Window.partitionBy(key, "_bin").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     in_bins = in_bins.withColumn("_upto", F.sum("_c").over(within))
     return (in_bins.join(hit, [key, "_bin"])
-            .where((F.col("k") > F.col("_before") + F.col("_upto") - F.col("_c"))
-                   & (F.col("k") <= F.col("_before") + F.col("_upto")))
-            .select(key, "k", F.col(value).alias("v")))
+            .where((F.col("_rank") > F.col("_before") + F.col("_upto") - F.col("_c"))
+                   & (F.col("_rank") <= F.col("_before") + F.col("_upto")))
+            .select(key, "_rank", F.col(value).alias("_value")))
 
 
 def exact_median(df: DataFrame, key: str, value: str, bin_width: int = 3600) -> DataFrame:
     """Per key: ``n`` (non-NULL values) and ``median`` (mean of the two middle
     values when ``n`` is even)."""
     counts = df.where(F.col(value).isNotNull()).groupBy(key).agg(F.count(value).alias("n"))
-    ranks = (counts.select(key, ((F.col("n") + 1) / 2).cast("bigint").alias("k"))
-             .unionByName(counts.select(key, (F.col("n") / 2 + 1).cast("bigint").alias("k")))
+    ranks = (counts.select(key, ((F.col("n") + 1) / 2).cast("bigint").alias("_rank"))
+             .unionByName(counts.select(key, (F.col("n") / 2 + 1).cast("bigint").alias("_rank")))
              .distinct())
     picked = value_at_ranks(df, key, value, ranks, bin_width)
     lo = counts.select(key, "n", ((F.col("n") + 1) / 2).cast("bigint").alias("k_lo"),
                        (F.col("n") / 2 + 1).cast("bigint").alias("k_hi"))
-    return (lo.join(picked.select(key, F.col("k").alias("k_lo"), F.col("v").alias("v_lo")),
+    return (lo.join(picked.select(key, F.col("_rank").alias("k_lo"), F.col("_value").alias("v_lo")),
                     [key, "k_lo"])
-            .join(picked.select(key, F.col("k").alias("k_hi"), F.col("v").alias("v_hi")),
+            .join(picked.select(key, F.col("_rank").alias("k_hi"), F.col("_value").alias("v_hi")),
                   [key, "k_hi"])
             .select(key, "n", ((F.col("v_lo") + F.col("v_hi")) / F.lit(2.0)).alias("median")))

@@ -52,10 +52,13 @@ def sink_csv(df: DataFrame, path: str, header: bool = False,
              mode: str = "errorifexists", **options: str) -> None:
     """Write ``df`` as a folder of CSV part files; fails if the folder exists.
 
-    Defaults follow plain CSV: no header, NULL as an empty field and an empty
-    string quoted.  Extra ``options`` pass through to the CSV writer.
+    Plain CSV: no header, NULL as an empty field and an empty string quoted.
+    Leading and trailing blanks are kept (names such as 'drama ' are written
+    as stored).  Extra ``options`` pass through to the CSV writer.
     """
-    df.write.mode(mode).options(header=str(header).lower(), **options).csv(path)
+    settings = {"header": str(header).lower(), "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false", **options}
+    df.write.mode(mode).options(**settings).csv(path)
 
 
 def sink_csv_sharded(df: DataFrame, path: str, n: int = 3, header: bool = False,
@@ -85,5 +88,7 @@ def commit_folder(spark: SparkSession, write, path: str) -> None:
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a headerless CSV folder with a declared schema."""
-    return (spark.read.schema(schema).option("header", "false").option("multiLine", "true")
+    return (spark.read.schema(schema)
+            .options(header="false", multiLine="true", ignoreLeadingWhiteSpace="false",
+                     ignoreTrailingWhiteSpace="false")
             .csv(path))
