@@ -30,22 +30,30 @@ def load_catalog(read_raw: Callable[[str], DataFrame],
 
     ``read_raw(name)`` returns the table as stored.  Columns are matched by
     name; a missing required column raises at once.  Columns whose stored
-    type differs from the declared one are cast under ANSI rules and read,
-    so a value that does not fit fails the job; columns already of the
-    declared type need no check, and a table with no cast is counted from
-    file metadata alone.
+    type differs from the declared one are read and each value is checked
+    against the declared type; any value that does not fit fails the job.
+    Columns already of the declared type need no check, so a table with no
+    cast is counted from file metadata alone.
     """
     counts = []
     for name in names:
         raw = read_raw(name)
         schema = table_schema(name)
-        conformed = conform_schema(raw, schema)
-        stored = {f.name.lower(): f.dataType for f in raw.schema.fields}
-        checked = [f.name for f in schema.fields
-                   if f.name.lower() in stored and stored[f.name.lower()] != f.dataType]
-        aggs = [F.count(F.lit(1)).alias("n")] + [
-            F.count(c).alias(f"_checked_{i}") for i, c in enumerate(checked)]
-        counts.append(conformed.agg(*aggs).select(F.lit(name).alias("table_name"), "n"))
+        conform_schema(raw, schema)
+        stored = {f.name.lower(): (f.name, f.dataType) for f in raw.schema.fields}
+        checks = [(stored[f.name.lower()][0], f.dataType) for f in schema.fields
+                  if f.name.lower() in stored and stored[f.name.lower()][1] != f.dataType]
+        bad = [F.count(F.when(F.col(f"`{src}`").isNotNull()
+                              & F.col(f"`{src}`").try_cast(dtype).isNull(), 1))
+               for src, dtype in checks]
+        aggs = [F.count(F.lit(1)).alias("n")] + [b.alias(f"_bad_{i}") for i, b in enumerate(bad)]
+        n = F.col("n")
+        if bad:
+            total = reduce(lambda a, b: a + b, [F.col(f"_bad_{i}") for i in range(len(bad))])
+            n = F.when(total > 0, F.raise_error(F.lit(
+                f"{name}: values that do not fit the declared column types"))).otherwise(n)
+        counts.append(raw.agg(*aggs).select(F.lit(name).alias("table_name"),
+                                            n.cast("bigint").alias("n")))
     return reduce(DataFrame.unionByName, counts)
 
 
