@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcount.plans import intake, job, learning, reports
+from reelcount.plans import blocks, intake, job, learning, reports
 from reelcount.plans import estimates
 from reelcount.plans import network
 from reelcount.plans import revenue
@@ -299,3 +299,143 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def overdue_return_classifier(spark: SparkSession, root: str) -> DataFrame:
     return learning.overdue_return_classifier(_tables(spark, root))
+
+
+def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.conform_film_head(_tables(spark, root))
+
+
+def project_columns(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.project_columns(_tables(spark, root))
+
+
+def derive_column(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.derive_column(_tables(spark, root))
+
+
+def drop_columns(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.drop_columns(_tables(spark, root))
+
+
+def alias_column(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.alias_column(_tables(spark, root))
+
+
+def alias_relation(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.alias_relation(_tables(spark, root))
+
+
+def filter_equals(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.filter_equals(_tables(spark, root))
+
+
+def filter_less_than(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.filter_less_than(_tables(spark, root))
+
+
+def filter_flag(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.filter_flag(_tables(spark, root))
+
+
+def filter_is_null(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.filter_is_null(_tables(spark, root))
+
+
+def filter_any(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.filter_any(_tables(spark, root))
+
+
+def fill_nulls(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.fill_nulls(_tables(spark, root))
+
+
+def join_inner(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.inner_join(_tables(spark, root))
+
+
+def join_chain(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.chain_join(_tables(spark, root))
+
+
+def join_left(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.left_join(_tables(spark, root))
+
+
+def join_anti(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.anti_join(_tables(spark, root))
+
+
+def join_fanout_sum(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.fanout_sum(_tables(spark, root))
+
+
+def join_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.lookup_join(_tables(spark, root))
+
+
+def agg_count(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.count_per_key(_tables(spark, root))
+
+
+def agg_sum(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.sum_per_key(_tables(spark, root))
+
+
+def agg_multi_key(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.sum_per_keys(_tables(spark, root))
+
+
+def agg_conditional_counts(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.conditional_counts(_tables(spark, root))
+
+
+def rank_global(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.global_rank(_tables(spark, root))
+
+
+def rank_per_group(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.group_rank(_tables(spark, root))
+
+
+def sort_single_key(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.sorted_titles(_tables(spark, root))
+
+
+def sort_multi_key(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.sorted_pairs(_tables(spark, root))
+
+
+def top_k(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.top_renters(_tables(spark, root))
+
+
+def fn_epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.epoch_of_rentals(_tables(spark, root))
+
+
+def fn_elapsed_hours(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.hours_of_rentals(_tables(spark, root))
+
+
+def fn_lower(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.lower_titles(_tables(spark, root))
+
+
+def fn_starts_with(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.cities_starting_with(_tables(spark, root))
+
+
+def fn_contains(spark: SparkSession, root: str) -> DataFrame:
+    return blocks.cities_containing(_tables(spark, root))
+
+
+def sink_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Patrons written as headerless CSV under the session's shared scratch folder, read back."""
+    out = f"{checkpoint_dir(spark).rstrip('/')}/csv/{uuid.uuid4().hex}"
+    return blocks.patrons_csv(_tables(spark, root), out)
+
+
+def sink_csv_sharded(spark: SparkSession, root: str) -> DataFrame:
+    """Films written as three CSV files under the session's shared scratch folder, read back."""
+    out = f"{checkpoint_dir(spark).rstrip('/')}/csv/{uuid.uuid4().hex}"
+    return blocks.films_csv_sharded(_tables(spark, root), out)
