@@ -13,6 +13,12 @@ overlap a qualifying partner could have.  Two sets that overlap in at least
 ``need`` tokens must share a token within both prefixes, so candidate pairs
 come from prefix tokens only, and the common tokens sit at the end of the
 order, outside most prefixes.  Candidates are then verified exactly.
+
+When the most widely held token is held by at most ``max_group`` sets (one
+small aggregate, measured first), pairs are counted straight from the
+token join instead: each token then yields at most ``max_group²`` pairs,
+a bound proven on the data, and the direct count is cheaper than prefix
+verification.
 """
 
 from __future__ import annotations
@@ -23,12 +29,15 @@ from pyspark.sql import functions as F
 
 def overlap_pairs(memberships: DataFrame, set_col: str, token_col: str,
                   min_overlap: int = 1, min_jaccard: float = 0.0,
-                  a: str = "a", b: str = "b") -> DataFrame:
+                  a: str = "a", b: str = "b", max_group: int = 1000) -> DataFrame:
     """Pairs of sets (``a < b``) with ``common >= min_overlap`` and
     ``jaccard >= min_jaccard``.  Rows: a, b, common, jaccard."""
     m = memberships.select(F.col(set_col).alias("s"), F.col(token_col).alias("tok")).distinct()
     freq = m.groupBy("tok").agg(F.count(F.lit(1)).alias("_f"))
     sizes = m.groupBy("s").agg(F.count(F.lit(1)).alias("_n"))
+    widest = freq.agg(F.max("_f")).first()[0] or 0
+    if widest <= max_group:
+        return _direct_pairs(m, sizes, min_overlap, min_jaccard, a, b)
     ordered = m.join(freq, "tok").join(sizes, "s")
     need = F.greatest(F.lit(max(min_overlap, 1)),
                       F.ceil(F.lit(float(min_jaccard)) * F.col("_n") - F.lit(1e-9)).cast("bigint"))
@@ -40,15 +49,42 @@ def overlap_pairs(memberships: DataFrame, set_col: str, token_col: str,
                   .where(F.col("x.s") < F.col("y.s"))
                   .select(F.col("x.s").alias("_a"), F.col("y.s").alias("_b"))
                   .distinct())
-    # Verify: count the tokens of a that b also holds.
-    expanded = candidates.join(m.withColumnRenamed("s", "_a"), "_a")
-    common = (expanded.join(m.withColumnRenamed("s", "_b"), ["_b", "tok"], "left_semi")
-              .groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("common")))
+    size_a = sizes.select(F.col("s").alias("_a"), F.col("_n").alias("_na"))
+    size_b = sizes.select(F.col("s").alias("_b"), F.col("_n").alias("_nb"))
+    t = float(min_jaccard)
+    # Length filter: Jaccard >= t needs t|b| <= |a| and t|a| <= |b|.
+    sized = (candidates.join(size_a, "_a").join(size_b, "_b")
+             .where((F.least("_na", "_nb") >= min_overlap)
+                    & (F.col("_na") >= F.lit(t) * F.col("_nb") - F.lit(1e-9))
+                    & (F.col("_nb") >= F.lit(t) * F.col("_na") - F.lit(1e-9))))
+    # Verify by walking the tokens of the smaller set of each pair and
+    # probing the larger one, so a large set is never expanded per partner.
+    small_first = sized.select(
+        "_a", "_b", "_na", "_nb",
+        F.when(F.col("_na") <= F.col("_nb"), F.col("_a")).otherwise(F.col("_b")).alias("_s"),
+        F.when(F.col("_na") <= F.col("_nb"), F.col("_b")).otherwise(F.col("_a")).alias("_l"))
+    expanded = small_first.join(m.withColumnRenamed("s", "_s"), "_s")
+    common = (expanded.join(m.withColumnRenamed("s", "_l"), ["_l", "tok"], "left_semi")
+              .groupBy("_a", "_b", "_na", "_nb").agg(F.count(F.lit(1)).alias("common")))
+    scored = common.withColumn(
+        "jaccard", F.col("common") / (F.col("_na") + F.col("_nb") - F.col("common")))
+    return (scored.where((F.col("common") >= min_overlap)
+                         & (F.col("jaccard") >= F.lit(float(min_jaccard))))
+            .select(F.col("_a").alias(a), F.col("_b").alias(b), "common", "jaccard"))
+
+
+def _direct_pairs(m: DataFrame, sizes: DataFrame, min_overlap: int, min_jaccard: float,
+                  a: str, b: str) -> DataFrame:
+    """Pair counts from the token join; every token's sets were measured small."""
+    common = (m.alias("x").join(m.alias("y"), "tok")
+              .where(F.col("x.s") < F.col("y.s"))
+              .groupBy(F.col("x.s").alias("_a"), F.col("y.s").alias("_b"))
+              .agg(F.count(F.lit(1)).alias("common"))
+              .where(F.col("common") >= max(min_overlap, 1)))
     size_a = sizes.select(F.col("s").alias("_a"), F.col("_n").alias("_na"))
     size_b = sizes.select(F.col("s").alias("_b"), F.col("_n").alias("_nb"))
     scored = (common.join(size_a, "_a").join(size_b, "_b")
               .withColumn("jaccard", F.col("common") /
                           (F.col("_na") + F.col("_nb") - F.col("common"))))
-    return (scored.where((F.col("common") >= min_overlap)
-                         & (F.col("jaccard") >= F.lit(float(min_jaccard))))
+    return (scored.where(F.col("jaccard") >= F.lit(float(min_jaccard)))
             .select(F.col("_a").alias(a), F.col("_b").alias(b), "common", "jaccard"))

@@ -98,12 +98,13 @@ def test_exact_median_matches_numpy(spark):
         assert got[k] == (len(grp), float(np.median(grp.v)))
 
 
-def test_overlap_pairs_equals_all_pairs(spark):
+@pytest.mark.parametrize("max_group", [0, 1000])
+def test_overlap_pairs_equals_all_pairs(spark, max_group):
     rng = random.Random(13)
     rows = [(rng.randrange(30), rng.choice(range(40))) for _ in range(500)]
     df = spark.createDataFrame(rows + rows[:20], "s long, tok long")
     got = {(r.a, r.b): (r.common, round(r.jaccard, 9))
-           for r in overlap_pairs(df, "s", "tok", 2, 0.15).collect()}
+           for r in overlap_pairs(df, "s", "tok", 2, 0.15, max_group=max_group).collect()}
     sets = {}
     for s, tok in rows:
         sets.setdefault(s, set()).add(tok)
