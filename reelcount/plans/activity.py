@@ -285,7 +285,7 @@ def customer_visit_sessions(t: Tables) -> DataFrame:
     return visits(current_rentals(t.rental))
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns, over the
+# SQL (DuckDB dialect) stating what each query returns, over the
 # tables registered as views under their own names.
 CUR = """cur AS (
   SELECT * FROM rental

@@ -211,7 +211,7 @@ def cities_containing(t: Tables, substring: str = "-") -> DataFrame:
     return t.city.select("city_id", contains("city", substring).alias("hit"))
 
 
-# Reference SQL (DuckDB dialect) stating what each block returns.
+# SQL (DuckDB dialect) stating what each block returns.
 CONFORM_FILM_HEAD_SQL = """SELECT CAST(film_id AS INTEGER) AS film_id, title,
        CAST(original_language_id AS INTEGER) AS original_language_id FROM film"""
 PATRONS_CSV_SQL = "SELECT customer_id, address_id, activebool FROM patron"

@@ -140,7 +140,7 @@ def cities_without_addresses(t: Tables) -> DataFrame:
     return join_anti(t.city.select("city_id", "city"), t.address.select("city_id"), "city_id")
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns.
+# SQL (DuckDB dialect) stating what each query returns.
 CUR = """cur AS (
   SELECT * FROM rental
   QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1)"""

@@ -223,7 +223,7 @@ def rentals_per_month(t: Tables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rentals")))
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns.
+# SQL (DuckDB dialect) stating what each query returns.
 _TABLES = ("category", "city", "store", "film", "actor", "film_actor", "film_category",
            "inventory", "address", "patron", "rental", "payment")
 _FIRST = {"category": "category_id", "city": "city_id", "store": "store_id", "film": "film_id",

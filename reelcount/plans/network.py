@@ -74,7 +74,7 @@ def similar_films_by_renters(t: Tables, excluded=(1,), min_common: int = 5,
                          min_jaccard=min_jaccard, a="film_a", b="film_b")
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns.
+# SQL (DuckDB dialect) stating what each query returns.
 FA = "(SELECT DISTINCT actor_id, film_id FROM film_actor)"
 
 ACTOR_COSTAR_PAIRS_SQL = f"""

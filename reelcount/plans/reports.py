@@ -164,7 +164,7 @@ def top_category_per_city(t: Tables, prefix: str = "a", substring: str = "-") ->
             .orderBy(F.col("sum_of_diff_time_of_hour").desc()))
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns, over the
+# SQL (DuckDB dialect) stating what each report returns, over the
 # tables registered as views under their own names.  Tests compare the
 # Spark plans above with these.
 CURRENT_RENTALS_CTE = """cur AS (

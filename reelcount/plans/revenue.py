@@ -185,7 +185,7 @@ def customer_rfm_scores(t: Tables, as_of: str = AS_OF) -> DataFrame:
                     score("m_rank").alias("m_score")))
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns.
+# SQL (DuckDB dialect) stating what each query returns.
 CUR = """cur AS (
   SELECT * FROM rental
   QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1)"""

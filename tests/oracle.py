@@ -1,4 +1,4 @@
-"""Helpers that run reference SQL in DuckDB and compare it with Spark results."""
+"""Helpers that run SQL statements of query answers in DuckDB and compare them with Spark results."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Streaming jobs stopped and restarted part-way give the batch answers.
 
 The change files of the odd-row tables are cut into slices that land in two
-rounds; between the rounds the query stops and is started again on the same
+batches; between the batches the query stops and is started again on the same
 checkpoint and state folders.
 """
 
