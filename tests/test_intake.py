@@ -106,6 +106,8 @@ def test_jdbc_partitioned_and_pushed_reads(spark):
     got = partitioned_rentals(spark, conn, "RENTAL", 1, 1000, 8)
     assert got.rdd.getNumPartitions() == 8
     assert key_rows(got) == key_rows(rental)
+    asked = partitioned_rentals(spark, conn, "RENTAL", num_partitions=5)
+    assert asked.rdd.getNumPartitions() == 5 and asked.count() == rental.count()
     store = copies_in_store(spark, conn, "INVENTORY", 1)
     assert key_rows(store) == key_rows(inventory.where("store_id = 1")
                                        .select("inventory_id", "film_id", "store_id"))
