@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from reelcount.plans.activity import visits
 from reelcount.schemas import table_schema
 from reelcount.sources.versioned import read_version, write_version
-from reelcount.streaming.state import (RENTAL_COLUMNS, RENTAL_SCHEMA, advance_counts,
-                                       advance_current, replace_groups)
+from reelcount.streaming.state import (advance_counts, advance_current, read_current,
+                                       replace_groups)
 
 PAYMENT_SCHEMA = table_schema("payment")
 MICROS_PER_DAY = 86_400_000_000
@@ -86,7 +86,7 @@ def ingest_rentals(spark: SparkSession, source: str, state: str, checkpoint: str
 
     run_stream(change_stream(spark, source, "rental", max_files_per_trigger), handle,
                checkpoint, processing_time, "rental_ingest")
-    return read_version(spark, _current(state), RENTAL_SCHEMA)
+    return read_current(spark, _current(state))
 
 
 def _counting_job(spark: SparkSession, source: str, state: str, checkpoint: str,
@@ -171,7 +171,7 @@ def customer_visits(spark: SparkSession, source: str, state: str, checkpoint: st
         old, new = advance_current(spark, batch, _current(state), batch_id)
         affected = (old.select("customer_id").unionByName(new.select("customer_id"))
                     .where(F.col("customer_id").isNotNull()).distinct())
-        current = read_version(spark, _current(state), RENTAL_SCHEMA, batch_id + 1)
+        current = read_current(spark, _current(state), batch_id + 1)
         fresh = visits(current.join(affected, "customer_id", "left_semi"), gap_minutes)
         replace_groups(spark, table, batch_id, VISIT_SCHEMA, ["customer_id"], affected, fresh)
 

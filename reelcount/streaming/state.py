@@ -8,6 +8,10 @@ with the same content: a stopped run resumes without loss or double
 counting.  Batch ids are consecutive from 0 for one checkpoint, which keeps
 the versions consecutive.
 
+The current-rentals table itself is kept per rental month, and a batch
+rewrites only the months it touches; a small manifest per version names
+the version of every month.
+
 Counts derived from current rentals are kept as counts, not recomputed: a
 batch turns each changed rental into a -1 for the keys of its old current row
 and a +1 for the keys of its new one, and adds these deltas to the table.
@@ -22,25 +26,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelcount.functions.time import month_string
 from reelcount.operators.current import current_rows
 from reelcount.schemas import table_schema
-from reelcount.sources.versioned import read_version, write_version
+from reelcount.sources.versioned import latest_version, read_version, write_version
 
 RENTAL_SCHEMA = table_schema("rental")
 RENTAL_COLUMNS = [f.name for f in RENTAL_SCHEMA.fields]
 
 
+MONTH = "rental_month"
+
+
+def _manifest(root: str) -> str:
+    return f"{root.rstrip('/')}/manifest"
+
+
+def _month_path(root: str, version: int, month: str) -> str:
+    return f"{root.rstrip('/')}/data/v={version:08d}/{MONTH}={month}"
+
+
+def _months(spark: SparkSession, root: str, version: int) -> dict[str, int]:
+    """Month -> version holding that month's rows, as of ``version``."""
+    if version == 0:
+        return {}
+    rows = read_version(spark, _manifest(root), MANIFEST_SCHEMA, version).collect()
+    return {r[MONTH]: r["version"] for r in rows}
+
+
+MANIFEST_SCHEMA = T.StructType([T.StructField(MONTH, T.StringType()),
+                                T.StructField("version", T.LongType())])
+
+
+def read_current(spark: SparkSession, root: str, version: int | None = None,
+                 months: list[str] | None = None) -> DataFrame:
+    """The current-rentals table at ``version`` (default: latest), optionally
+    only some of its months."""
+    v = latest_version(spark, _manifest(root)) if version is None else version
+    where = _months(spark, root, v)
+    paths = [_month_path(root, mv, m) for m, mv in sorted(where.items())
+             if months is None or m in months]
+    if not paths:
+        return spark.createDataFrame([], RENTAL_SCHEMA)
+    return spark.read.schema(RENTAL_SCHEMA).parquet(*paths)
+
+
 def advance_current(spark: SparkSession, batch: DataFrame, root: str,
                     batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of rental change rows into the current-rentals table.
 
+    The table is kept one folder per rental month; a batch rewrites only the
+    months it touches (those of its rows and of the rows they replace) and
+    then commits a manifest naming, for every month, the version that holds
+    it.  Finding the replaced rows reads two columns of the table; the rest
+    of it is neither read nor written.
+
     Writes version ``batch_id + 1``.  Returns ``(old, new)``: for every
     rental_id whose current row changed, its previous current row (absent
     for a new rental_id) and its new one.  An older row arriving after a
     newer one changes nothing.
     """
-    prev = read_version(spark, root, RENTAL_SCHEMA, batch_id)
+    month_of = month_string("rental_date")
+    where = _months(spark, root, batch_id)
     incoming = current_rows(batch.select(*RENTAL_COLUMNS), "rental_id", "last_update")
+    prev_all = read_current(spark, root, batch_id)
+    replaced = (prev_all.select("rental_id", "rental_date")
+                .join(incoming.select("rental_id"), "rental_id", "left_semi"))
+    touched = sorted({r[0] for r in replaced.select(month_of).distinct().collect()}
+                     | {r[0] for r in incoming.select(month_of).distinct().collect()})
+    prev = read_current(spark, root, batch_id, [m for m in touched if m in where])
     joined = incoming.alias("n").join(prev.alias("o"), "rental_id", "left")
     changed = joined.where(F.col("o.last_update").isNull()
                            | (F.col("n.last_update") > F.col("o.last_update")))
@@ -48,7 +102,13 @@ def advance_current(spark: SparkSession, batch: DataFrame, root: str,
     old = (changed.where(F.col("o.last_update").isNotNull())
            .select("rental_id", *[F.col(f"o.{c}") for c in RENTAL_COLUMNS[1:]]))
     merged = current_rows(prev.unionByName(incoming), "rental_id", "last_update")
-    write_version(merged, root, batch_id + 1)
+    target = batch_id + 1
+    if touched:
+        (merged.withColumn(MONTH, month_of).write.mode("overwrite")
+         .partitionBy(MONTH).parquet(f"{root.rstrip('/')}/data/v={target:08d}"))
+    where.update({m: target for m in touched})
+    manifest = spark.createDataFrame(sorted(where.items()), MANIFEST_SCHEMA)
+    write_version(manifest.coalesce(1), _manifest(root), target)
     return old, new
 
 

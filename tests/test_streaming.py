@@ -16,7 +16,9 @@ from oracle import assert_same_rows, data_dir, rows_of_spark
 from reelcount.operators.current import current_rentals
 from reelcount.plans import activity
 from reelcount.sources.tables import open_tables, read_parquet_table
+from reelcount.sources.versioned import read_version
 from reelcount.streaming import jobs
+from reelcount.streaming.state import MANIFEST_SCHEMA
 from pyspark.sql import functions as F
 
 SLICES = 6
@@ -84,3 +86,27 @@ def test_payment_matches_survive_restart(spark, folders):
     want = (payment.join(best, "payment_id")
             .select("payment_id", "rental_id", "amount", "payment_date", "b.rental_date"))
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_a_late_row_rewrites_only_its_month(spark, folders):
+    land("rental", folders["rental"], range(0, SLICES))
+    jobs.ingest_rentals(spark, folders["rental"], folders["state"], folders["ckpt"])
+    manifest = os.path.join(folders["state"], "current", "manifest")
+    before = {r[0]: r[1] for r in read_version(spark, manifest, MANIFEST_SCHEMA).collect()}
+    # A made-up newer version of one existing rental: it is now returned.
+    row = (read_parquet_table(spark, data_dir("odd"), "rental")
+           .where("return_date IS NULL").orderBy("rental_id").limit(1)
+           .withColumn("return_date", F.col("rental_date") + F.expr("INTERVAL 2 DAYS"))
+           .withColumn("last_update", F.col("rental_date") + F.expr("INTERVAL 900 DAYS")))
+    month = row.select(F.date_format("rental_date", "yyyy-MM")).first()[0]
+    row.coalesce(1).write.parquet(os.path.join(folders["rental"], "late"))
+    late = [f for f in os.listdir(os.path.join(folders["rental"], "late")) if f.endswith(".parquet")]
+    os.rename(os.path.join(folders["rental"], "late", late[0]),
+              os.path.join(folders["rental"], "part-99999.parquet"))
+    got = jobs.ingest_rentals(spark, folders["rental"], folders["state"], folders["ckpt"])
+    after = {r[0]: r[1] for r in read_version(spark, manifest, MANIFEST_SCHEMA).collect()}
+    assert {m for m in after if after[m] != before.get(m)} == {month}
+    rid = row.first()["rental_id"]
+    assert got.where(F.col("rental_id") == rid).first()["return_date"] is not None
+    assert got.count() == current_rentals(
+        read_parquet_table(spark, data_dir("odd"), "rental")).count()
