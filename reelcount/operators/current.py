@@ -75,3 +75,12 @@ def distinct_pairs(bridge: DataFrame, *cols: str) -> DataFrame:
     counts.
     """
     return bridge.select(*cols).dropDuplicates()
+
+
+def current_rentals_of(t) -> DataFrame:
+    """Current rentals of a table catalog, shared by every query on that catalog.
+
+    A job that runs several queries can ``pin`` a checkpointed copy so the
+    rental table is shuffled once rather than once per query.
+    """
+    return t.derived("current_rentals", lambda: current_rentals(t.rental))

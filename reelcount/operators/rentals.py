@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcount.functions.time import elapsed_seconds
-from reelcount.operators.current import current_rentals
+from reelcount.operators.current import current_rentals_of
 from reelcount.sources.tables import Tables
 
 
@@ -28,7 +28,7 @@ def current_with_copy(t: Tables, *cols: str) -> DataFrame:
 
     ``cols`` are the rental columns to keep besides the copy's columns.
     """
-    rentals = current_rentals(t.rental).select("inventory_id", *cols)
+    rentals = current_rentals_of(t).select("inventory_id", *cols)
     copies = t.inventory.select("inventory_id", "film_id", "store_id")
     return rentals.join(copies, "inventory_id", "inner")
 
@@ -47,5 +47,5 @@ def existing_films(t: Tables) -> DataFrame:
 
 def seconds_per_copy(t: Tables) -> DataFrame:
     """Per inventory_id with current rentals: summed seconds (NULL if all out)."""
-    rentals = rental_seconds(current_rentals(t.rental))
+    rentals = rental_seconds(current_rentals_of(t))
     return rentals.groupBy("inventory_id").agg(F.sum("secs").alias("secs"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelcount.functions.time import (SECONDS_PER_HOUR, days_between, elapsed_seconds,
                                       hours_between, month_string, plus_days, utc_day,
                                       utc_timestamp)
-from reelcount.operators.current import current_rentals, distinct_pairs
+from reelcount.operators.current import current_rentals_of, distinct_pairs
 from reelcount.operators.joins import join_anti
 from reelcount.operators.quantiles import exact_median
 from reelcount.operators.ranking import rank_per_group, top_k
@@ -30,7 +30,7 @@ CALENDAR_END = "2025-12-31"
 
 def rental_elapsed_hours(t: Tables) -> DataFrame:
     """Hours each current rental lasted, each end floored to the second; NULL while out."""
-    return current_rentals(t.rental).select(
+    return current_rentals_of(t).select(
         "rental_id",
         (elapsed_seconds("rental_date", "return_date") / F.lit(float(SECONDS_PER_HOUR)))
         .alias("elapsed_hours"))
@@ -38,14 +38,14 @@ def rental_elapsed_hours(t: Tables) -> DataFrame:
 
 def customer_returned_counts(t: Tables) -> DataFrame:
     """Per customer: current rentals made and those returned."""
-    return (current_rentals(t.rental).where(F.col("customer_id").isNotNull())
+    return (current_rentals_of(t).where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("rentals"), F.count("return_date").alias("returned")))
 
 
 def top_customers_by_rentals(t: Tables, k: int = 10) -> DataFrame:
     """The ``k`` customers with the most current rentals (ties at the cut by id)."""
-    counts = (current_rentals(t.rental).where(F.col("customer_id").isNotNull())
+    counts = (current_rentals_of(t).where(F.col("customer_id").isNotNull())
               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
     return top_k(counts, "n", k, tie_breakers=["customer_id"])
 
@@ -55,7 +55,7 @@ def customer_rental_gaps(t: Tables) -> DataFrame:
 
     Rentals of a customer are ordered by (rental_date, rental_id).
     """
-    rentals = (current_rentals(t.rental).where(F.col("customer_id").isNotNull())
+    rentals = (current_rentals_of(t).where(F.col("customer_id").isNotNull())
                .select("rental_id", "customer_id", "rental_date"))
     prev = with_previous(rentals, "customer_id", "rental_date", "rental_id",
                          ["rental_id", "rental_date"])
@@ -65,7 +65,7 @@ def customer_rental_gaps(t: Tables) -> DataFrame:
 
 def weekday_hour_rental_heatmap(t: Tables) -> DataFrame:
     """Current rentals per ISO weekday (1 Monday) and UTC hour, all 168 cells."""
-    counts = (current_rentals(t.rental)
+    counts = (current_rentals_of(t)
               .select((F.weekday("rental_date") + 1).alias("weekday"),
                       F.hour("rental_date").alias("hour"))
               .groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("rentals")))
@@ -94,7 +94,7 @@ def monthly_retention_cohorts(t: Tables) -> DataFrame:
     Activity is reduced to distinct (customer, month) pairs first, so every
     later step sees at most one row per customer and month.
     """
-    active = (current_rentals(t.rental).where(F.col("customer_id").isNotNull())
+    active = (current_rentals_of(t).where(F.col("customer_id").isNotNull())
               .select("customer_id", _month_index("rental_date").alias("m"))
               .distinct())
     first = active.groupBy("customer_id").agg(F.min("m").alias("cohort"))
@@ -182,7 +182,7 @@ def repeat_film_rentals(t: Tables) -> DataFrame:
 
 def unpaid_rentals(t: Tables) -> DataFrame:
     """Current rentals whose rental_id no payment row carries."""
-    return join_anti(current_rentals(t.rental).select("rental_id", "customer_id", "rental_date"),
+    return join_anti(current_rentals_of(t).select("rental_id", "customer_id", "rental_date"),
                      t.payment.select("rental_id"), "rental_id")
 
 
@@ -236,7 +236,7 @@ def inventory_utilization_by_store(t: Tables, start: str = "2024-01-01 00:00:00"
                                    end: str = "2026-01-01 00:00:00") -> DataFrame:
     """Share of each store's copies rented at least once in [start, end)."""
     lo, hi = utc_timestamp(start), utc_timestamp(end)
-    rented = (current_rentals(t.rental)
+    rented = (current_rentals_of(t)
               .where((F.col("rental_date") >= lo) & (F.col("rental_date") < hi))
               .select("inventory_id").distinct())
     copies = t.inventory.select("inventory_id", "store_id").join(
@@ -249,7 +249,7 @@ def inventory_utilization_by_store(t: Tables, start: str = "2024-01-01 00:00:00"
 def lapsed_customers(t: Tables, as_of: str = AS_OF, gap_days: int = 90) -> DataFrame:
     """Active accounts whose latest rental before ``as_of`` is older than ``gap_days``, or absent."""
     cutoff = utc_timestamp(as_of)
-    last = (current_rentals(t.rental).where(F.col("rental_date") < cutoff)
+    last = (current_rentals_of(t).where(F.col("rental_date") < cutoff)
             .groupBy("customer_id").agg(F.max("rental_date").alias("last_rental")))
     active = t.patron.where(F.col("activebool") == F.lit(True)).select("customer_id")
     joined = active.join(last, "customer_id", "left")
@@ -282,7 +282,7 @@ def visits(rentals: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def customer_visit_sessions(t: Tables) -> DataFrame:
     """Visits of each customer (batch form of the streaming query)."""
-    return visits(current_rentals(t.rental))
+    return visits(current_rentals_of(t))
 
 
 # SQL (DuckDB dialect) stating what each query returns, over the

@@ -18,7 +18,7 @@ from reelcount.functions.text import contains, lower, name_matches, starts_with
 from reelcount.functions.time import elapsed_hours, epoch_seconds
 from reelcount.operators.aggregates import (agg_conditional_counts, agg_count, agg_multi_key,
                                             agg_sum, fill_zero)
-from reelcount.operators.current import current_rentals, distinct_payments
+from reelcount.operators.current import current_rentals_of, distinct_payments
 from reelcount.operators.joins import (join_anti, join_chain, join_fanout_sum, join_inner,
                                        join_left, join_lookup)
 from reelcount.operators.ranking import (rank_global, rank_per_group, sort_multi_key,
@@ -150,7 +150,7 @@ def sum_per_key(t: Tables) -> DataFrame:
 
 def sum_per_keys(t: Tables) -> DataFrame:
     joined = t.payment.select("rental_id", "staff_id", "amount").join(
-        current_rentals(t.rental).select("rental_id", "customer_id"), "rental_id")
+        current_rentals_of(t).select("rental_id", "customer_id"), "rental_id")
     return agg_multi_key(joined, ["customer_id", "staff_id"], "amount").select(
         "customer_id", "staff_id", F.col("total").cast("double").alias("total"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelcount.functions.text import normalize_email, normalize_title
 from reelcount.functions.time import utc_timestamp
-from reelcount.operators.current import current_rentals, distinct_pairs
+from reelcount.operators.current import current_rentals_of, distinct_pairs
 from reelcount.operators.joins import join_anti, join_semi
 from reelcount.operators.ranking import rank_global, rank_per_group
 from reelcount.operators.rentals import current_with_copy, customer_city
@@ -79,7 +79,7 @@ def stocked_never_rented_films(t: Tables) -> DataFrame:
 def film_availability_by_store(t: Tables, as_of: str = AS_OF) -> DataFrame:
     """Copies of each film on the shelf in each store at ``as_of``."""
     at = utc_timestamp(as_of)
-    out = (current_rentals(t.rental)
+    out = (current_rentals_of(t)
            .where((F.col("rental_date") <= at)
                   & (F.col("return_date").isNull() | (F.col("return_date") > at)))
            .select("inventory_id").distinct().withColumn("_out", F.lit(1)))
@@ -104,7 +104,7 @@ def top_films_per_city(t: Tables, n: int = 3) -> DataFrame:
     Rentals are counted per (customer, copy) before the join keyed by
     customer, so the walk-in account arrives as one row per copy.
     """
-    per_copy = (current_rentals(t.rental).groupBy("customer_id", "inventory_id")
+    per_copy = (current_rentals_of(t).groupBy("customer_id", "inventory_id")
                 .agg(F.count(F.lit(1)).alias("n")))
     per_film = (per_copy.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
                 .join(t.film.select("film_id"), "film_id", "left_semi")

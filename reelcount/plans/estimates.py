@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcount.functions.time import elapsed_seconds, month_string, SECONDS_PER_HOUR
-from reelcount.operators.current import current_rentals, distinct_pairs, distinct_payments
+from reelcount.operators.current import current_rentals_of, distinct_pairs, distinct_payments
 from reelcount.operators.rentals import current_with_copy
 from reelcount.sources.tables import Tables
 
@@ -77,7 +77,7 @@ def sampled_revenue_by_store(t: Tables, fraction: float = 0.01, seed: int = 42)
     sample = distinct_payments(hash_sample(t.payment, "payment_id", fraction, seed))
     paid = (sample.where(F.col("rental_id").isNotNull())
             .select("rental_id", "amount"))
-    rentals = current_rentals(t.rental).select("rental_id", "inventory_id")
+    rentals = current_rentals_of(t).select("rental_id", "inventory_id")
     stores = t.inventory.select("inventory_id", "store_id")
     return (paid.join(rentals, "rental_id").join(stores, "inventory_id")
             .groupBy("store_id")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcount.functions.time import month_string
-from reelcount.operators.current import current_rentals, current_rows, distinct_payments
+from reelcount.operators.current import current_rentals_of, current_rows, distinct_payments
 from reelcount.schemas import TABLE_NAMES, table_schema
 from reelcount.sources.files import path_exists
 from reelcount.sources.tables import Tables, conform_schema
@@ -110,7 +110,7 @@ RENTAL_CHECKS = ("return_before_rental", "missing_inventory", "missing_customer"
 
 def checked_rentals(t: Tables) -> DataFrame:
     """Current rentals with ``reasons``: the names of the checks each fails, in order."""
-    rentals = current_rentals(t.rental)
+    rentals = current_rentals_of(t)
     copies = t.inventory.select("inventory_id", F.lit(True).alias("_has_copy")).distinct()
     patrons = t.patron.select("customer_id", F.lit(True).alias("_has_customer")).distinct()
     joined = (rentals.join(copies, "inventory_id", "left")
@@ -206,7 +206,7 @@ def export_rentals_by_month(t: Tables, path: str) -> DataFrame:
     are left as they are (dynamic partition overwrite).  Returns the rows
     written per month, read back from the written folders.
     """
-    rentals = current_rentals(t.rental).withColumn("rental_month", month_string("rental_date"))
+    rentals = current_rentals_of(t).withColumn("rental_month", month_string("rental_date"))
     (rentals.repartition("rental_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("rental_month").parquet(path))
     spark = t.rental.sparkSession
@@ -218,7 +218,7 @@ def export_rentals_by_month(t: Tables, path: str) -> DataFrame:
 
 def rentals_per_month(t: Tables) -> DataFrame:
     """Current rentals per rental month: what the monthly export writes."""
-    return (current_rentals(t.rental)
+    return (current_rentals_of(t)
             .groupBy(month_string("rental_date").alias("rental_month"))
             .agg(F.count(F.lit(1)).alias("rentals")))
 

@@ -16,7 +16,7 @@ from reelcount.functions.flags import flag_is
 from reelcount.functions.text import name_matches
 from reelcount.functions.time import SECONDS_PER_HOUR, elapsed_seconds
 from reelcount.operators.aggregates import agg_conditional_counts, fill_zero
-from reelcount.operators.current import current_rentals, distinct_pairs, distinct_payments
+from reelcount.operators.current import current_rentals_of, distinct_pairs, distinct_payments
 from reelcount.operators.joins import join_anti, join_fanout_sum, join_lookup, join_semi
 from reelcount.operators.ranking import rank_global, rank_per_group, top_k
 from reelcount.operators.rentals import customer_city, seconds_per_copy
@@ -135,7 +135,7 @@ def category_hours_per_city(t: Tables) -> DataFrame:
     Seconds are summed per (customer, copy) first, which collapses the
     walk-in account's many rentals before the join keyed by customer.
     """
-    rentals = (current_rentals(t.rental)
+    rentals = (current_rentals_of(t)
                .select("customer_id", "inventory_id",
                        elapsed_seconds("rental_date", "return_date").alias("secs"))
                .groupBy("customer_id", "inventory_id").agg(F.sum("secs").alias("secs")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcount.functions.time import days_between, month_string, utc_timestamp
-from reelcount.operators.current import current_rentals, distinct_pairs, distinct_payments
+from reelcount.operators.current import current_rentals_of, distinct_pairs, distinct_payments
 from reelcount.operators.ranking import rank_all
 from reelcount.operators.rentals import customer_city
 from reelcount.sources.tables import Tables
@@ -36,7 +36,7 @@ def _paid_per_rental(t: Tables, *keys: F.Column) -> DataFrame:
 
 def _payments_to_copies(paid: DataFrame, t: Tables, *keys: str) -> DataFrame:
     """Follow per-rental payment totals to the current rental's copy (store, film)."""
-    rentals = current_rentals(t.rental).select("rental_id", "inventory_id")
+    rentals = current_rentals_of(t).select("rental_id", "inventory_id")
     return (paid.join(rentals, "rental_id")
             .groupBy("inventory_id", *keys)
             .agg(F.sum("amount").alias("amount"), F.sum("payments").alias("payments"))
@@ -83,7 +83,7 @@ def refunds_by_store_month(t: Tables) -> DataFrame:
 
 def customer_lifetime_value(t: Tables) -> DataFrame:
     """Per patron: rentals, first and last rental, money paid and payments."""
-    rentals = (current_rentals(t.rental).groupBy("customer_id")
+    rentals = (current_rentals_of(t).groupBy("customer_id")
                .agg(F.count(F.lit(1)).alias("rentals"),
                     F.min("rental_date").alias("first_rental"),
                     F.max("rental_date").alias("last_rental")))
@@ -98,7 +98,7 @@ def customer_lifetime_value(t: Tables) -> DataFrame:
 
 def rental_payment_reconciliation(t: Tables) -> DataFrame:
     """Per current rental with an existing copy and film: film price versus money paid."""
-    rentals = (current_rentals(t.rental).select("rental_id", "inventory_id")
+    rentals = (current_rentals_of(t).select("rental_id", "inventory_id")
                .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
                .join(t.film.select("film_id", "rental_rate"), "film_id"))
     paid = _paid_per_rental(t)
@@ -112,7 +112,7 @@ def rental_payment_reconciliation(t: Tables) -> DataFrame:
 
 def staff_activity_summary(t: Tables) -> DataFrame:
     """Per staff member seen in rentals or payments: work done and stores managed."""
-    rentals = (current_rentals(t.rental).where(F.col("staff_id").isNotNull())
+    rentals = (current_rentals_of(t).where(F.col("staff_id").isNotNull())
                .groupBy("staff_id").agg(F.count(F.lit(1)).alias("rentals")))
     paid = (distinct_payments(t.payment).groupBy("staff_id")
             .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount")))
@@ -160,7 +160,7 @@ def customer_rfm_scores(t: Tables, as_of: str = AS_OF) -> DataFrame:
     high).  Ranks cover all customers, through ``rank_all``.
     """
     cutoff = utc_timestamp(as_of)
-    rentals = (current_rentals(t.rental).where(F.col("customer_id").isNotNull())
+    rentals = (current_rentals_of(t).where(F.col("customer_id").isNotNull())
                .groupBy("customer_id")
                .agg(F.max("rental_date").alias("latest"), F.count(F.lit(1)).alias("frequency")))
     paid = (distinct_payments(t.payment).groupBy("customer_id")

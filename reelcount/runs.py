@@ -11,12 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcount.plans import blocks, intake, job, learning, reports
-from reelcount.plans import estimates
-from reelcount.plans import network
-from reelcount.plans import revenue
-from reelcount.plans import catalog
-from reelcount.plans import activity
+from reelcount.plans import (activity, blocks, catalog, estimates, intake, job, learning,
+                             network, reports, revenue)
 from reelcount.session import checkpoint_dir, use_utc
 from reelcount.sources.tables import Tables, open_tables
 

@@ -60,6 +60,7 @@ class Tables(Mapping[str, DataFrame]):
         self._loader = loader
         self._names = names
         self._frames: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> "Tables":
@@ -74,6 +75,16 @@ class Tables(Mapping[str, DataFrame]):
             self._frames[name] = self._loader(name)
         return self._frames[name]
 
+    def derived(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """A frame computed from the tables, made once per catalog."""
+        if name not in self._derived:
+            self._derived[name] = make()
+        return self._derived[name]
+
+    def pin(self, name: str, frame: DataFrame) -> None:
+        """Use ``frame`` (e.g. a checkpointed one) for the derived frame ``name``."""
+        self._derived[name] = frame
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
