@@ -78,8 +78,9 @@ def filter_equals(t: Tables, name: str = "Children") -> DataFrame:
     return t.category.where(F.col("name") == F.lit(name)).select("category_id", "name")
 
 
-def filter_less_than(t: Tables, bound: int = 4) -> DataFrame:
-    return t.film_category.where(F.col("category_id") < bound).select("film_id", "category_id")
+def filter_less_than(t: Tables, minutes: int = 60) -> DataFrame:
+    """Films shorter than ``minutes`` (a NULL length is never shorter)."""
+    return t.film.where(F.col("length") < minutes).select("film_id", "length")
 
 
 def filter_flag(t: Tables) -> DataFrame:
@@ -223,7 +224,7 @@ ALIAS_COLUMN_SQL = "SELECT city_id AS act_city_id, city FROM city"
 ALIAS_RELATION_SQL = """SELECT f.film_id, b.category_id
 FROM film f JOIN film_category b ON f.film_id = b.film_id"""
 FILTER_EQUALS_SQL = "SELECT category_id, name FROM category WHERE name = 'Children'"
-FILTER_LESS_THAN_SQL = "SELECT film_id, category_id FROM film_category WHERE category_id < 4"
+FILTER_LESS_THAN_SQL = "SELECT film_id, length FROM film WHERE length < 60"
 FILTER_FLAG_SQL = "SELECT customer_id FROM patron WHERE NOT activebool"
 FILTER_IS_NULL_SQL = "SELECT rental_id FROM rental WHERE return_date IS NULL"
 FILTER_ANY_SQL = """SELECT city_id, city FROM city
