@@ -132,9 +132,8 @@ def rental_intake_validation(t: Tables) -> DataFrame:
 def write_rental_intake(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write passing rentals to ``clean_path`` and failing ones, with reasons,
     to ``quarantine_path``; every rental lands in exactly one of them."""
-    checked.where(F.size("reasons") == 0).select(*RENTAL_COLUMNS) \
-        .write.mode("overwrite").parquet(clean_path)
-    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
+    checked.where(F.size("reasons") == 0).select(*RENTAL_COLUMNS).write.parquet(clean_path)
+    checked.where(F.size("reasons") > 0).write.parquet(quarantine_path)
 
 
 def _payment_reason(known_rentals: DataFrame, payments: DataFrame) -> DataFrame:
@@ -202,12 +201,13 @@ def merge_into_table(spark: SparkSession, changes: DataFrame, table_root: str) -
 def export_rentals_by_month(t: Tables, path: str) -> DataFrame:
     """Write current rentals under one Parquet folder per rental month.
 
-    Months present in this run replace their folders; other months' folders
-    are left as they are (dynamic partition overwrite).  Returns the rows
-    written per month, read back from the written folders.
+    Months present in this run replace their folders, as the caller asks by
+    calling this; other months' folders are left as they are (dynamic
+    partition overwrite).  Returns the rows written per month, read back
+    from the written folders.
     """
     rentals = current_rentals_of(t).withColumn("rental_month", month_string("rental_date"))
-    (rentals.repartition("rental_month").write.mode("overwrite")
+    (rentals.repartitionByRange("rental_month", "rental_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("rental_month").parquet(path))
     spark = t.rental.sparkSession
     written = (spark.read.parquet(path)

@@ -4,13 +4,13 @@ Each stateful job keeps versioned tables (``sources.versioned``) under a
 state folder.  Micro-batch ``b`` reads version ``b`` of every table and
 writes version ``b + 1``.  Spark replays a batch whose commit it did not
 record with the same input files, so a replay rewrites the same versions
-with the same content: a stopped run resumes without loss or double
-counting.  Batch ids are consecutive from 0 for one checkpoint, which keeps
+with the same content (as a new attempt beside any earlier one; nothing is
+deleted): a stopped run resumes without loss or double counting.  Batch ids are consecutive from 0 for one checkpoint, which keeps
 the versions consecutive.
 
 The current-rentals table itself is kept per rental month, and a batch
-rewrites only the months it touches; a small manifest per version names
-the version of every month.
+writes only the months it touches; a small manifest per version names the
+folder of every month.
 
 Counts derived from current rentals are kept as counts, not recomputed: a
 batch turns each changed rental into a -1 for the keys of its old current row
@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 from reelcount.functions.time import month_string
 from reelcount.operators.current import current_rows
 from reelcount.schemas import table_schema
-from reelcount.sources.versioned import latest_version, read_version, write_version
+from reelcount.sources.files import path_exists
+from reelcount.sources.versioned import latest_version, new_attempt, read_version, write_version
 
 RENTAL_SCHEMA = table_schema("rental")
 RENTAL_COLUMNS = [f.name for f in RENTAL_SCHEMA.fields]
@@ -42,20 +43,16 @@ def _manifest(root: str) -> str:
     return f"{root.rstrip('/')}/manifest"
 
 
-def _month_path(root: str, version: int, month: str) -> str:
-    return f"{root.rstrip('/')}/data/v={version:08d}/{MONTH}={month}"
-
-
-def _months(spark: SparkSession, root: str, version: int) -> dict[str, int]:
-    """Month -> version holding that month's rows, as of ``version``."""
+def _months(spark: SparkSession, root: str, version: int) -> dict[str, str]:
+    """Month -> folder holding that month's rows, as of ``version``."""
     if version == 0:
         return {}
     rows = read_version(spark, _manifest(root), MANIFEST_SCHEMA, version).collect()
-    return {r[MONTH]: r["version"] for r in rows}
+    return {r[MONTH]: r["path"] for r in rows}
 
 
 MANIFEST_SCHEMA = T.StructType([T.StructField(MONTH, T.StringType()),
-                                T.StructField("version", T.LongType())])
+                                T.StructField("path", T.StringType())])
 
 
 def read_current(spark: SparkSession, root: str, version: int | None = None,
@@ -64,8 +61,7 @@ def read_current(spark: SparkSession, root: str, version: int | None = None,
     only some of its months."""
     v = latest_version(spark, _manifest(root)) if version is None else version
     where = _months(spark, root, v)
-    paths = [_month_path(root, mv, m) for m, mv in sorted(where.items())
-             if months is None or m in months]
+    paths = [path for m, path in sorted(where.items()) if months is None or m in months]
     if not paths:
         return spark.createDataFrame([], RENTAL_SCHEMA)
     return spark.read.schema(RENTAL_SCHEMA).parquet(*paths)
@@ -75,10 +71,10 @@ def advance_current(spark: SparkSession, batch: DataFrame, root: str,
                     batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of rental change rows into the current-rentals table.
 
-    The table is kept one folder per rental month; a batch rewrites only the
-    months it touches (those of its rows and of the rows they replace) and
-    then commits a manifest naming, for every month, the version that holds
-    it.  Finding the replaced rows reads two columns of the table; the rest
+    The table is kept one folder per rental month; a batch writes new
+    folders for the months it touches (those of its rows and of the rows
+    they replace) and then commits a manifest naming, for every month, the
+    folder that holds it.  Finding the replaced rows reads two columns of the table; the rest
     of it is neither read nor written.
 
     Writes version ``batch_id + 1``.  Returns ``(old, new)``: for every
@@ -104,9 +100,14 @@ def advance_current(spark: SparkSession, batch: DataFrame, root: str,
     merged = current_rows(prev.unionByName(incoming), "rental_id", "last_update")
     target = batch_id + 1
     if touched:
-        (merged.withColumn(MONTH, month_of).write.mode("overwrite")
-         .partitionBy(MONTH).parquet(f"{root.rstrip('/')}/data/v={target:08d}"))
-    where.update({m: target for m in touched})
+        data = new_attempt(f"{root.rstrip('/')}/data", target)
+        merged.withColumn(MONTH, month_of).write.partitionBy(MONTH).parquet(data)
+        for m in touched:
+            path = f"{data}/{MONTH}={m}"
+            if path_exists(spark, path):
+                where[m] = path
+            else:
+                where.pop(m, None)
     manifest = spark.createDataFrame(sorted(where.items()), MANIFEST_SCHEMA)
     write_version(manifest.coalesce(1), _manifest(root), target)
     return old, new
