@@ -39,12 +39,15 @@ def renters(t: Tables, excluded=WALK_IN) -> DataFrame:
             .select("customer_id", "film_id").distinct())
 
 
-def recommend_films(history: DataFrame, k: int = 10, min_common: int = 2,
-                    min_jaccard: float = 0.02) -> DataFrame:
+def recommend_films(history: DataFrame, k: int = 10, min_common: int = 3,
+                    min_jaccard: float = 0.05) -> DataFrame:
     """Top ``k`` unseen films per customer from ``history`` (customer_id, film_id).
 
-    score(c, f) = Σ over films g rented by c of jaccard(g, f); films the
-    customer has rented are not recommended.  Ties are broken by film_id.
+    score(c, f) = Σ over films g rented by c of jaccard(g, f), over film
+    pairs sharing at least ``min_common`` renters with Jaccard at least
+    ``min_jaccard`` (on held-out last rentals, 3 and 0.05 hit as often as
+    looser thresholds at a third of the cost); films the customer has
+    rented are not recommended.  Ties are broken by film_id.
     """
     pairs = overlap_pairs(history, "film_id", "customer_id", min_common, min_jaccard)
     similar = (pairs.select(F.col("a").alias("seen"), F.col("b").alias("film_id"), "jaccard")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -24,9 +25,16 @@ from pyspark.sql import functions as F
 SLICES = 6
 
 
+def _utc(data: pa.Table) -> pa.Table:
+    """Timestamps as UTC instants in microseconds, whatever the source wrote."""
+    fields = [pa.field(f.name, pa.timestamp("us", tz="UTC"))
+              if pa.types.is_timestamp(f.type) else f for f in data.schema]
+    return data.cast(pa.schema(fields))
+
+
 def land(table: str, target: str, parts: range) -> None:
     os.makedirs(target, exist_ok=True)
-    data = pq.read_table(f"{data_dir('odd')}/{table}.parquet")
+    data = _utc(pq.read_table(f"{data_dir('odd')}/{table}.parquet"))
     step = -(-data.num_rows // SLICES)
     for i in parts:
         path = os.path.join(target, f"part-{i:05d}.parquet")
