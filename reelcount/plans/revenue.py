@@ -185,6 +185,58 @@ def customer_rfm_scores(t: Tables, as_of: str = AS_OF) -> DataFrame:
                     score("m_rank").alias("m_score")))
 
 
+def store_category_revenue(t: Tables) -> DataFrame:
+    """Money per lending store and film category, each payment followed to
+    its rental's copy; a film in two categories counts for both."""
+    per_film = (_payments_to_copies(_paid_per_rental(t), t)
+                .groupBy("store_id", "film_id")
+                .agg(F.sum("amount").alias("amount"), F.sum("payments").alias("payments")))
+    return (per_film.join(distinct_pairs(t.film_category, "film_id", "category_id"), "film_id")
+            .groupBy("store_id", "category_id")
+            .agg(F.sum("amount").alias("amount"), F.sum("payments").alias("payments"))
+            .select("store_id", "category_id", _money("amount").alias("revenue"), "payments"))
+
+
+def actor_revenue(t: Tables) -> DataFrame:
+    """Takings of the films each actor plays in: every cast member is
+    credited with the full amount of each payment for the film."""
+    per_film = (_payments_to_copies(_paid_per_rental(t), t)
+                .groupBy("film_id")
+                .agg(F.sum("amount").alias("amount"), F.sum("payments").alias("payments")))
+    per_actor = (per_film.join(distinct_pairs(t.film_actor, "actor_id", "film_id"), "film_id")
+                 .groupBy("actor_id")
+                 .agg(F.sum("amount").alias("amount"), F.sum("payments").alias("payments")))
+    return (per_actor.join(t.actor.select("actor_id", "first_name", "last_name"), "actor_id")
+            .select("actor_id", "first_name", "last_name", _money("amount").alias("revenue"),
+                    "payments"))
+
+
+def late_fee_payments(t: Tables) -> DataFrame:
+    """Rentals paid more than once (a late fee on top of the rental), per
+    lending store and month of the first payment: how many such rentals,
+    their extra payments and the money those extra payments took.
+
+    Per rental, payments are ordered by (payment_date, payment_id); every
+    payment after the first is an extra one.
+    """
+    pays = distinct_payments(t.payment).where(F.col("rental_id").isNotNull())
+    per_rental = pays.groupBy("rental_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("payment_date", "payment_id", "amount")).alias("first"),
+        F.sum("amount").alias("total"))
+    extra = (per_rental.where(F.col("n") > 1)
+             .select("rental_id", month_string(F.col("first.payment_date")).alias("payment_month"),
+                     (F.col("n") - 1).alias("extra_payments"),
+                     (F.coalesce(F.col("total"), F.lit(0))
+                      - F.coalesce(F.col("first.amount"), F.lit(0))).alias("extra_amount")))
+    rentals = current_rentals_of(t).select("rental_id", "inventory_id")
+    return (extra.join(rentals, "rental_id")
+            .join(t.inventory.select("inventory_id", "store_id"), "inventory_id")
+            .groupBy("store_id", "payment_month")
+            .agg(F.count(F.lit(1)).alias("rentals"), F.sum("extra_payments").alias("extra_payments"),
+                 F.sum("extra_amount").cast(MONEY).alias("extra_amount")))
+
+
 # SQL (DuckDB dialect) stating what each query returns.
 CUR = """cur AS (
   SELECT * FROM rental
@@ -286,3 +338,38 @@ SELECT customer_id, recency_days, frequency, monetary,
        CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / n) AS INTEGER) AS m_score
 FROM m, n
 """
+
+STORE_CATEGORY_REVENUE_SQL = f"""
+WITH {CUR}, {PAY}
+SELECT i.store_id, fc.category_id, CAST(coalesce(sum(p.amount), 0) AS DECIMAL(15,2)) AS revenue,
+       count(*) AS payments
+FROM pay p JOIN cur r USING (rental_id) JOIN inventory i ON i.inventory_id = r.inventory_id
+JOIN {FC} fc ON fc.film_id = i.film_id
+GROUP BY ALL
+"""
+
+ACTOR_REVENUE_SQL = f"""
+WITH {CUR}, {PAY}
+SELECT a.actor_id, a.first_name, a.last_name,
+       CAST(coalesce(sum(p.amount), 0) AS DECIMAL(15,2)) AS revenue, count(*) AS payments
+FROM pay p JOIN cur r USING (rental_id) JOIN inventory i ON i.inventory_id = r.inventory_id
+JOIN (SELECT DISTINCT actor_id, film_id FROM film_actor) fa ON fa.film_id = i.film_id
+JOIN actor a ON a.actor_id = fa.actor_id
+GROUP BY ALL
+"""
+
+LATE_FEE_PAYMENTS_SQL = f"""
+WITH {CUR}, {PAY},
+o AS (SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY payment_date, payment_id) AS k,
+             count(*) OVER (PARTITION BY rental_id) AS n
+      FROM pay WHERE rental_id IS NOT NULL),
+x AS (SELECT rental_id,
+             max(CASE WHEN k = 1 THEN {UTC_MONTH.format('payment_date')} END) AS payment_month,
+             max(n) - 1 AS extra_payments,
+             coalesce(sum(CASE WHEN k > 1 THEN amount END), 0) AS extra_amount
+      FROM o WHERE n > 1 GROUP BY rental_id)
+SELECT i.store_id, x.payment_month, count(*) AS rentals, sum(x.extra_payments) AS extra_payments,
+       CAST(sum(x.extra_amount) AS DECIMAL(15,2)) AS extra_amount
+FROM x JOIN cur r USING (rental_id) JOIN inventory i ON i.inventory_id = r.inventory_id
+GROUP BY ALL
+"""

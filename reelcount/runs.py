@@ -435,3 +435,15 @@ def sink_csv_sharded(spark: SparkSession, root: str) -> DataFrame:
     """Films written as three CSV files under the session's shared scratch folder, read back."""
     out = f"{checkpoint_dir(spark).rstrip('/')}/csv/{uuid.uuid4().hex}"
     return blocks.films_csv_sharded(_tables(spark, root), out)
+
+
+def store_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.store_category_revenue(_tables(spark, root))
+
+
+def actor_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.actor_revenue(_tables(spark, root))
+
+
+def late_fee_payments(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.late_fee_payments(_tables(spark, root))
