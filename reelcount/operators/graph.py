@@ -4,8 +4,8 @@ Two actors are linked when they appear in one film.  Connected components
 and hop distances do not need the actor-to-actor edges: they are computed on
 the bipartite actor-film graph (membership rows), where a co-star hop is two
 bipartite steps.  That keeps each round linear in the membership rows; no
-film's cast is expanded into pairs.  PageRank needs each actor's number of
-distinct co-stars, so it runs on distinct actor pairs built per film.
+film's cast is expanded into pairs.  PageRank works from per-film sums too,
+corrected by the pairs of actors who share two or more films.
 
 Each round's result is checkpointed to the session's checkpoint folder
 (``spark.checkpoint.dir``), which cuts the lineage: the plan of round k does
@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcount.operators.similarity import overlap_pairs
 from reelcount.session import checkpoint_dir
 
 
@@ -77,17 +78,6 @@ def bipartite_hops(memberships: DataFrame, vertex: str, group: str, source,
     return reached.select(F.col("v").alias(vertex), F.col("hops").cast("int"))
 
 
-def co_member_edges(memberships: DataFrame, vertex: str, group: str) -> DataFrame:
-    """Distinct undirected links ``(src, dst)``, both directions, between
-    vertices sharing a group."""
-    m = memberships.select(F.col(vertex).alias("v"), F.col(group).alias("g")).distinct()
-    pairs = (m.alias("x").join(m.alias("y"), "g")
-             .where(F.col("x.v") != F.col("y.v"))
-             .select(F.col("x.v").alias("src"), F.col("y.v").alias("dst"))
-             .distinct())
-    return pairs
-
-
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
              tol: float = 1e-7, max_rounds: int = 500) -> DataFrame:
     """PageRank of an undirected graph; isolated vertices spread their rank evenly.
@@ -118,3 +108,59 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         if delta is None or delta < tol:
             break
     return ranks.select("v", "rank")
+
+
+def co_member_pagerank(memberships: DataFrame, vertex: str, group: str,
+                       damping: float = 0.85, tol: float = 1e-7,
+                       max_rounds: int = 500) -> DataFrame:
+    """PageRank of the graph linking vertices that share a group, without its edges.
+
+    The neighbours of ``v`` are the other members of its groups, each
+    counted once however many groups they share.  With ``x(u) = rank(u) /
+    deg(u)`` and ``S_g`` the sum of ``x`` over a group's members,
+
+        Σ over neighbours u of x(u) = Σ over v's groups g of (S_g - x(v))
+                                      - Σ over u sharing s ≥ 2 groups of (s - 1) x(u),
+
+    and ``deg(v)`` follows the same way from group sizes.  So each round is
+    two aggregations over the membership rows plus one over the pairs that
+    share two or more groups (found by the exact overlap join); the pairs
+    within a group are never listed, however large the group.  Vertices
+    with no neighbour spread their rank evenly.  Returns ``(vertex, rank)``.
+    """
+    m = _cut(memberships.select(F.col(vertex).alias("v"), F.col(group).alias("g")).distinct())
+    sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("_c"))
+    multi = overlap_pairs(m, "v", "g", min_overlap=2)
+    twice = _cut(multi.select(F.col("a").alias("v"), F.col("b").alias("u"),
+                              (F.col("common") - 1).alias("_extra"))
+                 .unionByName(multi.select(F.col("b").alias("v"), F.col("a").alias("u"),
+                                           (F.col("common") - 1).alias("_extra"))))
+    raw = (m.join(sizes, "g").groupBy("v")
+           .agg((F.sum("_c") - F.count(F.lit(1))).alias("_raw"),
+                F.count(F.lit(1)).alias("_groups")))
+    extra = twice.groupBy("v").agg(F.sum("_extra").alias("_dup"))
+    vertices = _cut(raw.join(extra, "v", "left").select(
+        "v", "_groups", (F.col("_raw") - F.coalesce("_dup", F.lit(0))).alias("deg")))
+    n = vertices.count()
+    base = (1.0 - damping) / n
+    ranks = _cut(vertices.select("v", "deg", "_groups", F.lit(1.0 / n).alias("rank")))
+    for _ in range(max_rounds):
+        x = ranks.select("v", F.when(F.col("deg") > 0, F.col("rank") / F.col("deg"))
+                         .otherwise(F.lit(0.0)).alias("x"))
+        dangling = ranks.where(F.col("deg") == 0).select(
+            F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        group_sums = m.join(x, "v").groupBy("g").agg(F.sum("x").alias("_s"))
+        via_groups = m.join(group_sums, "g").groupBy("v").agg(F.sum("_s").alias("_in"))
+        repeated = (twice.join(x.withColumnRenamed("v", "u"), "u")
+                    .groupBy("v").agg(F.sum(F.col("_extra") * F.col("x")).alias("_rep")))
+        incoming = (F.coalesce("_in", F.lit(0.0)) - F.col("_groups") * F.col("x")
+                    - F.coalesce("_rep", F.lit(0.0)))
+        new = _cut(ranks.join(x, "v").join(via_groups, "v", "left").join(repeated, "v", "left")
+                   .select("v", "deg", "_groups",
+                           (F.lit(base) + F.lit(damping) * (incoming + dangling / n))
+                           .alias("rank"), F.col("rank").alias("_old")))
+        delta = new.select(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+        ranks = new.drop("_old")
+        if delta is None or delta < tol:
+            break
+    return ranks.select(F.col("v").alias(vertex), "rank")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcount.operators.current import distinct_pairs
-from reelcount.operators.graph import (bipartite_components, bipartite_hops, co_member_edges,
-                                       pagerank)
+from reelcount.operators.graph import (bipartite_components, bipartite_hops,
+                                       co_member_pagerank)
 from reelcount.operators.ranking import top_k
 from reelcount.operators.rentals import current_with_copy
 from reelcount.operators.similarity import overlap_pairs
@@ -53,10 +53,7 @@ def actor_costar_distance(t: Tables, source=None) -> DataFrame:
 
 def actor_costar_pagerank(t: Tables, damping: float = 0.85) -> DataFrame:
     """PageRank of every actor in the co-star graph (distinct neighbours, unweighted)."""
-    cast = _cast(t)
-    ranks = pagerank(cast.select(F.col("actor_id").alias("v")),
-                     co_member_edges(cast, "actor_id", "film_id"), damping)
-    return ranks.select(F.col("v").alias("actor_id"), "rank")
+    return co_member_pagerank(_cast(t), "actor_id", "film_id", damping)
 
 
 def similar_films_by_renters(t: Tables, excluded=(1,), min_common: int = 5,
