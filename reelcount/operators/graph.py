@@ -144,11 +144,11 @@ def co_member_pagerank(memberships: DataFrame, vertex: str, group: str,
     n = vertices.count()
     base = (1.0 - damping) / n
     ranks = _cut(vertices.select("v", "deg", "_groups", F.lit(1.0 / n).alias("rank")))
+    dangling = ranks.where(F.col("deg") == 0).select(
+        F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
         x = ranks.select("v", F.when(F.col("deg") > 0, F.col("rank") / F.col("deg"))
                          .otherwise(F.lit(0.0)).alias("x"))
-        dangling = ranks.where(F.col("deg") == 0).select(
-            F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         group_sums = m.join(x, "v").groupBy("g").agg(F.sum("x").alias("_s"))
         via_groups = m.join(group_sums, "g").groupBy("v").agg(F.sum("_s").alias("_in"))
         repeated = (twice.join(x.withColumnRenamed("v", "u"), "u")
@@ -157,9 +157,12 @@ def co_member_pagerank(memberships: DataFrame, vertex: str, group: str,
                     - F.coalesce("_rep", F.lit(0.0)))
         new = _cut(ranks.join(x, "v").join(via_groups, "v", "left").join(repeated, "v", "left")
                    .select("v", "deg", "_groups",
-                           (F.lit(base) + F.lit(damping) * (incoming + dangling / n))
+                           (F.lit(base) + F.lit(damping) * (incoming + F.lit(dangling) / n))
                            .alias("rank"), F.col("rank").alias("_old")))
-        delta = new.select(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+        # One pass gives both the convergence test and the next round's dangling mass.
+        delta, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0))).first()
         ranks = new.drop("_old")
         if delta is None or delta < tol:
             break
