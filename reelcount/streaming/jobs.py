@@ -28,8 +28,7 @@ from pyspark.sql import types as T
 from reelcount.plans.activity import visits
 from reelcount.schemas import table_schema
 from reelcount.sources.versioned import read_version, write_version
-from reelcount.streaming.state import (advance_counts, advance_current, read_current,
-                                       replace_groups)
+from reelcount.streaming.state import advance_counts, advance_current, read_current
 
 PAYMENT_SCHEMA = table_schema("payment")
 MICROS_PER_DAY = 86_400_000_000
@@ -164,22 +163,51 @@ VISIT_SCHEMA = T.StructType([
 def customer_visits(spark: SparkSession, source: str, state: str, checkpoint: str,
                     gap_minutes: int = 30, max_files_per_trigger: int | None = None,
                     processing_time: str | None = None) -> DataFrame:
-    """Visits of each customer, recomputed per batch for the customers it touches."""
+    """Visits of each customer, kept up to date as change rows arrive.
+
+    A changed rental at time t can only alter the visit that reaches within
+    ``gap_minutes`` of t and the visits after it: the visits before keep
+    their rentals and stay more than ``gap_minutes`` apart from anything
+    new.  So for each customer a batch touches, visits are recomputed from a
+    cut -- the start of the earliest visit ending within ``gap_minutes``
+    before its earliest changed rental, or that rental's time -- and the
+    visits before the cut are kept.  Late rows mostly touch recent times, so
+    a batch recomputes the recent tail of each history, not the history.
+    """
     table = _table(state, "visits")
+    reach = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         old, new = advance_current(spark, batch, _current(state), batch_id)
-        affected = (old.select("customer_id").unionByName(new.select("customer_id"))
-                    .where(F.col("customer_id").isNotNull()).distinct())
+        points = (old.select("customer_id", "rental_date")
+                  .unionByName(new.select("customer_id", "rental_date"))
+                  .where(F.col("customer_id").isNotNull())
+                  .groupBy("customer_id").agg(F.min("rental_date").alias("_first")))
+        prev = read_version(spark, table, VISIT_SCHEMA, batch_id)
+        reaching = (prev.join(points, "customer_id")
+                    .where(F.col("visit_end") >= F.col("_first") - reach)
+                    .groupBy("customer_id").agg(F.min("visit_start").alias("_start")))
+        cuts = _cut_points(points, reaching)
         current = read_current(spark, _current(state), batch_id + 1)
-        fresh = visits(current.join(affected, "customer_id", "left_semi"), gap_minutes)
-        replace_groups(spark, table, batch_id, VISIT_SCHEMA, ["customer_id"], affected, fresh)
+        tail = (current.join(cuts, "customer_id")
+                .where(F.col("rental_date") >= F.col("_cut")).drop("_cut"))
+        kept = (prev.join(cuts, "customer_id", "left")
+                .where(F.col("_cut").isNull() | (F.col("visit_start") < F.col("_cut")))
+                .select(*VISIT_SCHEMA.fieldNames()))
+        fresh = visits(tail, gap_minutes).select(*VISIT_SCHEMA.fieldNames())
+        write_version(kept.unionByName(fresh), table, batch_id + 1)
 
     run_stream(change_stream(spark, source, "rental", max_files_per_trigger), handle,
                checkpoint, processing_time, "customer_visits")
     return read_version(spark, table, VISIT_SCHEMA)
 
 
+def _cut_points(points: DataFrame, reaching: DataFrame) -> DataFrame:
+    """Per touched customer, the time from which its visits are recomputed."""
+    return points.join(reaching, "customer_id", "left").select(
+        "customer_id", F.least("_first", F.coalesce("_start", "_first")).alias("_cut"))
+
+
 MATCH_SCHEMA = T.StructType([
     T.StructField("payment_id", T.LongType()), T.StructField("rental_id", T.LongType()),
     T.StructField("amount", T.DecimalType(5, 2)), T.StructField("payment_date", T.TimestampType()),

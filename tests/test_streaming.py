@@ -118,3 +118,40 @@ def test_a_late_row_rewrites_only_its_month(spark, folders):
     assert got.where(F.col("rental_id") == rid).first()["return_date"] is not None
     assert got.count() == current_rentals(
         read_parquet_table(spark, data_dir("odd"), "rental")).count()
+
+
+def _write_rows(spark, rows, folder, name, stamp):
+    # Made-up rental change rows for the test.
+    df = spark.createDataFrame(rows, "rental_id long, rental_date timestamp, inventory_id long, "
+                                     "customer_id long, return_date timestamp, staff_id long, "
+                                     "last_update timestamp")
+    tmp = os.path.join(folder, "_tmp_" + name)
+    df.coalesce(1).write.parquet(tmp)
+    part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+    target = os.path.join(folder, name)
+    os.rename(os.path.join(tmp, part), target)
+    os.utime(target, (stamp, stamp))
+
+
+def test_visits_split_and_merge_as_rows_change(spark, folders):
+    from fixtures import ts
+    day = "2024-05-01 "
+    first = [(1, ts(day + "10:00:00"), 1, 7, None, 1, ts(day + "10:00:00")),
+             (2, ts(day + "10:20:00"), 1, 7, None, 1, ts(day + "10:20:00")),
+             (3, ts(day + "10:50:00"), 1, 7, None, 1, ts(day + "10:50:00")),
+             (4, ts(day + "09:00:00"), 1, 8, None, 1, ts(day + "09:00:00")),
+             (5, ts(day + "10:00:00"), 1, 8, None, 1, ts(day + "10:00:00")),
+             (6, ts("2024-03-01 08:00:00"), 1, 8, None, 1, ts("2024-03-01 08:00:00"))]
+    later = [(2, ts(day + "12:00:00"), 1, 7, None, 1, ts(day + "13:00:00")),
+             (7, ts(day + "09:30:00"), 1, 8, None, 1, ts(day + "13:00:00")),
+             (1, ts(day + "10:00:00"), 1, 7, None, 1, ts("2024-04-01 00:00:00"))]
+    os.makedirs(folders["rental"])
+    _write_rows(spark, first, folders["rental"], "part-00000.parquet", 1_700_000_000)
+    jobs.customer_visits(spark, folders["rental"], folders["state"], folders["ckpt"])
+    _write_rows(spark, later, folders["rental"], "part-00001.parquet", 1_700_000_001)
+    got = jobs.customer_visits(spark, folders["rental"], folders["state"], folders["ckpt"])
+    assert sorted((r.customer_id, r.visit_start.strftime("%m-%d %H:%M"),
+                   r.visit_end.strftime("%H:%M"), r.rentals) for r in got.collect()) == [
+        (7, "05-01 10:00", "10:00", 1), (7, "05-01 10:50", "10:50", 1),
+        (7, "05-01 12:00", "12:00", 1),
+        (8, "03-01 08:00", "08:00", 1), (8, "05-01 09:00", "10:00", 3)]
