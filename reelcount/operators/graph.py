@@ -78,38 +78,6 @@ def bipartite_hops(memberships: DataFrame, vertex: str, group: str, source,
     return reached.select(F.col("v").alias(vertex), F.col("hops").cast("int"))
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-7, max_rounds: int = 500) -> DataFrame:
-    """PageRank of an undirected graph; isolated vertices spread their rank evenly.
-
-    ``vertices`` has column ``v``; ``edges`` has ``(src, dst)`` in both
-    directions, distinct.  Iterates ``rank = (1-d)/N + d (Σ rank(u)/deg(u) +
-    dangling/N)`` until the largest relative change is below ``tol``.
-    Returns ``(v, rank)``.
-    """
-    v = _cut(vertices.select("v").distinct())
-    n = v.count()
-    deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    out = _cut(edges.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
-    ranks = _cut(v.withColumn("rank", F.lit(1.0 / n)).join(
-        deg.select(F.col("src").alias("v"), F.lit(False).alias("isolated")), "v", "left")
-        .select("v", "rank", F.coalesce("isolated", F.lit(True)).alias("isolated")))
-    base = (1.0 - damping) / n
-    for _ in range(max_rounds):
-        dangling = ranks.where("isolated").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        incoming = (out.join(ranks.select(F.col("v").alias("src"), "rank"), "src")
-                    .groupBy(F.col("dst").alias("v"))
-                    .agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
-        new = _cut(ranks.join(incoming, "v", "left").select(
-            "v", (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / n))
-            .alias("rank"), "isolated", F.col("rank").alias("_old")))
-        delta = new.select(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
-        ranks = new.drop("_old")
-        if delta is None or delta < tol:
-            break
-    return ranks.select("v", "rank")
-
-
 def co_member_pagerank(memberships: DataFrame, vertex: str, group: str,
                        damping: float = 0.85, tol: float = 1e-7,
                        max_rounds: int = 500) -> DataFrame:

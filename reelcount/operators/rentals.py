@@ -41,10 +41,6 @@ def customer_city(t: Tables) -> DataFrame:
             .select("customer_id", "city_id"))
 
 
-def existing_films(t: Tables) -> DataFrame:
-    return t.film.select("film_id")
-
-
 def seconds_per_copy(t: Tables) -> DataFrame:
     """Per inventory_id with current rentals: summed seconds (NULL if all out)."""
     rentals = rental_seconds(current_rentals_of(t))

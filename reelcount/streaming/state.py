@@ -20,8 +20,6 @@ A row arriving late therefore corrects counts emitted long before.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,12 +126,3 @@ def advance_counts(spark: SparkSession, root: str, batch_id: int, key_schema: T.
                               + F.coalesce(F.col("_d"), F.lit(0))).cast("bigint").alias(count_col))
               .where(F.col(count_col) != 0))
     write_version(merged, root, batch_id + 1)
-
-
-def replace_groups(spark: SparkSession, root: str, batch_id: int, schema: T.StructType,
-                   key: Sequence[str], affected: DataFrame, fresh: DataFrame) -> None:
-    """Replace every row of the affected keys with ``fresh`` rows (version ``batch_id + 1``)."""
-    prev = read_version(spark, root, schema, batch_id)
-    kept = prev.join(affected.select(*key).distinct(), list(key), "left_anti")
-    write_version(kept.unionByName(fresh.select(*[f.name for f in schema.fields])),
-                  root, batch_id + 1)
