@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from reelcount.plans.activity import visits
 from reelcount.schemas import table_schema
-from reelcount.sources.versioned import read_version, write_version
+from reelcount.sources.versioned import read_parts, read_version, write_version
 from reelcount.streaming.state import advance_counts, advance_current, read_current
 
 PAYMENT_SCHEMA = table_schema("payment")
@@ -246,8 +246,10 @@ def match_payments(spark: SparkSession, rental_source: str, payment_source: str,
     ``window_days`` before it, as files of both feeds arrive.
 
     Each batch matches its new payments against every rental row seen so far
-    and its new rental rows against every payment seen so far; per payment
-    the rental row with the greatest last_update wins.
+    and its new rental rows against every payment seen so far.  The rows
+    seen and the matches found are append-only tables: a batch adds one part
+    to each and rewrites nothing.  Per payment, the match with the rental
+    row of greatest last_update wins, decided when the result is read.
     """
     rentals_t, payments_t, matches_t = (_table(state, n) for n in ("rentals", "payments",
                                                                    "matches"))
@@ -264,26 +266,25 @@ def match_payments(spark: SparkSession, rental_source: str, payment_source: str,
         "payment_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen_r = read_version(spark, rentals_t, SEEN_RENTALS, batch_id)
-        seen_p = read_version(spark, payments_t, SEEN_PAYMENTS, batch_id)
-        prev = read_version(spark, matches_t, MATCH_SCHEMA, batch_id)
+        seen_r = read_parts(spark, rentals_t, SEEN_RENTALS, batch_id)
+        seen_p = read_parts(spark, payments_t, SEEN_PAYMENTS, batch_id)
         new_r = (batch.where(F.col("_kind") == "r").select(*SEEN_RENTALS.fieldNames())
                  .where(F.col("rental_id").isNotNull()).distinct()
                  .join(seen_r, SEEN_RENTALS.fieldNames(), "left_anti"))
         new_p = (batch.where(F.col("_kind") == "p").select(*SEEN_PAYMENTS.fieldNames())
                  .dropDuplicates(["payment_id"])
                  .join(seen_p.select("payment_id"), "payment_id", "left_anti"))
-        all_r = seen_r.unionByName(new_r)
-        found = (_matches(new_p.where(F.col("rental_id").isNotNull()), all_r, window_days)
+        found = (_matches(new_p.where(F.col("rental_id").isNotNull()),
+                          seen_r.unionByName(new_r), window_days)
                  .unionByName(_matches(seen_p.where(F.col("rental_id").isNotNull()), new_r,
                                        window_days)))
-        write_version(_best_match(prev.unionByName(found)), matches_t, batch_id + 1)
-        write_version(all_r, rentals_t, batch_id + 1)
-        write_version(seen_p.unionByName(new_p), payments_t, batch_id + 1)
+        write_version(found, matches_t, batch_id + 1)
+        write_version(new_r, rentals_t, batch_id + 1)
+        write_version(new_p, payments_t, batch_id + 1)
 
     run_stream(r.unionByName(p).select(*tagged_cols), handle, checkpoint, processing_time,
                "payment_matches")
-    return read_version(spark, matches_t, MATCH_SCHEMA).drop("_version")
+    return _best_match(read_parts(spark, matches_t, MATCH_SCHEMA)).drop("_version")
 
 
 ARRIVAL_SCHEMA = T.StructType([
