@@ -106,3 +106,13 @@ def test_job_writes_seven_folders_and_resumes(spark, t, scratch_dir):
     with pytest.raises(OutputExists):
         job.write_report(spark, "films_per_category", reports.films_per_category(t),
                          os.path.join(root, "films_per_category"))
+
+
+def test_sharded_report_has_three_files_even_with_one_row(spark, scratch_dir):
+    one = spark.createDataFrame([("Avon", "Drama", 1.5)],
+                                "city string, name string, sum_of_diff_time_of_hour double")
+    path = os.path.join(scratch_dir, "top_category_per_city")
+    job.write_report(spark, "top_category_per_city", one, path)
+    parts = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(parts) == 3
+    assert rows(read_csv_folder(spark, path, one.schema)) == [("Avon", "Drama", 1.5)]
