@@ -48,8 +48,9 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
     """Start ``stream`` with a per-batch handler.
 
     Without ``processing_time`` the query processes everything that has
-    arrived and stops; with it, the query keeps running and the handle is
-    returned.
+    arrived and stops.  With it, the query keeps running under ``name``
+    (``spark.streams.active`` lists it; stop it there) and its handle is
+    returned; the jobs below then return the state committed so far.
     """
     def guarded(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
