@@ -72,8 +72,10 @@ def advance_current(spark: SparkSession, batch: DataFrame, root: str,
     The table is kept one folder per rental month; a batch writes new
     folders for the months it touches (those of its rows and of the rows
     they replace) and then commits a manifest naming, for every month, the
-    folder that holds it.  Finding the replaced rows reads two columns of the table; the rest
-    of it is neither read nor written.
+    folder that holds it.  Finding the replaced rows reads two columns of the table, limited
+    to the batch's range of rental ids (files are sorted by rental_id, so
+    Parquet statistics skip the rest); the rest of it is neither read nor
+    written.
 
     Writes version ``batch_id + 1``.  Returns ``(old, new)``: for every
     rental_id whose current row changed, its previous current row (absent
@@ -84,7 +86,13 @@ def advance_current(spark: SparkSession, batch: DataFrame, root: str,
     where = _months(spark, root, batch_id)
     incoming = current_rows(batch.select(*RENTAL_COLUMNS), "rental_id", "last_update")
     prev_all = read_current(spark, root, batch_id)
+    lo, hi = incoming.agg(F.min("rental_id"), F.max("rental_id")).first()
+    if lo is None:
+        lo, hi = 0, -1
+    # Month files are sorted by rental_id, so this range reaches the Parquet
+    # scan and row groups outside the batch's ids are skipped.
     replaced = (prev_all.select("rental_id", "rental_date")
+                .where(F.col("rental_id").between(F.lit(lo), F.lit(hi)))
                 .join(incoming.select("rental_id"), "rental_id", "left_semi"))
     touched = sorted({r[0] for r in replaced.select(month_of).distinct().collect()}
                      | {r[0] for r in incoming.select(month_of).distinct().collect()})
@@ -99,7 +107,8 @@ def advance_current(spark: SparkSession, batch: DataFrame, root: str,
     target = batch_id + 1
     if touched:
         data = new_attempt(f"{root.rstrip('/')}/data", target)
-        merged.withColumn(MONTH, month_of).write.partitionBy(MONTH).parquet(data)
+        (merged.withColumn(MONTH, month_of).sortWithinPartitions(MONTH, "rental_id")
+         .write.partitionBy(MONTH).parquet(data))
         for m in touched:
             path = f"{data}/{MONTH}={m}"
             if path_exists(spark, path):
