@@ -90,10 +90,13 @@ REFERENCES = (
 def referential_integrity_report(t: Tables) -> DataFrame:
     """Per reference: child rows with a NULL value and rows pointing at no parent row."""
     rows = []
+    parent_keys: dict[tuple[str, str], DataFrame] = {}
     for child, column, parent in REFERENCES:
         values = t[child].groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-        keys = t[parent].select(F.col(column).alias("v"), F.lit(True).alias("_parent")).distinct()
-        marked = values.join(keys, "v", "left")
+        if (parent, column) not in parent_keys:
+            parent_keys[(parent, column)] = t[parent].select(
+                F.col(column).alias("v"), F.lit(True).alias("_parent")).distinct()
+        marked = values.join(parent_keys[(parent, column)], "v", "left")
         rows.append(marked.agg(
             F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("c"))), F.lit(0))
             .alias("null_rows"),
