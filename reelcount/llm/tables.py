@@ -22,28 +22,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hash_range(order: str, buckets: int = 1024) -> Column:
+    """Which of ``buckets`` equal ranges a 64-bit hash lies in."""
+    return F.floor(F.col(order) / F.lit((1 << 63) // buckets * 2)).cast("long")
+
+
 def running_total(df: DataFrame, group: str, order: str, amount: str, name: str,
-                  buckets: int = 1024) -> DataFrame:
+                  part: Column) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the group's rows before this one.
 
-    Rows of a group are taken in the order of the 64-bit hash column
-    ``order`` (unique in its group).  A group of any size is spread over
-    ``buckets`` ranges of that hash; only the ranges' sums are added up in one
-    place per group.
+    Rows are taken by ``order``; ``part`` cuts that order into consecutive
+    stretches.  A group of any size is spread over its stretches, and only
+    the sums of the stretches are added up in one place per group.  The
+    group column must not be NULL.
     """
-    size = (1 << 63) // buckets * 2
-    data = df.withColumn("_range", F.floor(F.col(order) / F.lit(size)).cast("long"))
-    sums = data.groupBy(group, "_range").agg(F.sum(amount).alias("_sum"))
-    before = Window.partitionBy(group).orderBy("_range").rowsBetween(
+    data = df.withColumn("_part", part)
+    sums = data.groupBy(group, "_part").agg(F.sum(amount).alias("_sum"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    sums = sums.select(F.col(group).alias("_group"), F.col("_range").alias("_at"),
-                       F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy(group, "_range").orderBy(order).rowsBetween(
+    sums = sums.select(group, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0))
+                       .alias("_before"))
+    inside = Window.partitionBy(group, "_part").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     local = data.withColumn("_inside", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
-    joined = local.join(sums, F.col(group).eqNullSafe(F.col("_group"))
-                        & (F.col("_range") == F.col("_at")))
-    return joined.select(*df.columns, (F.col("_before") + F.col("_inside")).alias(name))
+    return local.join(sums, [group, "_part"]).select(
+        *df.columns, (F.col("_before") + F.col("_inside")).alias(name))
 
 
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -84,8 +87,3 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     return (edges.select(F.col("u").alias("node"), F.col("v").alias("component_id"))
             .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component_id")))
             .distinct())
-
-
-def in_column(df: DataFrame, name: str) -> Column:
-    """The column of exactly this name, whatever characters the name holds."""
-    return df["`" + name.replace("`", "``") + "`"]
