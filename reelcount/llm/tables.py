@@ -87,3 +87,14 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     return (edges.select(F.col("u").alias("node"), F.col("v").alias("component_id"))
             .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component_id")))
             .distinct())
+
+
+def rows_of(df: DataFrame, ids: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
+    """The rows of ``df`` whose key is in the (stored) ``ids``.
+
+    Up to ``most`` ids are counted and sent to the rows, which then need not
+    be shuffled; more are joined.
+    """
+    ids = ids.select(key).distinct()
+    few = ids.limit(most + 1).count() <= most
+    return df.join(F.broadcast(ids) if few else ids, key, "left_semi")
