@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Everything in ASCII but letters and digits, for words without punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 #: Words are hashed in runs of about this many bytes, which keeps tables in cache.
 _RUN = 1 << 18
 _SEED = 0x9E3779B97F4A7C15
@@ -77,11 +79,15 @@ def slices(offsets: np.ndarray, most: int = 4 << 20) -> Iterator[tuple[int, int]
         i = min(j, n)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word in the bytes; words end where their row ends."""
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word in the bytes; words end where their row ends.
+
+    ``between`` says for each byte value whether it separates words.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    solid = ~_SPACE[data]
+    solid = ~between[data]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]
@@ -110,10 +116,10 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix(out)
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray,
-                 lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
+                 between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and the position of each row's first word (plus the end)."""
-    starts, ends = word_spans(data, offsets)
+    starts, ends = word_spans(data, offsets, between)
     return hash_spans(data, starts, ends, lower), np.searchsorted(starts, offsets)
 
 
