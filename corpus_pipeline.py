@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     words = F.least(F.col("taken") - F.col("_copy") * F.col("size"), F.col("size"))
     space = r"\x20\x09-\x0D"
     start = F.concat(F.lit(rf"^(?:[{space}]*+[^{space}]++){{"), words.cast("string"), F.lit("}+"))
-    text = F.when(words < F.col("size"), F.regexp_extract("text", start, 0)).otherwise(F.col("text"))
+    text = F.when(words < F.col("size"), F.regexp_substr("text", start)).otherwise(F.col("text"))
     out = copies.withColumn("text", text)
     return out.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
