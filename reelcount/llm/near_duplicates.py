@@ -14,11 +14,16 @@ that a widely shared passage causes come last and are hardly ever posted.
 the two signatures.
 
 Copies with equal sets are folded into one representative first.  Within a
-posting list, documents are first compared with the list's smallest document
-only; the documents this leaves in different groups are then compared with
-each other.  So a large group of near copies costs about one comparison per
-document, and no link between groups is lost.  Candidates are confirmed on
-the full shingle sets.
+posting list, documents are first compared with one leader only: the list's
+smallest document, then, in lists that still hold several groups, one drawn
+by hash, which differs from list to list.  Only the documents that this leaves
+in different groups are compared with each other.  So a large group of near
+copies costs a few comparisons per document, and no link between groups is
+lost.  Candidates are confirmed on the full shingle sets.
+
+Lists that are still crowded then hold documents that resemble each other, but
+not enough.  Signatures cannot tell these pairs apart cheaply; for their
+documents the same prefix rule is applied to the full sets, where it is exact.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcount.llm.tables import components, stored
+from reelcount.llm.tables import components, rows_of, stored
 from reelcount.llm.words import (hashed_words, mix, slices, text_bytes, window_hashes)
 
 
@@ -140,9 +145,8 @@ def _agreeing(pairs: DataFrame, signatures: DataFrame, matches: int) -> DataFram
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets have the asked similarity."""
-    wanted = (pairs.select(F.col("a").alias("doc"))
-              .unionByName(pairs.select(F.col("b").alias("doc"))).distinct())
-    sets = stored(_full_sets(docs.join(wanted, "doc", "left_semi"), shingle), "shingles")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
+    sets = stored(_full_sets(rows_of(docs, wanted, "doc"), shingle), "shingles")
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("_x"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("_y"))
     common = F.size(F.array_intersect("_x", "_y"))
@@ -152,9 +156,39 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
             .select("a", "b"))
 
 
+def _crowded_pairs(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs of members of different groups that can have the asked similarity.
+
+    With shingles ordered from the rarest, two sets of that similarity meet
+    within the first ``1 - percent / 100`` of both, and enough of both is
+    left after the first shingle that they share.
+    """
+    sets = _full_sets(rows_of(docs, members, "doc"), shingle)
+    single = stored(sets.select("doc", F.size("shingles").alias("n"),
+                                F.explode("shingles").alias("shingle")), "members")
+    shared = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    ordered = (single.join(shared, "shingle").groupBy("doc", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("_t")))
+    # Shingles that no other member has come first and use up the prefix.
+    own = F.col("n") - F.size("_t")
+    length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - own
+    posted = (ordered.where(length > 0)
+              .select("doc", "n", own.alias("own"),
+                      F.posexplode(F.slice("_t", F.lit(1), length.cast("int"))).alias("at", "_p"))
+              .select("doc", "n", "_p.shingle", (F.col("n") - F.col("own") - F.col("at")).alias("left"))
+              .join(members, "doc"))
+    a, b = (posted.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in
+                                       ("doc", "n", "left", "group")]) for x in "ab")
+    needed = (F.col("n_a") + F.col("n_b")) * F.lit(percent / (100 + percent)) - 1e-6
+    return (a.join(b, "shingle").where((F.col("group_a") < F.col("group_b"))
+                                       & (F.least("left_a", "left_b") >= needed))
+            .select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"))
+            .distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 5, percent: int = 80, coordinates: int = 64,
-                    matches: int = 36) -> DataFrame:
+                    matches: int = 36, few: int = 30) -> DataFrame:
     """Groups of near-duplicate documents.
 
     Two documents are linked when their shingle sets (words lower-cased
@@ -164,7 +198,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that smallest document).  NULL and empty texts have no shingles and are
     linked with nothing; ids must be unique.  A pair at the very threshold is
     missed with a probability of about 1 in 100,000 (the chance of fewer than
-    ``matches`` agreeing coordinates), never a wrong link.
+    ``matches`` agreeing coordinates), never a wrong link.  Lists of more than
+    ``few`` documents count as crowded.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     signed = stored(document_signatures(docs, id_col, text_col, shingle, coordinates),
@@ -186,27 +221,46 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       .select("doc", F.explode(F.slice("_t", F.lit(1), length)).alias("_p"))
                       .select("doc", "_p.token"), "postings")
 
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        close = stored(_agreeing(pairs.distinct(), single, matches), "candidates")
+        return stored(_confirmed(close, texts, shingle, percent), "links")
+
+    def open_lists(links: DataFrame) -> DataFrame:
+        """Postings, with the documents' groups, of the values that several groups hold."""
+        grouped = stored(postings.join(components(links), F.col("doc") == F.col("node"), "left")
+                         .select("doc", "token", F.coalesce("component_id", "doc").alias("group")),
+                         "grouped")
+        several = (grouped.groupBy("token").agg(F.min("group").alias("_low"),
+                                                F.max("group").alias("_high"))
+                   .where(F.col("_low") < F.col("_high")).select("token"))
+        return stored(grouped.join(several, "token", "left_semi"), "open")
+
     first = postings.groupBy("token").agg(F.min("doc").alias("a"))
-    starred = (postings.join(first, "token").where(F.col("doc") > F.col("a"))
-               .select("a", F.col("doc").alias("b")).distinct())
-    links = stored(_confirmed(stored(_agreeing(starred, single, matches), "candidates"),
-                              texts, shingle, percent), "links")
+    links = confirmed(postings.join(first, "token").where(F.col("doc") > F.col("a"))
+                      .select("a", F.col("doc").alias("b")))
+
+    lists = open_lists(links).withColumn("_draw", F.xxhash64("doc", "token"))
+    drawn = lists.groupBy("token").agg(F.min("_draw").alias("_draw"))
+    leaders = lists.join(drawn, ["token", "_draw"]).select(
+        "token", F.col("doc").alias("_leader"), F.col("group").alias("_of"))
+    links = links.unionByName(confirmed(
+        lists.join(leaders, "token").where(F.col("group") != F.col("_of"))
+        .select(F.least("doc", "_leader").alias("a"), F.greatest("doc", "_leader").alias("b"))))
+
+    lists = open_lists(links)
+    crowded = lists.groupBy("token").count().where(F.col("count") > few).select("token")
+    quiet = lists.join(crowded, "token", "left_anti")
+    other = quiet.select("token", F.col("doc").alias("b"), F.col("group").alias("_gb"))
+    pairs = (quiet.select("token", F.col("doc").alias("a"), F.col("group").alias("_ga"))
+             .join(other, "token").where(F.col("_ga") < F.col("_gb"))
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    links = links.unionByName(confirmed(pairs))
+    members = lists.join(crowded, "token", "left_semi").select("doc", "group").distinct()
+    links = links.unionByName(_confirmed(
+        stored(_crowded_pairs(texts, stored(members, "crowded"), shingle, percent), "candidates"),
+        texts, shingle, percent))
     groups = components(links)
 
-    grouped = stored(postings.join(groups, F.col("doc") == F.col("node"), "left").select(
-        "doc", "token", F.coalesce("component_id", "doc").alias("group")), "grouped")
-    mixed = (grouped.groupBy("token").agg(F.min("group").alias("_low"), F.max("group").alias("_high"))
-             .where(F.col("_low") < F.col("_high")).select("token"))
-    open_lists = grouped.join(mixed, "token", "left_semi")
-    other = open_lists.select("token", F.col("doc").alias("b"), F.col("group").alias("_gb"))
-    rest = (open_lists.select("token", F.col("doc").alias("a"), F.col("group").alias("_ga"))
-            .join(other, "token").where((F.col("_ga") < F.col("_gb")))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(starred, ["a", "b"], "left_anti"))
-    more = _confirmed(stored(_agreeing(rest, single, matches), "candidates"), texts, shingle,
-                      percent)
-    groups = components(links.unionByName(more))
-
     members = copies.join(groups, F.col("rep") == F.col("node"), "left").select(
         F.col("n_shingles").alias("_n"), F.col("d1").alias("_d1"), F.col("d2").alias("_d2"),
         F.coalesce("component_id", "rep").alias("_group"))
