@@ -80,7 +80,7 @@ def token_counts(texts: DataFrame) -> DataFrame:
                                          offsets[i:j + 1] - offsets[i])
                 k, c = _sums(tokens)
                 keys, counts = _sums(np.concatenate([keys, k]), np.concatenate([counts, c]))
-                if len(keys) > 2_000_000:
+                if len(keys) > 1_500_000:
                     yield from rows(keys, counts)
                     keys, counts = keys[:0], counts[:0]
         yield from rows(keys, counts)
@@ -133,7 +133,7 @@ def frequent_sequences(texts: DataFrame, frequent: np.ndarray, share: float) ->
             for i, j in slices(offsets):
                 held.append(token_stream(data[offsets[i]:offsets[j]],
                                          offsets[i:j + 1] - offsets[i])[0])
-                if sum(map(len, held)) > 3_000_000:
+                if sum(map(len, held)) > 1_500_000:
                     yield from count(np.concatenate(held))
                     held.clear()
         if held:

@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,20 +179,22 @@ def _sorted_groups(parts: DataFrame, length: int) -> DataFrame:
                                          table.column("doc").to_numpy(),
                                          table.column("start").to_numpy(), length), length)
 
-        held: list[pa.RecordBatch] = []
+        held: pa.Table | None = None
         for batch in batches:
-            # All but the last mark of what is held are complete and can be sorted together.
-            held.append(batch)
-            if sum(b.column(3).nbytes for b in held) < 2 << 20:
-                continue
-            table = pa.Table.from_batches(held)
-            mark = table.column("mark").to_numpy()
-            cut = int(np.searchsorted(mark, mark[-1]))
-            if cut:
-                yield settle(table.slice(0, cut))
-            held = table.slice(cut).combine_chunks().to_batches()
-        if held:
-            yield settle(pa.Table.from_batches(held))
+            table = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, table]) if held is not None else table
+            # Whole marks are sorted together, about a megabyte at a time.
+            mark = held.column("mark").to_numpy()
+            ends = np.append(np.flatnonzero(mark[1:] != mark[:-1]) + 1, len(mark))
+            size = np.cumsum(pc.binary_length(held.column("bytes")).to_numpy())
+            done = 0
+            for k, end in enumerate(ends[:-1]):
+                if size[ends[k + 1] - 1] - (size[done - 1] if done else 0) > 1 << 20:
+                    yield settle(held.slice(done, end - done))
+                    done = int(end)
+            held = held.slice(done)
+        if held is not None and len(held):
+            yield settle(held)
 
     return (parts.repartition("mark").sortWithinPartitions("mark")
             .select("mark", "doc", "start", "bytes")
@@ -202,17 +205,15 @@ def _counted_strings(parts: DataFrame, length: int) -> DataFrame:
     """The same ranges for crowded marks, from counts of their strings' hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, start = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            mark = batch.column(0).to_numpy().view(np.uint64)
-            data, offsets = text_bytes(batch.column(3))
-            hashes = PrefixHash(data)
-            grams = hashes.windows(GRAM)
-            for low in range(0, len(doc), 1000):
-                rows, places = [], []
-                for k in range(low, min(low + 1000, len(doc))):
+            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+                mark, doc, start = (part.column(c).to_numpy() for c in range(3))
+                data, offsets = text_bytes(part.column(3))
+                hashes = PrefixHash(data)
+                grams, rows, places = hashes.windows(GRAM), [], []
+                for k in range(len(doc)):
                     own = grams[offsets[k]:offsets[k + 1] - GRAM + 1]
                     if len(own) > length - GRAM:
-                        least = own[_smallest(own, length - GRAM + 1)]
+                        least = own[_smallest(own, length - GRAM + 1)].view(np.int64)
                         found = np.flatnonzero(least == mark[k])
                         rows.append(np.full(len(found), k))
                         places.append(found)
