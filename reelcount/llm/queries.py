@@ -51,8 +51,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the spans found by
     pattern, and all spans."""
     found = personal_data.personal_spans(_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long")
-              .alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
                         _listed(F.concat("base", "added")).alias("spans"))
 
