@@ -15,6 +15,8 @@ not the whole loop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bipartite_components(memberships: DataFrame, vertex: str, group: str,
-                         max_rounds: int = 1000) -> DataFrame:
+def bipartite_components(memberships: DataFrame, vertex: str, group: str) -> DataFrame:
     """Connected components of vertices linked through shared groups.
 
     ``memberships`` holds ``(vertex, group)`` rows.  Returns ``(vertex,
@@ -38,7 +39,7 @@ def bipartite_components(memberships: DataFrame, vertex: str, group: str,
     """
     m = _cut(memberships.select(F.col(vertex).alias("v"), F.col(group).alias("g")).distinct())
     labels = _cut(m.select("v").distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
+    while True:
         group_min = m.join(labels, "v").groupBy("g").agg(F.min("label").alias("gl"))
         offered = m.join(group_min, "g").groupBy("v").agg(F.min("gl").alias("offer"))
         updated = _cut(labels.join(offered, "v", "left").select(
@@ -50,8 +51,7 @@ def bipartite_components(memberships: DataFrame, vertex: str, group: str,
     return labels.select(F.col("v").alias(vertex), F.col("label").alias("component_id"))
 
 
-def bipartite_hops(memberships: DataFrame, vertex: str, group: str, source,
-                   max_rounds: int = 1000) -> DataFrame:
+def bipartite_hops(memberships: DataFrame, vertex: str, group: str, source) -> DataFrame:
     """Fewest co-member hops from ``source`` to every reachable vertex.
 
     Breadth-first search over the bipartite graph, one frontier per round;
@@ -64,7 +64,7 @@ def bipartite_hops(memberships: DataFrame, vertex: str, group: str, source,
     reached = _cut(start.withColumn("hops", F.lit(0)))
     frontier = start
     seen_groups = _cut(spark.createDataFrame([], m.select("g").schema))
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         groups = (m.join(frontier, "v", "left_semi").select("g").distinct()
                   .join(seen_groups, "g", "left_anti"))
         groups = _cut(groups)
@@ -79,8 +79,7 @@ def bipartite_hops(memberships: DataFrame, vertex: str, group: str, source,
 
 
 def co_member_pagerank(memberships: DataFrame, vertex: str, group: str,
-                       damping: float = 0.85, tol: float = 1e-7,
-                       max_rounds: int = 500) -> DataFrame:
+                       damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
     """PageRank of the graph linking vertices that share a group, without its edges.
 
     The neighbours of ``v`` are the other members of its groups, each
@@ -94,7 +93,9 @@ def co_member_pagerank(memberships: DataFrame, vertex: str, group: str,
     two aggregations over the membership rows plus one over the pairs that
     share two or more groups (found by the exact overlap join); the pairs
     within a group are never listed, however large the group.  Vertices
-    with no neighbour spread their rank evenly.  Returns ``(vertex, rank)``.
+    with no neighbour spread their rank evenly.  Rounds go on until no rank
+    changes by more than ``tol`` of itself.  Returns ``(vertex, rank)``, no rows
+    for no memberships.
     """
     m = _cut(memberships.select(F.col(vertex).alias("v"), F.col(group).alias("g")).distinct())
     sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("_c"))
@@ -110,11 +111,13 @@ def co_member_pagerank(memberships: DataFrame, vertex: str, group: str,
     vertices = _cut(raw.join(extra, "v", "left").select(
         "v", "_groups", (F.col("_raw") - F.coalesce("_dup", F.lit(0))).alias("deg")))
     n = vertices.count()
+    if n == 0:
+        return vertices.select(F.col("v").alias(vertex), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
     ranks = _cut(vertices.select("v", "deg", "_groups", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(F.col("deg") == 0).select(
         F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
+    while True:
         x = ranks.select("v", F.when(F.col("deg") > 0, F.col("rank") / F.col("deg"))
                          .otherwise(F.lit(0.0)).alias("x"))
         group_sums = m.join(x, "v").groupBy("g").agg(F.sum("x").alias("_s"))

@@ -15,10 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _desc(measure: str | Column) -> Column:
@@ -61,47 +59,31 @@ def sort_multi_key(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def rank_all(df: DataFrame, measure: str, rank_col: str = "rnk", ascending: bool = False,
-             partitions: int | None = None) -> DataFrame:
+             parts: int = 64) -> DataFrame:
     """Competition rank of every row over the whole frame, ties sharing a rank.
 
     A plain ``rank().over(Window.orderBy(...))`` ranks every row in a single
-    task.  Here rows are range-partitioned on the measure (equal values
-    always land in the same partition), each partition is sorted and ranked
-    locally in a streaming pass, and each partition's rank is shifted by the
-    number of rows in the partitions before it, a table of one row per
-    partition.  NULL measures rank last.
+    task.  Here rows are counted per distinct value first, and the values are
+    cut into about ``parts`` ranges at approximate quantiles.  The bounds are
+    read once and enter the plan as constants, so the ranges are the same
+    wherever they are used; how well they balance affects speed only.  A
+    value's rank is the number of rows in earlier ranges and before it in its
+    own range, plus one.  The measure must be a number; NULLs rank last.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.col(measure)
-    order = key.asc_nulls_last() if ascending else key.desc_nulls_last()
-    ranged = df.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id())
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
-
-    def local_ranks(batches):
-        seen, last_value, last_rank, started = 0, None, 0, False
-        for pdf in batches:
-            values = pdf[measure]
-            prev = values.shift(1)
-            if len(values):
-                prev.iloc[0] = last_value
-            same = (values == prev) | (values.isna() & prev.isna())
-            if len(values) and not started:
-                same.iloc[0] = False
-            positions = pd.Series(range(seen + 1, seen + len(pdf) + 1), index=pdf.index)
-            ranks = positions.where(~same)
-            if len(values):
-                ranks.iloc[0] = last_rank if same.iloc[0] else ranks.iloc[0]
-            ranks = ranks.ffill().astype("int64")
-            if len(values):
-                started = True
-                seen += len(pdf)
-                last_value, last_rank = values.iloc[-1], int(ranks.iloc[-1])
-            yield pdf.assign(_local=ranks)
-
-    local = ranged.sortWithinPartitions(order).mapInPandas(local_ranks, out_schema)
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_rows").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_pid")
-            .select(*df.columns, (F.col("_offset") + F.col("_local")).alias(rank_col)))
+    counts = df.groupBy(F.col(measure).alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
+    size = F.col("_v").cast("double") * (1 if ascending else -1)
+    cuts = [i / parts for i in range(1, parts)]
+    bounds = sorted(set(counts.agg(F.percentile_approx(size, cuts)).first()[0] or []))
+    part = F.lit(0)
+    if bounds:
+        part = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < size))
+    counts = counts.withColumn("_part", F.when(F.col("_v").isNull(), F.lit(len(bounds) + 1))
+                               .otherwise(part))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    sums = counts.groupBy("_part").agg(F.sum("_rows").alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(earlier.orderBy("_part")), F.lit(0)).alias("_before"))
+    order = F.col("_v").asc() if ascending else F.col("_v").desc()
+    inside = F.sum("_rows").over(earlier.partitionBy("_part").orderBy(order))
+    ranks = counts.withColumn("_inside", F.coalesce(inside, F.lit(0))).join(sums, "_part").select(
+        "_v", (F.col("_before") + F.col("_inside") + 1).alias(rank_col))
+    return df.join(ranks, F.col(measure).eqNullSafe(F.col("_v"))).select(*df.columns, rank_col)

@@ -9,7 +9,7 @@ that the walk-in account does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcount.functions.time import (SECONDS_PER_HOUR, days_between, elapsed_seconds,
@@ -109,6 +109,63 @@ def monthly_retention_cohorts(t: Tables) -> DataFrame:
                     "cohort_size", "active"))
 
 
+def customer_churn_by_cohort_month(t: Tables) -> DataFrame:
+    """Share of each first-rental cohort still renting after n months.
+
+    A customer is still renting after n months with any rental in the n-th
+    month after their first one or later.  So only each customer's first and
+    last month count; customers are summed per pair of them, and the few
+    pairs are spread over the months.
+    """
+    months = (current_rentals_of(t).where(F.col("customer_id").isNotNull())
+              .groupBy("customer_id").agg(F.min(_month_index("rental_date")).alias("cohort"),
+                                          F.max(_month_index("rental_date")).alias("last")))
+    spans = months.groupBy("cohort", "last").agg(F.count(F.lit(1)).alias("customers"))
+    latest = F.max("last").over(Window.partitionBy())
+    rows = (spans.withColumn("latest", latest)
+            .select("*", F.explode(F.sequence(F.lit(0), (F.col("latest") - F.col("cohort")).cast("int")))
+                    .alias("months_since")))
+    still = F.when(F.col("cohort") + F.col("months_since") <= F.col("last"), F.col("customers"))
+    label = F.format_string("%04d-%02d", (F.col("cohort") / 12).cast("int"),
+                            (F.col("cohort") % 12 + 1).cast("int"))
+    return (rows.groupBy("cohort", "months_since")
+            .agg(F.sum("customers").alias("cohort_size"),
+                 F.coalesce(F.sum(still), F.lit(0)).alias("still_renting"))
+            .select(label.alias("cohort_month"), "months_since", "cohort_size", "still_renting",
+                    (F.col("still_renting") / F.col("cohort_size")).alias("share")))
+
+
+def overlapping_copy_rentals(t: Tables, bucket_days: int = 30) -> DataFrame:
+    """Pairs of rentals that have one copy out at the same time.
+
+    Rentals of a copy meet in buckets of ``bucket_days``: a pair is reported
+    from the bucket in which its overlap starts, so it appears once.  A
+    rental that is still out reaches up to the copy's latest rental.
+    """
+    out = (current_rentals_of(t).where(
+        F.col("inventory_id").isNotNull()
+        & (F.col("return_date").isNull() | (F.col("return_date") > F.col("rental_date"))))
+        .select("inventory_id", "rental_id", "rental_date", "return_date"))
+
+    def bucket(time: str | Column) -> Column:
+        return F.floor(F.unix_micros(time) / F.lit(bucket_days * 86_400_000_000)).cast("int")
+
+    latest = out.groupBy("inventory_id").agg(F.max("rental_date").alias("_latest"))
+    last = F.least(F.col("_latest"), F.coalesce("return_date", "_latest"))
+    spread = out.join(latest, "inventory_id").select(
+        *out.columns, F.explode(F.sequence(bucket("rental_date"), F.greatest(
+            bucket("rental_date"), bucket(last)))).alias("_b"))
+    a, b = (spread.select("inventory_id", "_b", F.col("rental_id").alias(f"rental_{x}"),
+                          F.col("rental_date").alias(f"_from_{x}"), F.col("return_date").alias(f"_to_{x}"))
+            for x in "ab")
+    start, end = F.greatest("_from_a", "_from_b"), F.least("_to_a", "_to_b")
+    return (a.join(b, ["inventory_id", "_b"])
+            .where((F.col("rental_a") < F.col("rental_b")) & (end.isNull() | (start < end))
+                   & (bucket(start) == F.col("_b")))
+            .select("inventory_id", "rental_a", "rental_b", start.alias("overlap_start"),
+                    end.alias("overlap_end")))
+
+
 def daily_open_rentals_by_store(t: Tables, start: str = CALENDAR_START,
                                 end: str = CALENDAR_END) -> DataFrame:
     """Copies out at the end of each day, per store, for days in [start, end].
@@ -473,3 +530,29 @@ SELECT customer_id, min(rental_date) AS visit_start, max(rental_date) AS visit_e
        count(*) AS rentals
 FROM v GROUP BY customer_id, visit
 """
+
+CUSTOMER_CHURN_BY_COHORT_MONTH_SQL = """
+WITH cur AS (SELECT * FROM rental
+             QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1),
+m AS (SELECT customer_id, year(timezone('UTC', rental_date)) * 12
+             + month(timezone('UTC', rental_date)) - 1 AS m FROM cur),
+c AS (SELECT customer_id, min(m) AS cohort, max(m) AS last FROM m
+      WHERE customer_id IS NOT NULL GROUP BY customer_id),
+n AS (SELECT DISTINCT cohort, unnest(range((SELECT max(last) FROM c) - cohort + 1)) AS k FROM c)
+SELECT format('{:04d}-{:02d}', n.cohort // 12, n.cohort % 12 + 1) AS cohort_month,
+       CAST(k AS INT) AS months_since, count(*) AS cohort_size,
+       count(CASE WHEN n.cohort + k <= last THEN 1 END) AS still_renting,
+       count(CASE WHEN n.cohort + k <= last THEN 1 END) / count(*) AS share
+FROM n JOIN c ON c.cohort = n.cohort GROUP BY n.cohort, k
+"""
+
+OVERLAPPING_COPY_RENTALS_SQL = """
+WITH cur AS (SELECT * FROM rental
+             QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1),
+o AS (SELECT * FROM cur WHERE return_date IS NULL OR return_date > rental_date)
+SELECT a.inventory_id, a.rental_id AS rental_a, b.rental_id AS rental_b,
+       greatest(a.rental_date, b.rental_date) AS overlap_start,
+       least(a.return_date, b.return_date) AS overlap_end
+FROM o a JOIN o b ON a.inventory_id = b.inventory_id AND a.rental_id < b.rental_id
+WHERE a.rental_date < coalesce(b.return_date, 'infinity') AND b.rental_date < coalesce(a.return_date, 'infinity')
+"""

@@ -17,7 +17,7 @@ from reelcount.functions.time import month_string
 from reelcount.operators.current import current_rentals_of, current_rows, distinct_payments
 from reelcount.schemas import TABLE_NAMES, table_schema
 from reelcount.sources.files import path_exists
-from reelcount.sources.tables import Tables, conform_schema
+from reelcount.sources.tables import conform_schema, fits, Tables
 from reelcount.sources.versioned import latest_version, read_version, write_version
 
 RENTAL_COLUMNS = [f.name for f in table_schema("rental").fields]
@@ -41,11 +41,11 @@ def load_catalog(read_raw: Callable[[str], DataFrame],
         schema = table_schema(name)
         conform_schema(raw, schema)
         stored = {f.name.lower(): (f.name, f.dataType) for f in raw.schema.fields}
-        checks = [(stored[f.name.lower()][0], f.dataType) for f in schema.fields
+        checks = [(*stored[f.name.lower()], f.dataType) for f in schema.fields
                   if f.name.lower() in stored and stored[f.name.lower()][1] != f.dataType]
         bad = [F.count(F.when(F.col(f"`{src}`").isNotNull()
-                              & F.col(f"`{src}`").try_cast(dtype).isNull(), 1))
-               for src, dtype in checks]
+                              & ~fits(F.col(f"`{src}`"), kind, dtype), 1))
+               for src, kind, dtype in checks]
         aggs = [F.count(F.lit(1)).alias("n")] + [b.alias(f"_bad_{i}") for i, b in enumerate(bad)]
         n = F.col("n")
         if bad:

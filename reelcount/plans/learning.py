@@ -64,7 +64,8 @@ def recommend_films(history: DataFrame, k: int = 10, min_common: int = 3,
 
 def film_recommendations(t: Tables, k: int = 10) -> DataFrame:
     """Up to ``k`` films for each customer, from all customers' rental history."""
-    return recommend_films(renters(t), k).select("customer_id", "film_id", "score", "rank")
+    known = renters(t).join(t.film.select("film_id"), "film_id", "left_semi")
+    return recommend_films(known, k).select("customer_id", "film_id", "score", "rank")
 
 
 def customer_features(t: Tables, as_of: str = AS_OF) -> DataFrame:
@@ -91,16 +92,24 @@ def customer_features(t: Tables, as_of: str = AS_OF) -> DataFrame:
 
 
 def customer_segments(t: Tables, k: int = 5, seed: int = 7) -> DataFrame:
-    """Segment of each renting customer (k-means over standardized features)."""
+    """Segment of each renting customer (k-means over standardized features).
+
+    Rentals and money enter as logarithms, and the shared walk-in account is
+    left out of the fit: its thousands of rentals would set the scale for all
+    others.  It is then put into the segment it is nearest to.
+    """
     features = customer_features(t)
-    inputs = [c for c in features.columns if c != "customer_id"]
+    scaled = features.withColumns({
+        "_rentals": F.log1p("frequency"),
+        "_money": F.log1p(F.greatest("monetary", F.lit(0.0)))})
+    inputs = [c for c in scaled.columns if c not in ("customer_id", "frequency", "monetary")]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
     ])
-    model = pipeline.fit(features)
-    return model.transform(features).select(
+    model = pipeline.fit(scaled.where(~F.col("customer_id").isin(list(WALK_IN))))
+    return model.transform(scaled).select(
         "customer_id", F.col("segment").cast("int"), "recency_days", "frequency", "monetary")
 
 

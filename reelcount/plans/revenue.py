@@ -217,18 +217,18 @@ def late_fee_payments(t: Tables) -> DataFrame:
     their extra payments and the money those extra payments took.
 
     Per rental, payments are ordered by (payment_date, payment_id); every
-    payment after the first is an extra one.
+    payment of more than 0 after the first is an extra one.  Refunds are none.
     """
     pays = distinct_payments(t.payment).where(F.col("rental_id").isNotNull())
+    paid = F.greatest(F.coalesce("amount", F.lit(0)), F.lit(0))
     per_rental = pays.groupBy("rental_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct("payment_date", "payment_id", "amount")).alias("first"),
-        F.sum("amount").alias("total"))
-    extra = (per_rental.where(F.col("n") > 1)
+        F.count_if(paid > 0).alias("n"), F.sum(paid).alias("total"),
+        F.min(F.struct("payment_date", "payment_id", paid.alias("paid"))).alias("first"))
+    late = F.col("n") - (F.col("first.paid") > 0).cast("bigint")
+    extra = (per_rental.where(late > 0)
              .select("rental_id", month_string(F.col("first.payment_date")).alias("payment_month"),
-                     (F.col("n") - 1).alias("extra_payments"),
-                     (F.coalesce(F.col("total"), F.lit(0))
-                      - F.coalesce(F.col("first.amount"), F.lit(0))).alias("extra_amount")))
+                     late.alias("extra_payments"),
+                     (F.col("total") - F.col("first.paid")).alias("extra_amount")))
     rentals = current_rentals_of(t).select("rental_id", "inventory_id")
     return (extra.join(rentals, "rental_id")
             .join(t.inventory.select("inventory_id", "store_id"), "inventory_id")
@@ -360,14 +360,13 @@ GROUP BY ALL
 
 LATE_FEE_PAYMENTS_SQL = f"""
 WITH {CUR}, {PAY},
-o AS (SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY payment_date, payment_id) AS k,
-             count(*) OVER (PARTITION BY rental_id) AS n
+o AS (SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY payment_date, payment_id) AS k
       FROM pay WHERE rental_id IS NOT NULL),
 x AS (SELECT rental_id,
              max(CASE WHEN k = 1 THEN {UTC_MONTH.format('payment_date')} END) AS payment_month,
-             max(n) - 1 AS extra_payments,
-             coalesce(sum(CASE WHEN k > 1 THEN amount END), 0) AS extra_amount
-      FROM o WHERE n > 1 GROUP BY rental_id)
+             count(CASE WHEN k > 1 AND amount > 0 THEN 1 END) AS extra_payments,
+             sum(CASE WHEN k > 1 AND amount > 0 THEN amount END) AS extra_amount
+      FROM o GROUP BY rental_id HAVING extra_payments > 0)
 SELECT i.store_id, x.payment_month, count(*) AS rentals, sum(x.extra_payments) AS extra_payments,
        CAST(sum(x.extra_amount) AS DECIMAL(15,2)) AS extra_amount
 FROM x JOIN cur r USING (rental_id) JOIN inventory i ON i.inventory_id = r.inventory_id

@@ -78,6 +78,14 @@ def monthly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return activity.monthly_retention_cohorts(_tables(spark, root))
 
 
+def customer_churn_by_cohort_month(spark: SparkSession, root: str) -> DataFrame:
+    return activity.customer_churn_by_cohort_month(_tables(spark, root))
+
+
+def overlapping_copy_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return activity.overlapping_copy_rentals(_tables(spark, root))
+
+
 def daily_open_rentals_by_store(spark: SparkSession, root: str) -> DataFrame:
     return activity.daily_open_rentals_by_store(_tables(spark, root))
 

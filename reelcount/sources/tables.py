@@ -22,6 +22,20 @@ class SchemaMismatch(ValueError):
     """A table lacks a required column of its declared schema."""
 
 
+def fits(column: Column, stored: T.DataType, declared: T.DataType) -> Column:
+    """Whether a non-NULL value can be given its declared type without loss.
+
+    Independent of the session's ANSI setting.  Numbers must be the same
+    after the cast: a fraction does not fit a whole number, nor a third
+    decimal an amount of money.
+    """
+    value = column.try_cast(declared)
+    whole = (T.IntegralType, T.DecimalType)
+    if isinstance(stored, T.NumericType) and isinstance(declared, whole):
+        return F.coalesce(value.try_cast(stored) == column, F.lit(False))
+    return value.isNotNull()
+
+
 def conform_schema(df: DataFrame, schema: T.StructType,
                    required: list[str] | None = None) -> DataFrame:
     """Give ``df`` the declared names, order and types of ``schema``.
@@ -29,9 +43,8 @@ def conform_schema(df: DataFrame, schema: T.StructType,
     Columns are matched by name, not position.  A declared column missing
     from ``df`` raises ``SchemaMismatch`` if it is required (non-nullable in
     ``schema`` or listed in ``required``) and becomes NULL otherwise.
-    Undeclared columns are dropped.  Values are cast with the session's ANSI
-    rules, so a value that does not fit its declared type fails the job
-    instead of turning into NULL.
+    Undeclared columns are dropped.  A value that does not fit its declared
+    type (see ``fits``) fails the job instead of turning into NULL.
     """
     present = {c.lower(): c for c in df.columns}
     must = {f.name for f in schema.fields if not f.nullable} | set(required or [])
@@ -45,7 +58,13 @@ def conform_schema(df: DataFrame, schema: T.StructType,
         if source is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.col(f"`{source}`").cast(field.dataType).alias(field.name))
+            column, stored = F.col(f"`{source}`"), df.schema[source].dataType
+            if stored != field.dataType:
+                wrong = F.raise_error(F.concat(F.lit(f"{field.name}: not a {field.dataType.simpleString()}: "),
+                                               column.cast("string"))).cast(field.dataType)
+                column = F.when(column.isNull() | fits(column, stored, field.dataType),
+                                column.try_cast(field.dataType)).otherwise(wrong)
+            cols.append(column.alias(field.name))
     return df.select(*cols)
 
 

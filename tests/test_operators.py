@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +24,8 @@ from reelcount.functions.time import elapsed_hours
 from reelcount.operators.current import current_rows
 from reelcount.operators.joins import join_fanout_sum
 from reelcount.operators.quantiles import exact_median
-from reelcount.operators.ranking import rank_all, rank_global, rank_per_group, top_k
+from reelcount.operators.ranking import (rank_all, rank_global, rank_per_group,
+                                         sort_multi_key, sort_single_key, top_k)
 from reelcount.operators.sequence import running_max, with_previous
 from reelcount.operators.similarity import overlap_pairs
 from reelcount.sources.tables import SchemaMismatch, conform_schema
@@ -35,11 +37,11 @@ def test_rank_all_matches_competition_rank(spark):
     rng = random.Random(3)
     values = [rng.choice([None, 1, 2, 2, 3, 5, 5, 5, 8]) for _ in range(400)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v long")
-    got = {r.id: r.rnk for r in rank_all(df, "v", partitions=5).collect()}
+    got = {r.id: r.rnk for r in rank_all(df, "v", parts=5).collect()}
     s = pd.Series(values, dtype="float")
     want = s.rank(method="min", ascending=False, na_option="bottom").astype(int)
     assert got == {i: int(want[i]) for i in range(len(values))}
-    got_asc = {r.id: r.rnk for r in rank_all(df, "v", ascending=True, partitions=3).collect()}
+    got_asc = {r.id: r.rnk for r in rank_all(df, "v", ascending=True, parts=3).collect()}
     want_asc = s.rank(method="min", ascending=True, na_option="bottom").astype(int)
     assert got_asc == {i: int(want_asc[i]) for i in range(len(values))}
 
@@ -174,3 +176,41 @@ def test_elapsed_hours_floors_each_end(spark):
     b = dt.datetime(2020, 1, 1, 1, 0, 0, 100000, tzinfo=UTC)
     df = spark.createDataFrame([(a, b), (b, a), (a, None)], "s timestamp, e timestamp")
     assert [r[0] for r in df.select(elapsed_hours("s", "e")).collect()] == [1.0, -1.0, None]
+
+
+def test_rank_all_does_not_depend_on_partitions(spark):
+    df = spark.range(0, 200_000, 1, 4).select("id", ((F.col("id") * 7919) % 60_013).alias("v"))
+    window = Window.orderBy(F.col("v").desc())
+    want = df.withColumn("want", F.rank().over(window)).select("id", "want").cache()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("8", "200"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            wrong = rank_all(df, "v").join(want, "id").where(F.col("rnk") != F.col("want"))
+            assert wrong.count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        want.unpersist()
+
+
+def test_sorts_give_the_rows_in_order(spark):
+    df = spark.createDataFrame([(i * 37 % 101, i % 5) for i in range(300)], "a int, b int").repartition(7)
+    rows = [tuple(r) for r in sort_multi_key(df, "b", "a").collect()]
+    assert rows == sorted(rows, key=lambda r: (r[1], r[0]))
+    values = [r.a for r in sort_single_key(df, "a", ascending=False).collect()]
+    assert values == sorted(values, reverse=True)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("stored, declared, value", [
+    ("double", T.LongType(), 1.7), ("decimal(10,3)", T.DecimalType(5, 2), Decimal("1.005")),
+    ("bigint", T.IntegerType(), 1 << 40), ("string", T.LongType(), "x")])
+def test_conform_schema_refuses_values_that_do_not_fit(spark, ansi, stored, declared, value):
+    df = spark.createDataFrame([(value,)], f"a {stored}")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="not a "):
+            conform_schema(df, T.StructType([T.StructField("a", declared)])).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -103,6 +103,8 @@ def test_job_writes_seven_folders_and_resumes(spark, t, scratch_dir):
     before = os.path.getmtime(marker)
     assert dict(rows(job.run_job(spark, t, root))) == counts
     assert os.path.getmtime(marker) == before
+    with pytest.raises(OutputExists):
+        job.run_job(spark, t, root, category="Drama")
     with pytest.raises(OutputExists):
         job.write_report(spark, "films_per_category", reports.films_per_category(t),
                          os.path.join(root, "films_per_category"))
