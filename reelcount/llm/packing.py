@@ -26,11 +26,27 @@ from reelcount.llm.tables import hash_range, running_total, stored
 from reelcount.llm.words import hash_spans, slices, text_bytes, word_spans
 
 
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+#: Not the apostrophe: contractions such as 's are tokens of their own.
+_MARK = np.array([32 < b < 127 and not chr(b).isalnum() and b != 0x27 for b in range(256)])
+
+
+def _parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words, cut further between letters and punctuation."""
+    starts, ends = word_spans(data, offsets)
+    letter, mark = _LETTER[data], _MARK[data]
+    cuts = np.flatnonzero((letter[1:] & mark[:-1]) | (mark[1:] & letter[:-1])) + 1
+    cuts = cuts[offsets[np.searchsorted(offsets, cuts)] != cuts]
+    return np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+
+
 class WordIds:
-    """Token ids of texts, encoding each distinct word once.
+    """Token ids of texts, encoding each distinct part of a word once.
 
-    For tokenizers that never join tokens across white space.  At most
-    ``most`` words are remembered; then the memory starts afresh.
+    For tokenizers that fold case and never join tokens across white space or
+    between letters and punctuation.  At most ``most`` parts are remembered;
+    then the memory starts afresh.  Texts that spell out one of the
+    tokenizer's special tokens are cut at white space only.
     """
 
     def __init__(self, path: str, most: int = 300_000):
@@ -38,6 +54,7 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -59,11 +76,13 @@ class WordIds:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows in one array, and where each row starts (plus the end)."""
-        starts, ends = word_spans(data, offsets)
+        raw = data.tobytes()
+        special = any(token in raw for token in self.special)
+        starts, ends = word_spans(data, offsets) if special else _parts(data, offsets)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        distinct, one, word = np.unique(hash_spans(data, starts, ends), return_index=True,
-                                        return_inverse=True)
+        distinct, one, word = np.unique(hash_spans(data, starts, ends, lower=True),
+                                        return_index=True, return_inverse=True)
         if len(self.known) > self.most:
             self._forget()
         at = np.searchsorted(self.known, distinct)
