@@ -18,19 +18,21 @@ corpus would move it many times over, so the work is divided by content:
 
 Surroundings of a mark that more than ``most_apart`` different places share,
 such as the edges of a passage found everywhere, would make one group too
-large for a task.  Their strings are counted one by one by hash instead, which
-spreads over all tasks and finds the same repeats.
+large for a task.  Their strings are counted by hash instead, in blocks that are
+cut smaller only where a repeat begins or ends.  This spreads over all tasks and
+finds the same repeats.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcount.llm.suffixes import PrefixHash, suffix_order
@@ -120,12 +122,12 @@ def _surroundings(texts: DataFrame, length: int) -> DataFrame:
                          zip((offsets[row] + low)[cut].tolist(), (offsets[row] + high)[cut].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [flat.field("mark")[cut], flat.field("crowded")[cut],
-                     batch.column(0).take(pa.array(row[cut])), pa.array(low[cut]),
-                     pa.array(parts, pa.binary())],
-                    ["mark", "crowded", "doc", "start", "bytes"])
+                     batch.column(0).take(pa.array(row[cut])), pa.array(place[cut]),
+                     pa.array(low[cut]), pa.array(parts, pa.binary())],
+                    ["mark", "crowded", "doc", "at", "start", "bytes"])
 
     return texts.select("doc", "text", "places").mapInArrow(
-        run, "mark long, crowded boolean, doc long, start long, bytes binary")
+        run, "mark long, crowded boolean, doc long, at long, start long, bytes binary")
 
 
 def _place_ids(docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -201,35 +203,51 @@ def _sorted_groups(parts: DataFrame, length: int) -> DataFrame:
             .mapInArrow(run, "doc long, low long, high long"))
 
 
-def _counted_strings(parts: DataFrame, length: int) -> DataFrame:
-    """The same ranges for crowded marks, from counts of their strings' hashes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                mark, doc, start = (part.column(c).to_numpy() for c in range(3))
-                data, offsets = text_bytes(part.column(3))
-                hashes = PrefixHash(data)
-                grams, rows, places = hashes.windows(GRAM), [], []
-                for k in range(len(doc)):
-                    own = grams[offsets[k]:offsets[k + 1] - GRAM + 1]
-                    if len(own) > length - GRAM:
-                        least = own[_smallest(own, length - GRAM + 1)].view(np.int64)
-                        found = np.flatnonzero(least == mark[k])
-                        rows.append(np.full(len(found), k))
-                        places.append(found)
-                if rows:
-                    row, place = np.concatenate(rows), np.concatenate(places)
-                    begin = offsets[row] + place
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes(begin, begin + length).view(np.int64)),
-                         pa.array(doc[row]), pa.array(start[row] + place)],
-                        ["string", "doc", "low"])
-
-    strings = stored(parts.select("mark", "doc", "start", "bytes").mapInArrow(
-        run, "string long, doc long, low long").distinct(), "strings")
-    again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return (strings.join(again, "string", "left_semi")
-            .select("doc", "low", (F.col("low") + length).alias("high")))
+def _counted_strings(parts: DataFrame, length: int, ways: int = 8) -> DataFrame:
+    """The same ranges for crowded marks, from counts of hashes.
+
+    The strings that hold a mark are taken in blocks of consecutive starts.
+    If another place has all the bytes of a block, each of its strings is a
+    repeat; if none has the bytes common to all its strings, none is.  Only
+    the blocks between these two are cut into ``ways`` smaller ones, so a
+    place costs a few rows per level instead of one for each string.
+    """
+    span = length - GRAM + 1
+    blocks = parts.select("mark", "doc", "at", "start", "bytes", F.lit(1 - span).alias("first"),
+                          F.lit(1).alias("end"))
+    found = []
+    while not found or span > 1:
+        span = -(-span // ways)
+        blocks = blocks.withColumn("first", F.explode(F.sequence(
+            F.col("first"), F.col("end") - 1, F.lit(span)))).withColumn(
+            "end", F.least(F.col("first") + span, "end"))
+        low = F.greatest(F.col("at") + F.col("first"), "start")
+        high = F.least(F.col("at") + F.col("end") - 1 + length,
+                       F.col("start") + F.octet_length("bytes"))
+        blocks = blocks.withColumn("low", low).withColumn("high", high).where(
+            F.col("high") - F.col("low") >= length)
+
+        def piece(begin: Column, end: Column) -> Column:
+            return F.substring("bytes", (begin - F.col("start") + 1).cast("int"),
+                               (end - begin).cast("int"))
+
+        whole = piece(F.col("low"), F.col("high"))
+        common = piece(F.col("at") + F.col("end") - 1, F.col("at") + F.col("first") + length)
+        blocks = stored(blocks.select(
+            "mark", "doc", "at", "first", "end", "low", "high", F.col("low").alias("start"),
+            F.xxhash64("first", common).alias("common"),
+            F.xxhash64("first", F.col("low") - F.col("at"), whole).alias("whole"),
+            whole.alias("bytes")), "blocks")
+        place = F.struct("doc", "at")
+        kinds = stored(blocks.groupBy("mark", "common", "whole").agg(
+            F.min(place).alias("one"), (F.min(place) != F.max(place)).alias("several")), "kinds")
+        found.append(blocks.join(kinds.where("several"), ["mark", "common", "whole"], "left_semi")
+                     .select("doc", "low", "high"))
+        mixed = kinds.groupBy("mark", "common").count().where("count > 1")
+        ahead = kinds.join(mixed, ["mark", "common"], "left_semi").select(
+            "mark", "common", "whole", "one.doc", "one.at")
+        blocks = blocks.join(ahead, ["mark", "common", "whole", "doc", "at"], "left_semi")
+    return reduce(DataFrame.unionByName, found)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
