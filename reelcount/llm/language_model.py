@@ -2,18 +2,20 @@
 
 A text is a sequence of tokens, its words (lower-cased A-Z) and one end.  The
 next token depends on the longest context, up to three preceding words, that
-the tree retains.  Contexts of any length are candidates when they are
-frequent, and are retained when a divergence test shows that they predict the
-next token better than the same context without its oldest word.  The
+the tree retains.  Every context whose continuations occur ``least`` times
+is a candidate, and is retained when a divergence test shows that it predicts
+the next token better than the same context without its oldest word.  The
 distribution in every state is smoothed with that of its suffix, by absolute
 discounting; the root has the word frequencies, and its discounts go to one
 symbol that stands for any unknown word.
 
-Only word sequences that make up at least ``least_share`` of the training
-tokens can enter the tree, so it holds at most ``1 / least_share`` sequences
-of each length, whatever the size of the corpus.  That bound is why it can be
-sent to all tasks.  The counts of all words have no such bound: they are
-joined with the words of the texts, except for words as frequent as that.
+The tree grows with the corpus, so it is a table.  The log probability of a
+token is written as a sum: the weight of the word, of every retained context
+before it, and of every counted sequence that it ends.  A text's score is then
+the sum of the weights of its keys.  Frequent keys, whose number is bounded by
+their share of the corpus, are sent to all tasks; the others are joined.
+Bit maps of fixed size leave out most keys that the tables do not have.
+A crowded bit map lets more keys through, and never drops one that is needed.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ DEPTH = 3
 #: What every counted sequence gives up for those that are not.
 DISCOUNT = 0.7
 END = np.uint64(0x454E44)
+#: Tells the key of a context from that of the same words as a sequence.
+CONTEXT = 0x2545F4914F6CDD1D
+#: Bit maps have 2 ** MAP_BITS words of 64 bits.
+MAP_BITS = 22
 
 
 def token_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,42 +95,51 @@ def token_counts(texts: DataFrame) -> DataFrame:
             .groupBy("token").agg(F.sum("n").alias("n")))
 
 
-SEQUENCE = ["size", "sequence", "context", "tail", "last"]
+def bit_map(keys: DataFrame) -> np.ndarray:
+    """Bit map of the column ``key``, for ``may_have``."""
+    words = (keys.select(F.shiftrightunsigned("key", 64 - MAP_BITS).alias("at"),
+                         F.expr("shiftleft(1L, CAST(key & 63 AS INT))").alias("bit"))
+             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
+    out = np.zeros(1 << MAP_BITS, np.uint64)
+    out[words.column("at").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
+    return out
 
 
-def frequent_sequences(texts: DataFrame, frequent: np.ndarray, share: float) -> DataFrame:
-    """Counts of frequent sequences of two to ``DEPTH + 1`` tokens.
+def may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key can be in the bit map: always true for those that are."""
+    found = bits[keys >> np.uint64(64 - MAP_BITS)] >> (keys & np.uint64(63))
+    return (found & np.uint64(1)).astype(bool)
 
-    Rows hold the hashes of the whole sequence, of its context (all but the
-    last token) and tail (all but the first), and its last token.  Each
-    stretch of text reports the sequences that make up at least ``share`` of
-    it, longer ones only where their parts are; so a count is short by less
-    than ``share`` of all tokens, and no frequent sequence is missed.
+
+def sequence_counts(texts: DataFrame, size: int, contexts: np.ndarray, tails: np.ndarray,
+                    least: int) -> DataFrame:
+    """Sequences of ``size`` tokens that occur ``least`` times in all texts together.
+
+    Rows hold the hashes of the sequence, of its context (all but the last
+    token) and tail (all but the first), and its count ``n``.  ``contexts`` and
+    ``tails`` are bit maps of those that can matter.  Each stretch of text
+    reports all it has, also what it has once, so counts are exact however the
+    texts are spread over files.
     """
-    spark = texts.sparkSession
-    known = spark.sparkContext.broadcast(frequent)
-
-    def count(tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
-        least = max(2.0, share * len(tokens))
-        ends = tokens == END
-        _, good = _find(known.value, tokens)
-        shorter = tokens
-        for size in range(2, DEPTH + 2):
-            # A sequence can only be frequent where both of its parts are.
-            start = np.flatnonzero(good[:-1] & good[1:] & ~ends[:len(good) - 1])
-            whole = window_hashes(tokens, size)
-            keys, first, place, counts = np.unique(whole[start], return_index=True,
-                                                   return_inverse=True, return_counts=True)
-            often = counts >= least
-            at = start[first[often]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), size, np.int32))]
-                + [pa.array(x.view(np.int64)) for x in
-                   (keys[often], shorter[at], shorter[at + 1], tokens[at + size - 1])]
-                + [pa.array(counts[often])], [*SEQUENCE, "n"])
-            good = np.zeros(len(whole), dtype=bool)
-            good[start[often[place]]] = True
-            shorter = whole
+    maps = texts.sparkSession.sparkContext.broadcast((contexts, tails))
+
+    def count(tokens: np.ndarray) -> pa.RecordBatch:
+        parts = tokens
+        for _ in range(size - 2):
+            parts = window_hashes(parts, 2)
+        n = max(len(parts) - 1, 0)
+        inside = np.ones(n, dtype=bool)
+        for k in range(size - 1):
+            inside &= tokens[k:k + n] != END
+        start = np.flatnonzero(inside)
+        start = start[may_have(maps.value[1], parts[start + 1])]
+        start = start[may_have(maps.value[0], parts[start])]
+        _, first, counts = np.unique(window_hashes(parts, 2)[start], return_index=True,
+                                     return_counts=True)
+        at = start[first]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(parts[at].view(np.int64)), pa.array(parts[at + 1].view(np.int64)),
+             pa.array(counts)], ["context", "tail", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -133,107 +148,73 @@ def frequent_sequences(texts: DataFrame, frequent: np.ndarray, share: float) ->
             for i, j in slices(offsets):
                 held.append(token_stream(data[offsets[i]:offsets[j]],
                                          offsets[i:j + 1] - offsets[i])[0])
-                if sum(map(len, held)) > 1_500_000:
-                    yield from count(np.concatenate(held))
+                if sum(map(len, held)) > 3_000_000:
+                    yield count(np.concatenate(held))
                     held.clear()
         if held:
-            yield from count(np.concatenate(held))
-
-    return (texts.select("text").mapInArrow(
-        run, "size int, sequence long, context long, tail long, last long, n long")
-        .groupBy(*SEQUENCE).agg(F.sum("n").alias("n")))
-
-
-class SuffixTree:
-    """Retained contexts with smoothed next-token distributions."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int,
-                 sequences: pa.Table | None = None, gain: float = 10.0):
-        """``words`` (sorted) and ``counts``: the frequent tokens; ``tokens`` and
-        ``distinct``: sizes of the whole training text and its vocabulary; ``gain``:
-        how many nats a context must save over the training text to be retained."""
-        self.words = words
-        self.unknown = np.log10(DISCOUNT * distinct / tokens) if tokens else 0.0
-        self.root = np.log10((counts - DISCOUNT) / max(tokens, 1))
-        self.states = [np.zeros(0, np.uint64)] * (DEPTH + 1)
-        self.back = [np.zeros(0)] * (DEPTH + 1)
-        self.entries = [np.zeros(0, np.uint64)] * (DEPTH + 1)
-        self.values = [np.zeros(0)] * (DEPTH + 1)
-        if sequences is None:
-            return
-        size = sequences.column("size").to_numpy()
-        columns = {c: sequences.column(c).to_numpy().view(np.uint64) for c in SEQUENCE[1:]}
-        number = sequences.column("n").to_numpy().astype(float)
-        below, below_n, below_log = words, counts.astype(float), self.root
-        whole = np.full(len(words), float(tokens))
-        for depth in range(1, DEPTH + 1):
-            rows = np.flatnonzero(size == depth + 1)
-            rows = rows[np.argsort(columns["sequence"][rows])]
-            at, found = _find(below, columns["context"][rows])
-            tail, also = _find(below, columns["tail"][rows])
-            ok = found & also
-            rows, at, tail = rows[ok], at[ok], tail[ok]
-            if not len(rows):
-                return
-            n = number[rows]
-            context, of = np.unique(columns["context"][rows], return_inverse=True)
-            total = np.zeros(len(context))
-            total[of] = below_n[at]
-            total = np.maximum(total, np.bincount(of, n))
-            # Saving over the context without its oldest word, which the tail was seen in.
-            wider = np.minimum(below_n[tail] / whole[tail], 1.0)
-            saved = np.bincount(of, n * np.log(n / total[of] / wider))
-            rest = total - np.bincount(of, n)
-            missing = np.maximum(1 - np.bincount(of, wider), 1e-9)
-            saved += np.where(rest > 0, rest * np.log(np.maximum(rest, 1) / total / missing), 0.0)
-            keep = saved >= gain
-            if depth > 1:
-                parents = np.zeros(len(context), np.uint64)
-                parents[of] = self._context_of_tail(columns, size, rows, depth)
-                keep &= _find(self.states[depth - 1], parents)[1]
-            back = 1 - np.bincount(of, (n - DISCOUNT)) / total
-            value = np.log10((n - DISCOUNT) / total[of] + back[of] * np.power(10.0, below_log[tail]))
-            chosen = keep[of]
-            self.states[depth], self.back[depth] = context[keep], np.log10(back[keep])
-            self.entries[depth] = columns["sequence"][rows][chosen]
-            self.values[depth] = value[chosen]
-            below, below_n, whole = columns["sequence"][rows], n, total[of]
-            below_log = np.where(chosen, value, below_log[tail])
-
-    @staticmethod
-    def _context_of_tail(columns: dict, size: np.ndarray, rows: np.ndarray,
-                         depth: int) -> np.ndarray:
-        """For each sequence, the context of its tail."""
-        shorter = np.flatnonzero(size == depth)
-        shorter = shorter[np.argsort(columns["sequence"][shorter])]
-        at, _ = _find(columns["sequence"][shorter], columns["tail"][rows])
-        return columns["context"][shorter][at]
-
-    def score(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
-                                                                     np.ndarray]:
-        """log10 probability of every token, without the root's part where the token is
-        not in ``words``; also each token's place in ``words`` and whether it has one."""
-        place, known = _find(self.words, tokens)
-        out = np.where(known, self.root[place], 0.0) if len(self.words) else \
-            np.zeros(len(tokens))
-        position = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
-        active = np.arange(len(tokens))
-        for depth in range(1, DEPTH + 1):
-            active = active[position[active] >= depth]
-            if not len(active) or not len(self.states[depth]):
-                break
-            contexts = tokens if depth == 1 else window_hashes(tokens, depth)
-            at, retained = _find(self.states[depth], contexts[active - depth])
-            active, at = active[retained], at[retained]
-            sequence = window_hashes(tokens, depth + 1)[active - depth]
-            entry, found = _find(self.entries[depth], sequence)
-            out[active] = np.where(found, self.values[depth][entry] if len(self.entries[depth])
-                                   else 0.0, out[active] + self.back[depth][at])
-        return out, place, known
+            yield count(np.concatenate(held))
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = np.column_stack([batch.column(c).to_numpy().view(np.uint64) for c in (0, 1)])
+            sequence = window_hashes(pairs.ravel(), 2)[::2]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sequence.view(np.int64))],
+                                             ["context", "tail", "n", "sequence"])
+
+    return (texts.select("text").mapInArrow(run, "context long, tail long, n long")
+            .groupBy("context", "tail").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .mapInArrow(name, "context long, tail long, n long, sequence long"))
+
+
+def suffix_tree(texts: DataFrame, counted: DataFrame, total: int, least: int,
+                gain: float) -> DataFrame:
+    """Weights of retained contexts and of the sequences that continue them.
+
+    Rows ``(key, n, weight)``, ``n`` being the key's count in the texts.
+    ``counted`` has the counts of all their tokens, ``total`` in sum.  A context
+    must save ``gain`` nats over the training text to be retained.
+    """
+    below = counted.where(F.col("n") >= least).select(
+        F.col("token").alias("sequence"), "n", F.lit(float(total)).alias("whole"),
+        F.log10((F.col("n") - DISCOUNT) / F.lit(float(max(total, 1)))).alias("log"),
+        F.lit(True).alias("kept"))
+    n, weights = F.col("n"), []
+    for depth in range(1, DEPTH + 1):
+        known = below.where("kept")
+        contexts = bit_map(below.select(F.col("sequence").alias("key")))
+        tails = contexts if depth == 1 else bit_map(known.select(F.col("sequence").alias("key")))
+        # A context is retained only where the same one without its oldest word is.
+        rows = stored(sequence_counts(texts, depth + 1, contexts, tails, least).join(
+            known.select(F.col("sequence").alias("tail"), F.col("log").alias("tail_log"),
+                         (n / F.col("whole")).alias("wider")), "tail").drop("tail"), "sequences")
+        sums = rows.groupBy("context").agg(
+            F.sum("n").alias("_n"), F.sum(n - DISCOUNT).alias("_given"),
+            F.sum("wider").alias("_wider"), F.sum(n * F.log(n / F.col("wider"))).alias("_saved"))
+        whole, rest = F.col("whole"), F.col("whole") - F.col("_n")
+        missing = F.greatest(1 - F.col("_wider"), F.lit(1e-9))
+        saved = F.col("_saved") - F.col("_n") * F.log(whole) + F.when(
+            rest > 0, rest * F.log(rest / whole / missing)).otherwise(0.0)
+        states = stored(sums.join(below.select(F.col("sequence").alias("context"),
+                                               n.cast("double").alias("whole")), "context")
+                        .select("context", "whole", (1 - F.col("_given") / whole).alias("back"),
+                                (saved >= gain).alias("kept")), "contexts")
+        value = F.log10((n - DISCOUNT) / whole + F.col("back") * F.pow(F.lit(10.0), "tail_log"))
+        below = stored(rows.join(states, "context").select(
+            "sequence", "n", "whole", F.when(F.col("kept"), value).otherwise(F.col("tail_log"))
+            .alias("log"), "kept", (value - F.col("tail_log") - F.log10("back")).alias("weight")),
+            "continued")
+        weights += [states.where("kept").select(
+            F.col("context").bitwiseXOR(F.lit(CONTEXT)).alias("key"),
+            F.col("whole").cast("long").alias("n"), F.log10("back").alias("weight")),
+            below.where("kept").select(F.col("sequence").alias("key"), "n", "weight")]
+    out = weights[0]
+    for more in weights[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-           least_share: float = 2e-6) -> DataFrame:
+           least: int = 4, gain: float = 10.0, hot_share: float = 2e-6) -> DataFrame:
     """Score every text by a model of the texts that are not ``held_out``.
 
     Returns per document: ``id_col``, ``held_out``, ``n_tokens`` (words and the
@@ -241,7 +222,9 @@ def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col:
     ``base_score`` (log10 probability under smoothed word frequencies) and
     ``score`` (log10 probability under the suffix tree).  NULL texts count
     as empty: one token, the end.  Ids must be unique.  Without training texts
-    every token is unknown.
+    every token is unknown.  ``least`` and ``gain`` say which contexts are
+    retained; ``hot_share`` only which keys are sent to all tasks, being that
+    share of the training tokens.
     """
     texts = docs.select(F.col(id_col).alias("_id"), held_out.alias("held_out"),
                         F.col(text_col).alias("text"))
@@ -249,60 +232,88 @@ def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col:
     counted = stored(token_counts(training), "counts")
     distinct, total = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     total = int(total)
-    top = counted.where(F.col("n") >= max(2.0, least_share * total)).toArrow()
-    words = top.column("token").to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    words, counts = words[order], top.column("n").to_numpy()[order]
-    often = (frequent_sequences(training, words, least_share / 4)
-             .where(F.col("n") >= max(4.0, least_share * total)).toArrow())
-    tree = SuffixTree(words, counts, total, distinct, often)
-    shared = docs.sparkSession.sparkContext.broadcast((tree, np.log10(counts + 0.5)))
+    n = F.col("n")
+    words = counted.select(
+        F.col("token").alias("key"), "n",
+        F.log10((n - DISCOUNT) / F.lit(float(max(total, 1)))).alias("weight"),
+        F.log10(n + 0.5).alias("base"), F.lit(1).alias("known"))
+    tree = suffix_tree(training, counted, total, least, gain)
+    table = words.unionByName(tree.select("*", F.lit(0.0).alias("base"), F.lit(0).alias("known")))
+    hot = table.where(n >= hot_share * total).toArrow()
+    cold = table.where(n < hot_share * total)
+    keys = hot.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (keys[order], *(hot.column(c).to_numpy()[order] for c in ("weight", "base", "known")),
+         bit_map(cold)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, logs = shared.value
+        hot, *values, others = shared.value
         for batch in batches:
             data, offsets = text_bytes(batch.column(2))
             for i, j in slices(offsets):
                 tokens, bounds = token_stream(data[offsets[i]:offsets[j]],
                                               offsets[i:j + 1] - offsets[i])
-                score, place, known = tree.score(tokens, bounds)
-                base = np.where(known, logs[place], 0.0) if len(logs) else np.zeros(len(tokens))
-                score, base, found = (np.add.reduceat(x, bounds[:-1])
-                                      for x in (score, base, known.astype(np.int64)))
-                row = np.repeat(np.arange(j - i), np.diff(bounds))[~known]
-                # Rare words of each text, once each with their count.
-                rare = tokens[~known]
-                order = np.lexsort((rare, row))
-                row, rare = row[order], rare[order]
+                row = np.repeat(np.arange(j - i), np.diff(bounds))
+                place = np.arange(len(tokens)) - bounds[row]
+                sums = [np.zeros(j - i) for _ in values]
+                rare_rows, rare_keys = [], []
+
+                def look_up(at: np.ndarray, keys: np.ndarray) -> np.ndarray:
+                    """Add the weights of the keys at these places; which places may have one."""
+                    where, found = _find(hot, keys)
+                    for total, value in zip(sums, values):
+                        if found.any():
+                            total += np.bincount(row[at[found]], value[where[found]], j - i)
+                    rare = ~found
+                    rare[rare] = may_have(others, keys[rare])
+                    rare_rows.append(row[at[rare]])
+                    rare_keys.append(keys[rare])
+                    return at[found | rare]
+
+                look_up(np.arange(len(tokens)), tokens)
+                active, parts = np.arange(len(tokens)), tokens
+                for depth in range(1, DEPTH + 1):
+                    active = active[place[active] >= depth]
+                    active = look_up(active, parts[active - depth] ^ np.uint64(CONTEXT))
+                    parts = window_hashes(parts, 2)
+                    look_up(active, parts[active - depth])
+                # Rare keys of each text, once each with their count.
+                owner, rare = np.concatenate(rare_rows), np.concatenate(rare_keys)
+                order = np.lexsort((rare, owner))
+                owner, rare = owner[order], rare[order]
                 first = np.flatnonzero(np.concatenate(
-                    [[True], (rare[1:] != rare[:-1]) | (row[1:] != row[:-1])])[:len(rare)])
+                    [[True], (rare[1:] != rare[:-1]) | (owner[1:] != owner[:-1])])[:len(rare)])
                 times = np.diff(np.append(first, len(rare))).astype(np.int32)
-                lists = pa.array(np.searchsorted(row[first], np.arange(j - i + 1))
+                lists = pa.array(np.searchsorted(owner[first], np.arange(j - i + 1))
                                  .astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[i:j], batch.column(1)[i:j], pa.array(np.diff(bounds)),
-                     pa.array(found), pa.array(base), pa.array(score),
+                     *map(pa.array, sums),
                      pa.ListArray.from_arrays(lists, pa.array(rare[first].view(np.int64))),
                      pa.ListArray.from_arrays(lists, pa.array(times))],
-                    ["_id", "held_out", "n_tokens", "_known", "_base", "_score", "_rare",
+                    ["_id", "held_out", "n_tokens", "_score", "_base", "_known", "_rare",
                      "_times"])
 
     kind = texts.schema["_id"].dataType.simpleString()
     rows = stored(texts.mapInArrow(
-        run, f"_id {kind}, held_out boolean, n_tokens long, _known long, _base double, "
-             "_score double, _rare array<long>, _times array<int>"), "scores")
+        run, f"_id {kind}, held_out boolean, n_tokens long, _score double, _base double, "
+             "_known double, _rare array<long>, _times array<int>"), "scores")
     rare = (rows.select("_id", F.explode(F.arrays_zip("_rare", "_times")).alias("_r"))
-            .select("_id", F.col("_r._rare").alias("token"), "_r._times"))
-    n, times = F.coalesce("n", F.lit(0)), F.col("_times")
-    root = F.when(n > 0, F.log10((n - DISCOUNT) / max(total, 1))).otherwise(
-        F.lit(float(tree.unknown)))
-    looked_up = rare.join(counted, "token", "left").groupBy("_id").agg(
-        F.sum(F.when(n > 0, times).otherwise(0)).alias("_more"),
-        F.sum(times * F.log10(n + 0.5)).alias("_rest"), F.sum(times * root).alias("_root"))
+            .select("_id", F.col("_r._rare").alias("key"), F.col("_r._times").alias("_times")))
+    looked_up = rare.join(cold, "key").groupBy("_id").agg(
+        *[F.sum(F.col("_times") * F.col(c)).alias(f"_more_{c}") for c in ("weight", "base", "known")])
+
+    def both(mine: str, more: str) -> Column:
+        return F.col(mine) + F.coalesce(f"_more_{more}", F.lit(0))
+
+    found = both("_known", "known").cast("long")
+    unknown = float(np.log10(DISCOUNT * distinct / total)) if total else 0.0
     whole = float(np.log10(total + 0.5 * (distinct + 1)))
-    base = F.col("_base") + F.coalesce("_rest", F.lit(0.0)) - F.col("n_tokens") * F.lit(whole)
+    missing = F.col("n_tokens") - found
     return rows.join(looked_up, "_id", "left").select(
-        F.col("_id").alias(id_col), "held_out", "n_tokens",
-        (F.col("_known") + F.coalesce("_more", F.lit(0))).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (F.col("_score") + F.coalesce("_root", F.lit(0.0))).alias("score"))
+        F.col("_id").alias(id_col), "held_out", "n_tokens", found.alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (both("_base", "base") + missing * F.lit(float(np.log10(0.5)))
+         - F.col("n_tokens") * F.lit(whole)).alias("base_score"),
+        (both("_score", "weight") + missing * F.lit(unknown)).alias("score"))

@@ -272,6 +272,33 @@ def test_language_model_counts_and_gain(spark):
     assert sum(r.score for r in held) > 0.5 * sum(r.base_score for r in held)
 
 
+def test_language_model_is_the_same_however_texts_are_spread(spark):
+    # Each text is a partition of its own and holds the phrase once.
+    phrase = words(7, 6)
+    texts = [" ".join([*words(100 + i, 20), *phrase]) for i in range(40)]
+    docs = table(spark, texts)
+    held = F.col("doc_id") % 5 == 1
+    together, apart, joined = ({r.doc_id: r.score for r in rows.collect()} for rows in (
+        language_model.scored(docs.coalesce(1), held),
+        language_model.scored(docs.repartitionByRange(45, "doc_id"), held),
+        language_model.scored(docs, held, hot_share=1.0)))
+    for i, score in together.items():
+        assert math.isclose(score, apart[i], rel_tol=1e-9)
+        assert math.isclose(score, joined[i], rel_tol=1e-9)
+
+
+def test_language_model_keeps_contexts_in_a_large_corpus(spark):
+    phrase = words(7, 6)
+    docs = table(spark, [" ".join(phrase)] * 12 + [" ".join(reversed(phrase))])
+    filler = spark.range(1000, 1010).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("a "), 1_000_000).alias("text"))
+    rows = language_model.scored(docs.select("doc_id", "text").unionByName(filler),
+                                 F.col("doc_id").isin(0, 12)).where("doc_id in (0, 12)")
+    known, turned = (r.score for r in rows.orderBy("doc_id").collect())
+    # The words are the same; only their order tells the texts apart.
+    assert known > turned / 2
+
+
 @pytest.mark.parametrize("most_apart", [2000, 1])
 def test_repeated_passages_equal_brute_force(spark, corpus, most_apart):
     docs, length = table(spark, [*corpus, "xyz " * 400]), 400
