@@ -14,7 +14,7 @@ token is written as a sum: the weight of the word, of every retained context
 before it, and of every counted sequence that it ends.  A text's score is then
 the sum of the weights of its keys.  Frequent keys, whose number is bounded by
 their share of the corpus, are sent to all tasks; the others are joined.
-Bit maps of fixed size leave out most keys that the tables do not have.
+Bit maps of bounded size leave out most keys that the tables do not have.
 A crowded bit map lets more keys through, and never drops one that is needed.
 """
 
@@ -36,7 +36,7 @@ DISCOUNT = 0.7
 END = np.uint64(0x454E44)
 #: Tells the key of a context from that of the same words as a sequence.
 CONTEXT = 0x2545F4914F6CDD1D
-#: Bit maps have 2 ** MAP_BITS words of 64 bits.
+#: Bit maps have up to 2 ** MAP_BITS words of 64 bits.
 MAP_BITS = 22
 
 
@@ -96,18 +96,21 @@ def token_counts(texts: DataFrame) -> DataFrame:
 
 
 def bit_map(keys: DataFrame) -> np.ndarray:
-    """Bit map of the column ``key``, for ``may_have``."""
+    """Bit map of the column ``key``, for ``may_have``; about 16 bits a key where it can grow."""
     words = (keys.select(F.shiftrightunsigned("key", 64 - MAP_BITS).alias("at"),
                          F.expr("shiftleft(1L, CAST(key & 63 AS INT))").alias("bit"))
              .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
-    out = np.zeros(1 << MAP_BITS, np.uint64)
-    out[words.column("at").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
+    size = min(MAP_BITS, max(1, words.num_rows.bit_length() - 2))
+    out = np.zeros(1 << size, np.uint64)
+    np.bitwise_or.at(out, words.column("at").to_numpy() >> (MAP_BITS - size),
+                     words.column("bits").to_numpy().view(np.uint64))
     return out
 
 
 def may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key can be in the bit map: always true for those that are."""
-    found = bits[keys >> np.uint64(64 - MAP_BITS)] >> (keys & np.uint64(63))
+    size = len(bits).bit_length() - 1
+    found = bits[keys >> np.uint64(64 - size)] >> (keys & np.uint64(63))
     return (found & np.uint64(1)).astype(bool)
 
 
