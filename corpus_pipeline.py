@@ -5,6 +5,9 @@ before it has kept and returns documents with the same columns; the last one
 returns the packed pieces.  ``run`` chains them over a folder of tables,
 writing every stage's result before the next one starts, so that a lost
 executor costs at most the current stage.
+
+Document ids may be missing or repeated: a stage numbers its rows and decides
+on each by that number.
 """
 
 from __future__ import annotations
@@ -17,26 +20,37 @@ from reelcount.llm.queries import tokenizer_file
 from reelcount.llm.tables import rows_of, stored
 
 
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique number each, written so that it stays the same."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    good = stored(quality.quality_verdicts(docs).where("kept").select("doc_id"), "good")
-    return rows_of(docs, good, "doc_id")
+    rows = numbered(docs)
+    good = stored(quality.quality_verdicts(rows, ROW).where("kept").select(ROW), "good")
+    return rows_of(rows, good, ROW).drop(ROW)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates."""
-    kept = stored(near_duplicates.near_duplicates(docs).where("kept").select("doc_id"), "kept")
-    return rows_of(docs, kept, "doc_id")
+    rows = numbered(docs)
+    kept = stored(near_duplicates.near_duplicates(rows, ROW).where("kept").select(ROW), "kept")
+    return rows_of(rows, kept, ROW).drop(ROW)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, as in ``<EMAIL>``."""
-    spans = (personal_data.personal_spans(docs)
-             .select("doc_id", F.concat("base", "added").alias("_spans"))
+    rows = numbered(docs)
+    spans = (personal_data.personal_spans(rows, ROW)
+             .select(ROW, F.concat("base", "added").alias("_spans"))
              .where(F.size("_spans") > 0))
     text = F.when(F.col("_spans").isNotNull(), personal_data.masked(F.col("text"), F.col("_spans"))
                   ).otherwise(F.col("text"))
-    out = docs.join(spans, "doc_id", "left").withColumn("text", text)
+    out = rows.join(spans, ROW, "left").withColumn("text", text)
     return out.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -46,8 +60,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document taken twice gives two rows.  Where a source's share ends within
     a document, that copy has only its first words.
     """
-    mix = mixing.mixed(docs).where("taken > 0").select("doc_id", "size", "taken")
-    copies = docs.join(mix, "doc_id").select("*", F.explode(F.sequence(
+    rows = numbered(docs)
+    mix = mixing.mixed(rows, ROW).where("taken > 0").select(ROW, "size", "taken")
+    copies = rows.join(mix, ROW).select("*", F.explode(F.sequence(
         F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)).alias("_copy"))
     words = F.least(F.col("taken") - F.col("_copy") * F.col("size"), F.col("size"))
     space = r"\x20\x09-\x0D"
