@@ -40,12 +40,17 @@ from reelcount.llm.tables import rows_of, stored
 from reelcount.llm.words import mix, slices, text_bytes
 
 GRAM = 50
+#: Positions are packed into this many bits beside the hash of a gram.
+PLACE_BITS = 24
 
 
 def _smallest(grams: np.ndarray, width: int) -> np.ndarray:
-    """Position of the first smallest gram in every window of ``width`` grams."""
+    """Position of the first smallest gram in every window of ``width`` grams.
+
+    Takes up to ``2 ** PLACE_BITS`` grams.
+    """
     n = len(grams)
-    low = np.uint64((1 << 24) - 1)
+    low = np.uint64((1 << PLACE_BITS) - 1)
     keys = (grams & ~low) | np.arange(n, dtype=np.uint64)
     padded = np.full(-(-n // width) * width, ~np.uint64(0))
     padded[:n] = keys
@@ -58,7 +63,11 @@ def _smallest(grams: np.ndarray, width: int) -> np.ndarray:
 
 def _marks(grams: np.ndarray, width: int) -> np.ndarray:
     """Marked positions: one smallest gram in every window, few where grams repeat."""
-    found = np.unique(_smallest(grams, width))
+    # Long texts are taken in pieces that overlap so that each window lies within one.
+    most = 1 << PLACE_BITS
+    found = np.unique(np.concatenate([
+        _smallest(grams[i:i + most], width) + i
+        for i in range(0, len(grams) - width + 1, most - width + 1)]))
     if len(found) < 3:
         return found
     # In periodic text the smallest gram repeats every few bytes; one per window is enough.

@@ -317,6 +317,15 @@ def test_repeated_passages_equal_brute_force(spark, corpus, most_apart):
             len(own), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
 
 
+def test_repeated_passage_far_into_a_long_text(spark):
+    passage = " ".join(words(5, 200))[:600]
+    letters = np.random.default_rng(1).integers(97, 123, (1 << 24) + 5000, np.uint8)
+    docs = spark.createDataFrame([(1, letters.tobytes().decode() + "-" + passage + "-"),
+                                  (2, "+" + passage + "+")], "doc_id long, text string")
+    rows = repeated_passages.without_repeats(docs).collect()
+    assert {r.doc_id: (r.n_removed, r.n_spans) for r in rows} == {1: (600, 1), 2: (600, 1)}
+
+
 def test_suffix_order_equals_plain_sort():
     rng = np.random.default_rng(1)
     for trial in range(200):
