@@ -65,7 +65,7 @@ def duplicate_rows_report(t: Tables) -> DataFrame:
     distinct row with its multiplicity), then summed.
     """
     rows = []
-    for name in t:
+    for name in (n for n in TABLE_NAMES if n in t):
         df = t[name]
         distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
         rows.append(distinct.agg(

@@ -8,7 +8,7 @@
 * ``customer_segments`` -- k-means (Spark ML) on standardized recency,
   frequency, money and the share of rentals in each category.
 * ``overdue_return_classifier`` -- logistic regression (Spark ML) on what is
-  known when a copy is lent (film terms, price, rating, time, store),
+  known when a copy is lent (film terms, price, time, store, checkout notes),
   trained on earlier rentals and scored on later ones.
 """
 
@@ -113,47 +113,60 @@ def customer_segments(t: Tables, k: int = 5, seed: int = 7) -> DataFrame:
         "customer_id", F.col("segment").cast("int"), "recency_days", "frequency", "monetary")
 
 
-def overdue_examples(t: Tables, as_of: str = AS_OF) -> DataFrame:
-    """Current rentals before ``as_of`` with features known at rental time and
-    ``label`` 1 when returned after the due date or still out past it."""
-    cutoff = utc_timestamp(as_of)
+def checkout_notes(t: Tables) -> DataFrame:
+    """What was noted when each rental was made, one row per rental."""
+    noted = F.struct("planned_days", "distance_km", "reminder", "channel")
+    return (t.checkout.where(F.col("rental_id").isNotNull()).groupBy("rental_id")
+            .agg(F.min(noted).alias("_noted")).select("rental_id", "_noted.*"))
+
+
+def overdue_examples(t: Tables) -> DataFrame:
+    """Returned current rentals with features known at rental time and ``label`` 1
+    when returned after the due date.  Missing notes are marked as such."""
     rentals = current_with_copy(t, "rental_id", "customer_id", "rental_date", "return_date") \
-        .where(F.col("rental_date") < cutoff)
-    films = t.film.select("film_id", "rental_duration", "rental_rate", "replacement_cost",
-                          F.coalesce("length", F.lit(0)).alias("length"),
-                          F.upper(F.trim(F.coalesce("rating", F.lit("NONE")))).alias("rating"))
-    due = plus_days("rental_date", "rental_duration")
-    late = (F.col("return_date") > due) | (F.col("return_date").isNull() & (cutoff > due))
-    return (rentals.join(films, "film_id").select(
+        .where(F.col("return_date").isNotNull())
+    films = t.film.select(
+        "film_id", "rental_duration",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rental_rate", "replacement_cost", "length")],
+        F.upper(F.trim(F.coalesce("rating", F.lit("NONE")))).alias("rating"))
+    late = F.col("return_date") > plus_days("rental_date", "rental_duration")
+    planned, distance = F.col("planned_days"), F.col("distance_km")
+    return (rentals.join(films.where(F.col("rental_duration").isNotNull()), "film_id")
+            .join(checkout_notes(t), "rental_id", "left").select(
         "rental_id", "rental_date", "rental_duration", "rental_rate", "replacement_cost",
         "length", "rating", F.col("store_id").cast("string").alias("store"),
         F.hour("rental_date").cast("double").alias("hour"),
         F.weekday("rental_date").cast("double").alias("weekday"),
-        F.when(late, 1.0).otherwise(0.0).alias("label")))
-
-
-def overdue_return_classifier(t: Tables, train_before: str = "2025-07-01 00:00:00",
-                              as_of: str = AS_OF) -> DataFrame:
-    """Late-return probability of each rental from ``train_before`` on, from a
-    model trained on the rentals before it.  Rows: rental_id, label,
+        F.coalesce(planned - F.col("rental_duration"), F.lit(0)).alias("planned_over"),
+        planned.isNull().cast("double").alias("no_plan"),
+        F.coalesce(distance, F.lit(0.0)).alias("distance"),
+        distance.isNull().cast("double").alias("no_distance"),
+        F.coalesce(F.col("reminder").cast("string"), F.lit("none")).alias("reminder"),
+        F.lower(F.trim(F.coalesce("channel", F.lit("none")))).alias("channel"),
+        F.when(late, 1).otherwise(0).alias("label")))
+
+
+def overdue_return_classifier(t: Tables, train_before: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Late-return probability of each returned rental from ``train_before`` on,
+    from a model trained on the rentals before it.  Rows: rental_id, label,
     probability (of a late return) and prediction."""
-    examples = overdue_examples(t, as_of)
+    examples = overdue_examples(t)
     split = utc_timestamp(train_before)
     train = examples.where(F.col("rental_date") < split)
     test = examples.where(F.col("rental_date") >= split)
+    kinds = ["rating", "store", "reminder", "channel"]
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCols=["rating", "store"], outputCols=["_rating", "_store"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_rating", "_store"], outputCols=["_rating_v", "_store_v"],
+        StringIndexer(inputCols=kinds, outputCols=[f"_{c}" for c in kinds], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"_{c}" for c in kinds], outputCols=[f"_{c}_v" for c in kinds],
                       handleInvalid="keep"),
-        VectorAssembler(inputCols=["rental_duration", "rental_rate", "replacement_cost",
-                                   "length", "hour", "weekday", "_rating_v", "_store_v"],
+        VectorAssembler(inputCols=["rental_duration", "rental_rate", "replacement_cost", "length",
+                                   "hour", "weekday", "planned_over", "no_plan", "distance",
+                                   "no_distance", *[f"_{c}_v" for c in kinds]],
                         outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    return scored.select("rental_id", "label",
-                         vector_to_array("probability")[1].alias("probability"),
-                         "prediction")
+    scored = pipeline.fit(train).transform(test)
+    probability = vector_to_array("probability")[1]
+    return scored.select("rental_id", "label", probability.alias("probability"),
+                         (probability >= 0.5).cast("int").alias("prediction"))

@@ -61,9 +61,14 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str, bool]]] = {
         ("payment_id", "bigint", True), ("customer_id", "bigint", False),
         ("staff_id", "bigint", True), ("rental_id", "bigint", False),
         ("amount", "decimal(5,2)", False), ("payment_date", "timestamp", True)],
+    "checkout": [
+        ("rental_id", "bigint", False), ("channel", "string", False),
+        ("distance_km", "double", False), ("planned_days", "int", False),
+        ("reminder", "boolean", False)],
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(TABLE_COLUMNS)
+#: The twelve tables of the catalog; the notes taken at checkout are read only where needed.
+TABLE_NAMES: tuple[str, ...] = tuple(n for n in TABLE_COLUMNS if n != "checkout")
 
 
 SPARK_TYPES = {

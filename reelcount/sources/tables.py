@@ -85,7 +85,7 @@ class Tables(Mapping[str, DataFrame]):
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> "Tables":
         """Tables from DataFrames already in hand, conformed to their schemas."""
         return cls(lambda name: conform_schema(frames[name], table_schema(name)),
-                   names=tuple(n for n in TABLE_NAMES if n in frames))
+                   names=tuple(n for n in TABLE_COLUMNS if n in frames))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:
@@ -126,8 +126,8 @@ def read_parquet_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def open_tables(spark: SparkSession, root: str) -> Tables:
-    """The twelve rental tables stored as Parquet under ``root``."""
-    return Tables(lambda name: read_parquet_table(spark, root, name))
+    """The rental tables stored as Parquet under ``root``."""
+    return Tables(lambda name: read_parquet_table(spark, root, name), tuple(TABLE_COLUMNS))
 
 
 def declared_columns(name: str) -> list[str]:

@@ -156,4 +156,6 @@ def test_overdue_classifier_is_calibrated_on_held_out_rentals(spark):
     assert abs(stats[0] - stats[1]) < 0.05
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability",
                                         labelCol="label").evaluate(scored)
-    assert 0.4 < auc < 1.0
+    assert 0.7 <= auc < 1.0, auc
+    still_out = t.rental.groupBy("rental_id").agg(F.max_by("return_date", "last_update").alias("r"))
+    assert scored.join(still_out.where("r IS NULL"), "rental_id").isEmpty()
