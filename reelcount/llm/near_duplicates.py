@@ -98,14 +98,14 @@ def document_signatures(docs: DataFrame, id_col: str, text_col: str, shingle: in
                                              offsets[i:j + 1] - offsets[i], lower=True)
                 sets = shingle_sets(words, bounds, shingle)
                 full = np.array([len(s) > 0 for s in sets])
-                signs = np.zeros((len(sets), coordinates), np.int32)
+                signs = np.zeros((0, coordinates), np.int32)
                 if full.any():
-                    signs[full] = _signatures([s for s in sets if len(s)], coordinates)
+                    signs = _signatures([s for s in sets if len(s)], coordinates)
                 digests = np.array([_digest(s) for s in sets], np.int64).reshape(-1, 2)
-                flat = pa.array(signs.ravel())
-                starts = np.arange(len(sets) + 1, dtype=np.int32) * coordinates
+                # Empty documents have no values: a list reaches up to the next one's start.
+                starts = np.append(0, np.cumsum(full)).astype(np.int32) * coordinates
                 lists = pa.ListArray.from_arrays(
-                    pa.array(starts, mask=np.append(~full, False)), flat)
+                    pa.array(starts, mask=np.append(~full, False)), pa.array(signs.ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[i:j], pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(digests[:, 0]), pa.array(digests[:, 1]), lists],

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcount.llm import (language_model, mixing, near_duplicates, packing, page_text,
-                           personal_data, quality, repeated_passages, toxicity,
+                           personal_data, quality, repeated_passages, token_files, toxicity,
                            vector_duplicates)
+from reelcount.session import checkpoint_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +91,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages of 400 bytes found elsewhere too."""
     found = repeated_passages.without_repeats(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as files of token ids below the checkpoint folder and read back."""
+    out = f"{checkpoint_dir(spark)}/token-ids-{uuid.uuid4().hex}"
+    token_files.write_token_files(_table(spark, folder, "documents"), out, tokenizer_file())
+    return token_files.read_token_files(spark, out).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))

@@ -92,6 +92,14 @@ def test_near_duplicates_equal_all_pairs(spark, corpus, few):
         i: (len(sets[i]), want[i], want[i] == i) for i in ids}
 
 
+def test_near_copies_directly_before_empty_documents_are_linked(spark):
+    base = words(1, 100)
+    texts = [" ".join(base), None, " ".join([*base[:-2], "other", "end"]), "", " ".join(words(2, 90))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {0: 0, 1: 1, 2: 0, 3: 3, 4: 4}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 60), (7, 7)], "a long, b long")
     got = {r.node: r.component_id for r in components(links).collect()}
