@@ -75,7 +75,7 @@ def serialized_ids(docs: DataFrame, tokenizer: str, id_col: str, text_col: str,
 
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-    return zstandard.ZstdCompressor(level=6, dict_data=shared, write_checksum=True)
+    return zstandard.ZstdCompressor(level=3, dict_data=shared, write_checksum=True)
 
 
 def trained_dictionary(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, end_id: int,
