@@ -51,6 +51,37 @@ def bipartite_components(memberships: DataFrame, vertex: str, group: str) -> Dat
     return labels.select(F.col("v").alias(vertex), F.col("label").alias("component_id"))
 
 
+def linked_groups(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of direct links: rows ``(vertex, component_id)``.
+
+    Alternating star contraction: every vertex points its neighbours at the
+    smallest vertex it knows, first those larger than itself, then all.  The
+    number of rounds grows with the logarithm of the longest chain, where
+    spreading labels would take as many rounds as the chain has links.  Only
+    vertices that have a link to another appear.
+    """
+    def state(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+    edges = _cut(links.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    before, now = None, state(edges)
+    while now != before:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("_least"))
+        larger = (both.where("v > u").join(least, "u")
+                  .select(F.col("v").alias("u"), F.least("u", "_least").alias("v")).distinct())
+        least = larger.groupBy("u").agg(F.min("v").alias("_least"))
+        pointed = larger.join(least, "u").select(F.explode(F.array(
+            F.struct("u", F.col("_least").alias("v")),
+            F.struct(F.col("v").alias("u"), F.col("_least").alias("v")))).alias("_e"))
+        edges = _cut(pointed.select("_e.*").where("u != v").distinct())
+        before, now = now, state(edges)
+    roots = edges.select(F.col("v").alias("vertex")).distinct()
+    return (edges.select(F.col("u").alias("vertex"), F.col("v").alias("component_id"))
+            .unionByName(roots.withColumn("component_id", F.col("vertex"))))
+
+
 def bipartite_hops(memberships: DataFrame, vertex: str, group: str, source) -> DataFrame:
     """Fewest co-member hops from ``source`` to every reachable vertex.
 

@@ -58,3 +58,42 @@ def running_max(df: DataFrame, key: str, ts: str, tiebreak: str, value: str, nam
     carry = per_bucket.select(key, "_b", F.max("_m").over(before).alias("_carry"))
     joined = local.join(carry, [key, "_b"], "left")
     return joined.select(*df.columns, F.greatest("_local", "_carry").alias(name))
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], ts: str, value: str, name: str,
+                bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the keys' rows up to this one.
+
+    ``ts`` must be unique per key; neither it nor the keys may be NULL.
+    """
+    data = df.withColumn("_b", _bucket(ts, bucket_seconds))
+    upto = Window.partitionBy(*keys, "_b").orderBy(ts).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (data.groupBy(*keys, "_b").agg(F.sum(value).alias("_s"))
+             .select(*keys, "_b", F.sum("_s").over(before).alias("_carry")))
+    joined = data.withColumn("_local", F.sum(value).over(upto)).join(carry, [*keys, "_b"])
+    return joined.select(*df.columns, (F.col("_local") + F.coalesce(
+        F.col("_carry"), F.lit(0))).alias(name))
+
+
+def as_of_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
+               bucket_seconds: int = 30 * DAY_SECONDS) -> DataFrame:
+    """Every left row with the latest right row of its key that is not later than it.
+
+    Both sides are put in one sequence per key, in which each left row takes
+    the last right row before it, so no pairs of rows are built.  A right row
+    of the same instant counts.  ``right_time`` must be unique per key.  Left rows
+    with a NULL key or without an earlier right row get NULLs.
+    """
+    taken = [c for c in right.columns if c != key]
+    found = F.struct(right_time, *[c for c in taken if c != right_time])
+    row = F.struct(*left.columns)
+    both = (right.select(key, F.col(right_time).alias("_at"), F.lit(0).alias("_side"),
+                         found.alias("_found"))
+            .unionByName(left.where(F.col(key).isNotNull()).select(
+                key, F.col(left_time).alias("_at"), F.lit(1).alias("_side"), row.alias("_row")),
+                allowMissingColumns=True).where(F.col(key).isNotNull()))
+    matched = running_max(both, key, "_at", "_side", "_found", "_latest", bucket_seconds).where(
+        "_side = 1").select("_row.*", *[F.col(f"_latest.{c}").alias(c) for c in taken])
+    return matched.unionByName(left.where(F.col(key).isNull()), allowMissingColumns=True)

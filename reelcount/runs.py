@@ -8,11 +8,13 @@ the query's DataFrame without running it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcount.plans import (activity, blocks, catalog, estimates, intake, job, learning,
-                             network, reports, revenue)
+from reelcount.plans import (activity, blocks, catalog, documents, estimates, forecast, history,
+                             households, intake, job, learning, network, reports, revenue, stock,
+                             warehouse)
 from reelcount.session import checkpoint_dir, use_utc
 from reelcount.sources.tables import Tables, open_tables
 
@@ -22,236 +24,78 @@ def _tables(spark: SparkSession, root: str) -> Tables:
     return open_tables(spark, root)
 
 
-def films_per_category(spark: SparkSession, root: str) -> DataFrame:
-    return reports.films_per_category(_tables(spark, root))
-
-
-def top_actors_by_rental_hours(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_actors_by_rental_hours(_tables(spark, root))
-
-
-def top_category_by_store_payments(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_category_by_store_payments(_tables(spark, root))
-
-
-def films_not_in_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return reports.films_not_in_inventory(_tables(spark, root))
-
-
-def top_actors_in_category(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_actors_in_category(_tables(spark, root))
-
-
-def customer_activity_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_activity_by_city(_tables(spark, root))
-
-
-def top_category_per_city(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_category_per_city(_tables(spark, root))
-
-
-def rental_elapsed_hours(spark: SparkSession, root: str) -> DataFrame:
-    return activity.rental_elapsed_hours(_tables(spark, root))
-
-
-def customer_returned_counts(spark: SparkSession, root: str) -> DataFrame:
-    return activity.customer_returned_counts(_tables(spark, root))
-
-
-def top_customers_by_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return activity.top_customers_by_rentals(_tables(spark, root))
-
-
-def customer_rental_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return activity.customer_rental_gaps(_tables(spark, root))
-
-
-def weekday_hour_rental_heatmap(spark: SparkSession, root: str) -> DataFrame:
-    return activity.weekday_hour_rental_heatmap(_tables(spark, root))
-
-
-def monthly_rentals_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return activity.monthly_rentals_by_store(_tables(spark, root))
-
-
-def monthly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    return activity.monthly_retention_cohorts(_tables(spark, root))
-
-
-def customer_churn_by_cohort_month(spark: SparkSession, root: str) -> DataFrame:
-    return activity.customer_churn_by_cohort_month(_tables(spark, root))
-
-
-def overlapping_copy_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return activity.overlapping_copy_rentals(_tables(spark, root))
-
-
-def daily_open_rentals_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return activity.daily_open_rentals_by_store(_tables(spark, root))
-
-
-def overdue_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return activity.overdue_rentals(_tables(spark, root))
-
-
-def late_returns_by_store_month(spark: SparkSession, root: str) -> DataFrame:
-    return activity.late_returns_by_store_month(_tables(spark, root))
-
-
-def repeat_film_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return activity.repeat_film_rentals(_tables(spark, root))
-
-
-def unpaid_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return activity.unpaid_rentals(_tables(spark, root))
-
-
-def rental_hours_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return activity.rental_hours_histogram(_tables(spark, root))
-
-
-def median_rental_hours_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return activity.median_rental_hours_by_category(_tables(spark, root))
-
-
-def category_store_rental_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return activity.category_store_rental_matrix(_tables(spark, root))
-
-
-def customer_favorite_category(spark: SparkSession, root: str) -> DataFrame:
-    return activity.customer_favorite_category(_tables(spark, root))
-
-
-def inventory_utilization_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return activity.inventory_utilization_by_store(_tables(spark, root))
-
-
-def lapsed_customers(spark: SparkSession, root: str) -> DataFrame:
-    return activity.lapsed_customers(_tables(spark, root))
-
-
-def customer_visit_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return activity.customer_visit_sessions(_tables(spark, root))
-
-
-def film_copy_counts(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.film_copy_counts(_tables(spark, root))
-
-
-def films_by_cast_size_rank(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.films_by_cast_size_rank(_tables(spark, root))
-
-
-def actor_filmography_counts(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.actor_filmography_counts(_tables(spark, root))
-
-
-def actor_top_category(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.actor_top_category(_tables(spark, root))
-
-
-def film_popularity_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.film_popularity_by_category(_tables(spark, root))
-
-
-def stocked_never_rented_films(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.stocked_never_rented_films(_tables(spark, root))
-
-
-def film_availability_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.film_availability_by_store(_tables(spark, root))
-
-
-def rating_mix_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.rating_mix_by_store(_tables(spark, root))
-
-
-def top_films_per_city(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.top_films_per_city(_tables(spark, root))
-
-
-def duplicate_titles_normalized(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.duplicate_titles_normalized(_tables(spark, root))
-
-
-def shared_email_customers(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.shared_email_customers(_tables(spark, root))
-
-
-def cities_without_addresses(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.cities_without_addresses(_tables(spark, root))
-
-
-def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.revenue_by_category(_tables(spark, root))
-
-
-def monthly_revenue_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.monthly_revenue_by_store(_tables(spark, root))
-
-
-def refunds_by_store_month(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.refunds_by_store_month(_tables(spark, root))
-
-
-def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.customer_lifetime_value(_tables(spark, root))
-
-
-def rental_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.rental_payment_reconciliation(_tables(spark, root))
-
-
-def staff_activity_summary(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.staff_activity_summary(_tables(spark, root))
-
-
-def city_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.city_revenue_rollup(_tables(spark, root))
-
-
-def film_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.film_revenue_ranking(_tables(spark, root))
-
-
-def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.customer_rfm_scores(_tables(spark, root))
-
-
-def actor_costar_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return network.actor_costar_pairs(_tables(spark, root))
-
-
-def actor_costar_components(spark: SparkSession, root: str) -> DataFrame:
-    return network.actor_costar_components(_tables(spark, root))
-
-
-def actor_costar_distance(spark: SparkSession, root: str) -> DataFrame:
-    return network.actor_costar_distance(_tables(spark, root))
-
-
-def actor_costar_pagerank(spark: SparkSession, root: str) -> DataFrame:
-    return network.actor_costar_pagerank(_tables(spark, root))
-
-
-def similar_films_by_renters(spark: SparkSession, root: str) -> DataFrame:
-    return network.similar_films_by_renters(_tables(spark, root))
-
-
-def heavy_hitter_films(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.heavy_hitter_films(_tables(spark, root))
-
-
-def approx_distinct_customers_by_store_month(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.approx_distinct_customers_by_store_month(_tables(spark, root))
-
-
-def approx_rental_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.approx_rental_hours_quantiles(_tables(spark, root))
-
-
-def sampled_revenue_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.sampled_revenue_by_store(_tables(spark, root))
+def _over(query: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The query as a function of a session and a folder of tables."""
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return query(_tables(spark, root))
+
+    run.__doc__ = query.__doc__
+    return run
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A folder that does not exist yet, in the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
+
+
+films_per_category = _over(reports.films_per_category)
+top_actors_by_rental_hours = _over(reports.top_actors_by_rental_hours)
+top_category_by_store_payments = _over(reports.top_category_by_store_payments)
+films_not_in_inventory = _over(reports.films_not_in_inventory)
+top_actors_in_category = _over(reports.top_actors_in_category)
+customer_activity_by_city = _over(reports.customer_activity_by_city)
+top_category_per_city = _over(reports.top_category_per_city)
+rental_elapsed_hours = _over(activity.rental_elapsed_hours)
+customer_returned_counts = _over(activity.customer_returned_counts)
+top_customers_by_rentals = _over(activity.top_customers_by_rentals)
+customer_rental_gaps = _over(activity.customer_rental_gaps)
+weekday_hour_rental_heatmap = _over(activity.weekday_hour_rental_heatmap)
+monthly_rentals_by_store = _over(activity.monthly_rentals_by_store)
+monthly_retention_cohorts = _over(activity.monthly_retention_cohorts)
+customer_churn_by_cohort_month = _over(activity.customer_churn_by_cohort_month)
+overlapping_copy_rentals = _over(activity.overlapping_copy_rentals)
+daily_open_rentals_by_store = _over(activity.daily_open_rentals_by_store)
+overdue_rentals = _over(activity.overdue_rentals)
+late_returns_by_store_month = _over(activity.late_returns_by_store_month)
+repeat_film_rentals = _over(activity.repeat_film_rentals)
+unpaid_rentals = _over(activity.unpaid_rentals)
+rental_hours_histogram = _over(activity.rental_hours_histogram)
+median_rental_hours_by_category = _over(activity.median_rental_hours_by_category)
+category_store_rental_matrix = _over(activity.category_store_rental_matrix)
+customer_favorite_category = _over(activity.customer_favorite_category)
+inventory_utilization_by_store = _over(activity.inventory_utilization_by_store)
+lapsed_customers = _over(activity.lapsed_customers)
+customer_visit_sessions = _over(activity.customer_visit_sessions)
+film_copy_counts = _over(catalog.film_copy_counts)
+films_by_cast_size_rank = _over(catalog.films_by_cast_size_rank)
+actor_filmography_counts = _over(catalog.actor_filmography_counts)
+actor_top_category = _over(catalog.actor_top_category)
+film_popularity_by_category = _over(catalog.film_popularity_by_category)
+stocked_never_rented_films = _over(catalog.stocked_never_rented_films)
+film_availability_by_store = _over(catalog.film_availability_by_store)
+rating_mix_by_store = _over(catalog.rating_mix_by_store)
+top_films_per_city = _over(catalog.top_films_per_city)
+duplicate_titles_normalized = _over(catalog.duplicate_titles_normalized)
+shared_email_customers = _over(catalog.shared_email_customers)
+cities_without_addresses = _over(catalog.cities_without_addresses)
+revenue_by_category = _over(revenue.revenue_by_category)
+monthly_revenue_by_store = _over(revenue.monthly_revenue_by_store)
+refunds_by_store_month = _over(revenue.refunds_by_store_month)
+customer_lifetime_value = _over(revenue.customer_lifetime_value)
+rental_payment_reconciliation = _over(revenue.rental_payment_reconciliation)
+staff_activity_summary = _over(revenue.staff_activity_summary)
+city_revenue_rollup = _over(revenue.city_revenue_rollup)
+film_revenue_ranking = _over(revenue.film_revenue_ranking)
+customer_rfm_scores = _over(revenue.customer_rfm_scores)
+actor_costar_pairs = _over(network.actor_costar_pairs)
+actor_costar_components = _over(network.actor_costar_components)
+actor_costar_distance = _over(network.actor_costar_distance)
+actor_costar_pagerank = _over(network.actor_costar_pagerank)
+similar_films_by_renters = _over(network.similar_films_by_renters)
+heavy_hitter_films = _over(estimates.heavy_hitter_films)
+approx_distinct_customers_by_store_month = _over(estimates.approx_distinct_customers_by_store_month)
+approx_rental_hours_quantiles = _over(estimates.approx_rental_hours_quantiles)
+sampled_revenue_by_store = _over(estimates.sampled_revenue_by_store)
 
 
 def load_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -259,24 +103,11 @@ def load_catalog(spark: SparkSession, root: str) -> DataFrame:
     return intake.load_catalog(lambda name: spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
-def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
-    return intake.duplicate_rows_report(_tables(spark, root))
-
-
-def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    return intake.referential_integrity_report(_tables(spark, root))
-
-
-def rental_intake_validation(spark: SparkSession, root: str) -> DataFrame:
-    return intake.rental_intake_validation(_tables(spark, root))
-
-
-def payment_intake_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return intake.payment_intake_dedup(_tables(spark, root))
-
-
-def rental_current_merge(spark: SparkSession, root: str) -> DataFrame:
-    return intake.rental_current_merge(_tables(spark, root))
+duplicate_rows_report = _over(intake.duplicate_rows_report)
+referential_integrity_report = _over(intake.referential_integrity_report)
+rental_intake_validation = _over(intake.rental_intake_validation)
+payment_intake_dedup = _over(intake.payment_intake_dedup)
+rental_current_merge = _over(intake.rental_current_merge)
 
 
 def rental_month_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
@@ -293,144 +124,41 @@ def rental_reports_job(spark: SparkSession, root: str) -> DataFrame:
     return job.run_job(spark, _tables(spark, root), out)
 
 
-def film_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return learning.film_recommendations(_tables(spark, root))
-
-
-def customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    return learning.customer_segments(_tables(spark, root))
-
-
-def overdue_return_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return learning.overdue_return_classifier(_tables(spark, root))
-
-
-def conform_schema(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.conform_film_head(_tables(spark, root))
-
-
-def project_columns(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.project_columns(_tables(spark, root))
-
-
-def derive_column(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.derive_column(_tables(spark, root))
-
-
-def drop_columns(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.drop_columns(_tables(spark, root))
-
-
-def alias_column(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.alias_column(_tables(spark, root))
-
-
-def alias_relation(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.alias_relation(_tables(spark, root))
-
-
-def filter_equals(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.filter_equals(_tables(spark, root))
-
-
-def filter_less_than(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.filter_less_than(_tables(spark, root))
-
-
-def filter_flag(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.filter_flag(_tables(spark, root))
-
-
-def filter_is_null(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.filter_is_null(_tables(spark, root))
-
-
-def filter_any(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.filter_any(_tables(spark, root))
-
-
-def fill_nulls(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.fill_nulls(_tables(spark, root))
-
-
-def join_inner(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.inner_join(_tables(spark, root))
-
-
-def join_chain(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.chain_join(_tables(spark, root))
-
-
-def join_left(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.left_join(_tables(spark, root))
-
-
-def join_anti(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.anti_join(_tables(spark, root))
-
-
-def join_fanout_sum(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.fanout_sum(_tables(spark, root))
-
-
-def join_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.lookup_join(_tables(spark, root))
-
-
-def agg_count(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.count_per_key(_tables(spark, root))
-
-
-def agg_sum(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.sum_per_key(_tables(spark, root))
-
-
-def agg_multi_key(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.sum_per_keys(_tables(spark, root))
-
-
-def agg_conditional_counts(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.conditional_counts(_tables(spark, root))
-
-
-def rank_global(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.global_rank(_tables(spark, root))
-
-
-def rank_per_group(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.group_rank(_tables(spark, root))
-
-
-def sort_single_key(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.sorted_titles(_tables(spark, root))
-
-
-def sort_multi_key(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.sorted_pairs(_tables(spark, root))
-
-
-def top_k(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.top_renters(_tables(spark, root))
-
-
-def fn_epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.epoch_of_rentals(_tables(spark, root))
-
-
-def fn_elapsed_hours(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.hours_of_rentals(_tables(spark, root))
-
-
-def fn_lower(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.lower_titles(_tables(spark, root))
-
-
-def fn_starts_with(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.cities_starting_with(_tables(spark, root))
-
-
-def fn_contains(spark: SparkSession, root: str) -> DataFrame:
-    return blocks.cities_containing(_tables(spark, root))
+film_recommendations = _over(learning.film_recommendations)
+customer_segments = _over(learning.customer_segments)
+overdue_return_classifier = _over(learning.overdue_return_classifier)
+conform_schema = _over(blocks.conform_film_head)
+project_columns = _over(blocks.project_columns)
+derive_column = _over(blocks.derive_column)
+drop_columns = _over(blocks.drop_columns)
+alias_column = _over(blocks.alias_column)
+alias_relation = _over(blocks.alias_relation)
+filter_equals = _over(blocks.filter_equals)
+filter_less_than = _over(blocks.filter_less_than)
+filter_flag = _over(blocks.filter_flag)
+filter_is_null = _over(blocks.filter_is_null)
+filter_any = _over(blocks.filter_any)
+fill_nulls = _over(blocks.fill_nulls)
+join_inner = _over(blocks.inner_join)
+join_chain = _over(blocks.chain_join)
+join_left = _over(blocks.left_join)
+join_anti = _over(blocks.anti_join)
+join_fanout_sum = _over(blocks.fanout_sum)
+join_lookup = _over(blocks.lookup_join)
+agg_count = _over(blocks.count_per_key)
+agg_sum = _over(blocks.sum_per_key)
+agg_multi_key = _over(blocks.sum_per_keys)
+agg_conditional_counts = _over(blocks.conditional_counts)
+rank_global = _over(blocks.global_rank)
+rank_per_group = _over(blocks.group_rank)
+sort_single_key = _over(blocks.sorted_titles)
+sort_multi_key = _over(blocks.sorted_pairs)
+top_k = _over(blocks.top_renters)
+fn_epoch_seconds = _over(blocks.epoch_of_rentals)
+fn_elapsed_hours = _over(blocks.hours_of_rentals)
+fn_lower = _over(blocks.lower_titles)
+fn_starts_with = _over(blocks.cities_starting_with)
+fn_contains = _over(blocks.cities_containing)
 
 
 def sink_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -445,13 +173,28 @@ def sink_csv_sharded(spark: SparkSession, root: str) -> DataFrame:
     return blocks.films_csv_sharded(_tables(spark, root), out)
 
 
-def store_category_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.store_category_revenue(_tables(spark, root))
+store_category_revenue = _over(revenue.store_category_revenue)
+actor_revenue = _over(revenue.actor_revenue)
+late_fee_payments = _over(revenue.late_fee_payments)
+
+payments_with_rental_version = _over(history.payments_with_rental_version)
+film_stockout_hours_by_store = _over(stock.film_stockout_hours_by_store)
+copy_payback_dates = _over(stock.copy_payback_dates)
+daily_rental_forecast_by_store = _over(forecast.daily_rental_forecast_by_store)
+customer_household_groups = _over(households.customer_household_groups)
+
+
+def rental_history_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """The history of all rentals, written in two loads and read back."""
+    return history.rental_history_table(spark, _tables(spark, root), _new_folder(spark, "history"))
 
 
-def actor_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.actor_revenue(_tables(spark, root))
+def rental_warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """The star schema written to a new folder; returns its fact table."""
+    return warehouse.build_warehouse(spark, _tables(spark, root), _new_folder(spark, "warehouse"))
 
 
-def late_fee_payments(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.late_fee_payments(_tables(spark, root))
+def film_catalogue_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One nested document per film, written as JSON lines and read back."""
+    return documents.published_film_documents(spark, _tables(spark, root),
+                                              _new_folder(spark, "film-documents"))

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve rental tables.
+"""Declared schemas of the rental tables.
 
 Each column is ``(name, Spark SQL type, required)``.  Required columns are
 the ones the store database never leaves NULL; a table that lacks one is
@@ -61,14 +61,29 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str, bool]]] = {
         ("payment_id", "bigint", True), ("customer_id", "bigint", False),
         ("staff_id", "bigint", True), ("rental_id", "bigint", False),
         ("amount", "decimal(5,2)", False), ("payment_date", "timestamp", True)],
+    "country": [
+        ("country_id", "bigint", True), ("country", "string", True),
+        ("last_update", "timestamp", True)],
+    "language": [
+        ("language_id", "bigint", True), ("name", "string", True),
+        ("last_update", "timestamp", True)],
+    "staff": [
+        ("staff_id", "bigint", True), ("first_name", "string", True),
+        ("last_name", "string", True), ("address_id", "bigint", False),
+        ("email", "string", False), ("store_id", "bigint", True),
+        ("active", "int", True), ("username", "string", True),
+        ("password", "string", False), ("last_update", "timestamp", True)],
     "checkout": [
         ("rental_id", "bigint", False), ("channel", "string", False),
         ("distance_km", "double", False), ("planned_days", "int", False),
         ("reminder", "boolean", False)],
 }
 
-#: The twelve tables of the catalog; the notes taken at checkout are read only where needed.
-TABLE_NAMES: tuple[str, ...] = tuple(n for n in TABLE_COLUMNS if n != "checkout")
+#: The fifteen tables of the store database.
+DATABASE_TABLES: tuple[str, ...] = tuple(n for n in TABLE_COLUMNS if n != "checkout")
+#: The twelve tables that the nightly reports read; the others are read only where needed.
+TABLE_NAMES: tuple[str, ...] = tuple(
+    n for n in DATABASE_TABLES if n not in ("country", "language", "staff"))
 
 
 SPARK_TYPES = {
