@@ -89,12 +89,12 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
             .distinct())
 
 
-def rows_of(df: DataFrame, ids: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
-    """The rows of ``df`` whose key is in the (stored) ``ids``.
+def sent_if_few(table: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A stored table, marked to be sent to the rows it is joined with if it has at
+    most ``most`` rows, so that those rows need not be shuffled."""
+    return F.broadcast(table) if table.limit(most + 1).count() <= most else table
 
-    Up to ``most`` ids are counted and sent to the rows, which then need not
-    be shuffled; more are joined.
-    """
-    ids = ids.select(key).distinct()
-    few = ids.limit(most + 1).count() <= most
-    return df.join(F.broadcast(ids) if few else ids, key, "left_semi")
+
+def rows_of(df: DataFrame, ids: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
+    """The rows of ``df`` whose key is in the (stored) ``ids``."""
+    return df.join(sent_if_few(ids.select(key).distinct(), most), key, "left_semi")

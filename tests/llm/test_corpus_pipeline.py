@@ -37,3 +37,22 @@ def test_stages_take_missing_and_repeated_ids(spark):
         [prose(4) + " <EMAIL>", prose(5) + " <EMAIL>"])
     # With one source the mix takes every document once.
     assert ids(corpus_pipeline.mix_sources(spark, docs, "")) == {None: 2, 7: 2, 8: 2}
+
+
+def test_run_from_files(spark, scratch_dir):
+    texts = [prose(i) for i in range(30)] + [prose(3), prose(4) + " end", None, ""]
+    rows = [(None if i == 5 else i // 2, t, "en", "ab"[i % 2], 0, "x") for i, t in enumerate(texts)]
+    # An extra column with the name of one that a stage computes.
+    docs = spark.createDataFrame(rows, SCHEMA + ", taken string").repartition(3)
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, scratch_dir).collect()
+    ends = Counter(r.sequence_id for r in pieces)
+    assert {r.doc_id for r in pieces} == {None, *range(15)} and ends
+    read = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    again = [{(r.text, r._row) for r in corpus_pipeline.numbered(read).collect()} for _ in range(2)]
+    assert again[0] == again[1] and len({n for _, n in again[0]}) == len(texts)
+
+
+def test_run_on_an_empty_table(spark, scratch_dir):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).collect() == []
