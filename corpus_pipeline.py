@@ -6,26 +6,38 @@ returns the packed pieces.  ``run`` chains them over a folder of tables,
 writing every stage's result before the next one starts, so that a lost
 executor costs at most the current stage.
 
-Document ids may be missing or repeated: a stage numbers its rows and decides
-on each by that number.
+Document ids may be missing or repeated: a stage decides on each row by its
+place in the files, and joins its decisions, not the texts, where it can.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcount.llm import mixing, near_duplicates, packing, personal_data, quality
 from reelcount.llm.queries import tokenizer_file
-from reelcount.llm.tables import rows_of, stored
-
+from reelcount.llm.tables import rows_of, sent_if_few, stored
 
 ROW = "_row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique number each, written so that it stays the same."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """The documents with a unique number each, which is the same whenever it is read.
+
+    Rows read from files are numbered by file and place in it.  Others are
+    written with a number first.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("_file"),
+                             F.col("_metadata.row_index").alias("_at"))
+    except AnalysisException:
+        return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    names = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "_number long, _file string")
+    return placed.join(F.broadcast(files), "_file").select(
+        *docs.columns, (F.shiftleft("_number", 40) + F.col("_at")).alias(ROW))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,12 +57,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, as in ``<EMAIL>``."""
     rows = numbered(docs)
-    spans = (personal_data.personal_spans(rows, ROW)
-             .select(ROW, F.concat("base", "added").alias("_spans"))
-             .where(F.size("_spans") > 0))
+    spans = stored(personal_data.personal_spans(rows, ROW)
+                   .select(ROW, F.concat("base", "added").alias("_spans"))
+                   .where(F.size("_spans") > 0), "personal")
     text = F.when(F.col("_spans").isNotNull(), personal_data.masked(F.col("text"), F.col("_spans"))
                   ).otherwise(F.col("text"))
-    out = rows.join(spans, ROW, "left").withColumn("text", text)
+    out = rows.join(sent_if_few(spans), ROW, "left").withColumn("text", text)
     return out.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -61,13 +73,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     a document, that copy has only its first words.
     """
     rows = numbered(docs)
-    mix = mixing.mixed(rows, ROW).where("taken > 0").select(ROW, "size", "taken")
-    copies = rows.join(mix, ROW).select("*", F.explode(F.sequence(
-        F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)).alias("_copy"))
-    words = F.least(F.col("taken") - F.col("_copy") * F.col("size"), F.col("size"))
+    mix = stored(mixing.mixed(rows, ROW).where("taken > 0").select(
+        ROW, F.col("size").alias("_size"), F.col("taken").alias("_taken")), "mix")
+    copies = rows.join(sent_if_few(mix), ROW).select("*", F.explode(F.sequence(
+        F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1)).alias("_copy"))
+    words = F.least(F.col("_taken") - F.col("_copy") * F.col("_size"), F.col("_size"))
     space = r"\x20\x09-\x0D"
     start = F.concat(F.lit(rf"^(?:[{space}]*+[^{space}]++){{"), words.cast("string"), F.lit("}+"))
-    text = F.when(words < F.col("size"), F.regexp_substr("text", start)).otherwise(F.col("text"))
+    text = F.when(words < F.col("_size"), F.regexp_substr("text", start)).otherwise(F.col("text"))
     out = copies.withColumn("text", text)
     return out.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
