@@ -16,6 +16,10 @@ the sum of the weights of its keys.  Frequent keys, whose number is bounded by
 their share of the corpus, are sent to all tasks; the others are joined.
 Bit maps of bounded size leave out most keys that the tables do not have.
 A crowded bit map lets more keys through, and never drops one that is needed.
+
+Most sequences are too rare to matter.  Before they are counted exactly, they
+are counted by hash: a counter that stays below ``least`` over all texts proves
+that none of its sequences reaches it, so that only the others are shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +43,9 @@ END = np.uint64(0x454E44)
 CONTEXT = 0x2545F4914F6CDD1D
 #: Bit maps have up to 2 ** MAP_BITS words of 64 bits.
 MAP_BITS = 22
+#: Hashed counters: at most 2 ** COUNTER_BITS, in blocks of 2 ** BLOCK_BITS.
+COUNTER_BITS = 30
+BLOCK_BITS = 20
 
 
 def token_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,32 +122,113 @@ def may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (found & np.uint64(1)).astype(bool)
 
 
+def _sequences(texts: pa.RecordBatch, held: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Add a batch's tokens to ``held``, and give them out in stretches of a few million."""
+    data, offsets = text_bytes(texts.column(0))
+    for i, j in slices(offsets):
+        held.append(token_stream(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])[0])
+        if sum(map(len, held)) > 3_000_000:
+            yield np.concatenate(held)
+            held.clear()
+
+
+def _places(tokens: np.ndarray, size: int, contexts: np.ndarray, tails: np.ndarray
+            ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size - 1`` tokens, where sequences that can matter start
+    among them, and the hashes of those sequences."""
+    parts = tokens
+    for _ in range(size - 2):
+        parts = window_hashes(parts, 2)
+    n = max(len(parts) - 1, 0)
+    inside = np.ones(n, dtype=bool)
+    for k in range(size - 1):
+        inside &= tokens[k:k + n] != END
+    start = np.flatnonzero(inside)
+    start = start[may_have(tails, parts[start + 1])]
+    start = start[may_have(contexts, parts[start])]
+    return parts, start, window_hashes(parts, 2)[start]
+
+
+def frequent_counters(texts: DataFrame, size: int, maps, least: int, bits: int) -> np.ndarray:
+    """Bit map of the ``2 ** bits`` hashed counters that reach ``least`` over all texts.
+
+    A stretch of text sends its sorted counter numbers as differences,
+    compressed, which takes little more than a byte per sequence.
+    """
+    def count(tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
+        at = _places(tokens, size, *maps.value)[2] >> np.uint64(64 - bits)
+        at = np.sort(at.astype(np.uint32))
+        first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])[:len(at)])
+        times = np.minimum(np.diff(np.append(first, len(at))), 255).astype(np.uint8)
+        at, pack = at[first], zstandard.ZstdCompressor(level=1).compress
+        cuts = np.searchsorted(at, np.arange(0, (1 << bits) + 1, 1 << BLOCK_BITS))
+        blocks = np.flatnonzero(np.diff(cuts))
+        spans = [(cuts[b], cuts[b + 1]) for b in blocks]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(blocks, pa.int32()),
+            pa.array([pack(np.diff(at[i:j], prepend=np.uint32(b << BLOCK_BITS)).tobytes())
+                      for b, (i, j) in zip(blocks.tolist(), spans)], pa.binary()),
+            pa.array([pack(times[i:j].tobytes()) for i, j in spans], pa.binary())],
+            ["block", "steps", "times"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for tokens in _sequences(batch, held):
+                yield from count(tokens)
+        if held:
+            yield from count(np.concatenate(held))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, sums, unpack = None, None, zstandard.ZstdDecompressor().decompress
+
+        def done() -> pa.RecordBatch:
+            found = np.packbits(sums >= least, bitorder="little").tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([found])],
+                                              ["block", "bits"])
+
+        for batch in batches:
+            for b, steps, times in zip(*(c.to_pylist() for c in batch.columns)):
+                if b != block:
+                    if block is not None:
+                        yield done()
+                    block, sums = b, np.zeros(1 << BLOCK_BITS, np.int64)
+                sums[np.cumsum(np.frombuffer(unpack(steps), np.uint32))] += np.frombuffer(
+                    unpack(times), np.uint8)
+        if block is not None:
+            yield done()
+
+    found = (texts.select("text").mapInArrow(run, "block int, steps binary, times binary")
+             .repartition("block").sortWithinPartitions("block")
+             .mapInArrow(add, "block int, bits binary").toArrow())
+    out = np.zeros((1 << (bits - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
+    for block, found_bits in zip(found.column("block").to_pylist(), found.column("bits")):
+        out[block] = np.frombuffer(found_bits.as_buffer(), np.uint8)
+    return out.ravel()
+
+
 def sequence_counts(texts: DataFrame, size: int, contexts: np.ndarray, tails: np.ndarray,
-                    least: int) -> DataFrame:
+                    least: int, total: int) -> DataFrame:
     """Sequences of ``size`` tokens that occur ``least`` times in all texts together.
 
     Rows hold the hashes of the sequence, of its context (all but the last
     token) and tail (all but the first), and its count ``n``.  ``contexts`` and
-    ``tails`` are bit maps of those that can matter.  Each stretch of text
-    reports all it has, also what it has once, so counts are exact however the
-    texts are spread over files.
+    ``tails`` are bit maps of those that can matter.  Of the sequences whose
+    hashed counter reaches ``least``, each stretch of text reports all it has,
+    also what it has once, so counts are exact however the texts are spread over
+    files.  ``total``, the number of tokens, sets the number of counters.
     """
-    maps = texts.sparkSession.sparkContext.broadcast((contexts, tails))
+    context = texts.sparkSession.sparkContext
+    bits = min(COUNTER_BITS, max(BLOCK_BITS, total.bit_length()))
+    maps = context.broadcast((contexts, tails))
+    counters = context.broadcast(frequent_counters(texts, size, maps, least, bits))
 
     def count(tokens: np.ndarray) -> pa.RecordBatch:
-        parts = tokens
-        for _ in range(size - 2):
-            parts = window_hashes(parts, 2)
-        n = max(len(parts) - 1, 0)
-        inside = np.ones(n, dtype=bool)
-        for k in range(size - 1):
-            inside &= tokens[k:k + n] != END
-        start = np.flatnonzero(inside)
-        start = start[may_have(maps.value[1], parts[start + 1])]
-        start = start[may_have(maps.value[0], parts[start])]
-        _, first, counts = np.unique(window_hashes(parts, 2)[start], return_index=True,
-                                     return_counts=True)
-        at = start[first]
+        parts, start, sequences = _places(tokens, size, *maps.value)
+        at = sequences >> np.uint64(64 - bits)
+        often = (counters.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+        _, first, counts = np.unique(sequences[often], return_index=True, return_counts=True)
+        at = start[often][first]
         return pa.RecordBatch.from_arrays(
             [pa.array(parts[at].view(np.int64)), pa.array(parts[at + 1].view(np.int64)),
              pa.array(counts)], ["context", "tail", "n"])
@@ -147,13 +236,8 @@ def sequence_counts(texts: DataFrame, size: int, contexts: np.ndarray, tails: np
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            data, offsets = text_bytes(batch.column(0))
-            for i, j in slices(offsets):
-                held.append(token_stream(data[offsets[i]:offsets[j]],
-                                         offsets[i:j + 1] - offsets[i])[0])
-                if sum(map(len, held)) > 3_000_000:
-                    yield count(np.concatenate(held))
-                    held.clear()
+            for tokens in _sequences(batch, held):
+                yield count(tokens)
         if held:
             yield count(np.concatenate(held))
 
@@ -187,7 +271,7 @@ def suffix_tree(texts: DataFrame, counted: DataFrame, total: int, least: int,
         contexts = bit_map(below.select(F.col("sequence").alias("key")))
         tails = contexts if depth == 1 else bit_map(known.select(F.col("sequence").alias("key")))
         # A context is retained only where the same one without its oldest word is.
-        rows = stored(sequence_counts(texts, depth + 1, contexts, tails, least).join(
+        rows = stored(sequence_counts(texts, depth + 1, contexts, tails, least, total).join(
             known.select(F.col("sequence").alias("tail"), F.col("log").alias("tail_log"),
                          (n / F.col("whole")).alias("wider")), "tail").drop("tail"), "sequences")
         sums = rows.groupBy("context").agg(
