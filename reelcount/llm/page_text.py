@@ -2,16 +2,18 @@
 
 Pages of one host mostly share a template.  On every page the containers are
 scored by the text they hold outside links, and the best one gives its page's
-vote to its path, written as tags and classes with numbers generalised
-(``body/div.post-N``).  Spark counts the votes per host; then every page is
+vote to its path: the tags and classes around it with numbers generalised
+(``body/div.post.N``), as a digest.  Spark counts the votes per host; then every page is
 read again with its host's winning path.  A page on which a single bad guess
 would have won is corrected by its neighbours.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 
 from reelcount.llm.tables import stored
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-                    r"|<[!?][^>]*>", re.S)
+#: A tag; only a quote after an equals sign opens a value that may hold ">".
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements whose content is never text.
 _RAW = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "title", "object"}
@@ -39,111 +41,159 @@ _BESIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising
                  "disqus", "reply", "replies", "respond", "cookie", "cookies", "consent", "notice",
                  "newsletter", "subscribe", "signup", "share", "sharing", "social", "related",
                  "popup", "modal", "pagination", "search", "login", "complementary", "contentinfo"}
+#: Within an article these belong to it: its own header, or a section on some search.
+_OWN = {"header", "banner", "search"}
+
+
+class Container:
+    """An element that structures the page, with a digest of the path to it."""
+
+    __slots__ = ("number", "parent", "tag", "path", "depth", "beside", "article")
+
+    def __init__(self, number: int, parent: Container | None, tag: str, words: list[str]):
+        self.number, self.parent, self.tag = number, parent, tag
+        name = ".".join([tag, *(re.sub(r"\d+", "N", w) for w in words if w)])
+        above = parent.path if parent else ""
+        self.path = hashlib.blake2b(f"{above}/{name}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+        self.depth = parent.depth + 1 if parent else 1
+        inside = parent is not None and parent.article is not None
+        self.article = self if tag in ("article", "main") else parent.article if parent else None
+        found = {tag} & _BESIDE | _BESIDE_WORDS.intersection(words)
+        self.beside = bool(found - _OWN if inside else found) or (parent is not None and parent.beside)
 
 
 class Block:
-    """A run of text, the containers around it, and how much of it is in links."""
+    """A run of text, the innermost container around it, and how much of it is in links."""
 
-    __slots__ = ("path", "text", "linked", "beside")
+    __slots__ = ("within", "text", "linked", "beside")
 
-    def __init__(self, path: tuple, text: str, linked: int, beside: bool):
-        self.path, self.text, self.linked, self.beside = path, text, linked, beside
+    def __init__(self, within: Container | None, text: str, linked: int):
+        self.within, self.text, self.linked = within, text, linked
+        self.beside = within is not None and within.beside
 
 
-def page_blocks(page: str) -> list[Block]:
-    """The page's text in order, cut at block elements, references decoded.
+def page_blocks(page: str) -> tuple[list[Block], list[Container]]:
+    """The page's text in order, cut at block elements, references decoded; and its containers.
 
-    Every container on the path is a pair of its number on the page and its
-    generalised name.  Elements left open end with their container.
+    The page is read once from left to right.  Elements left open end with
+    their container; a tag that never ends is text.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple, bool]] = []
+    containers: list[Container] = []
+    stack: list[Container] = []
+    is_open: Counter = Counter()
     text: list[str] = []
-    linked = links = number = at = 0
+    linked = links = start = at = 0
 
     def close_block() -> None:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split()) if text else ""
         if joined:
-            blocks.append(Block(tuple(s[1] for s in stack), joined, linked,
-                                any(s[2] for s in stack)))
+            blocks.append(Block(stack[-1] if stack else None, joined, linked))
         text.clear()
         linked = 0
 
     while True:
-        found = _TOKEN.search(page, at)
-        piece = page[at:found.start()] if found else page[at:]
+        opened = page.find("<", at)
+        tag, end = None, len(page)
+        if opened >= 0:
+            if page.startswith("<!--", opened):
+                end = page.find("-->", opened + 4) + 3
+                end = end if end > 2 else len(page)
+            elif page[opened + 1:opened + 2] in ("!", "?"):
+                end = page.find(">", opened) + 1
+            elif re.match(r"/?[a-zA-Z]", page[opened + 1:opened + 3]):
+                tag = _TAG.match(page, opened)
+                end = tag.end() if tag else 0
+            else:
+                at = opened + 1
+                continue
+        piece = page[start:opened] if opened >= 0 and end else page[start:]
         if piece:
             text.append(piece)
             linked += len(piece) if links else 0
-        if not found:
+        if opened < 0 or not end:
             break
-        at, tag = found.end(), (found[2] or "").lower()
+        start = at = end
         if not tag:
             continue
-        closing = bool(found[1])
-        if tag in _RAW and not closing:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif tag == "a":
+        closing, name = bool(tag[1]), tag[2].lower()
+        if name in _RAW and not closing:
+            raw_end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            start = at = raw_end.end() if raw_end else len(page)
+        elif name == "a":
             links = 0 if closing else 1
-        elif tag == "br":
+        elif name == "br":
             text.append(" ")
-        elif tag in _BLOCKS or tag in _BESIDE:
+        elif name in _BLOCKS or name in _BESIDE:
             close_block()
-            if tag not in _CONTAINERS and tag not in _BESIDE:
-                links = 0
-                if closing or not _NAMES.search(found[3]):
-                    continue
             if closing:
-                for k in range(len(stack) - 1, -1, -1):
-                    if stack[k][0] == tag:
-                        del stack[k:]
-                        break
                 links = 0
-            elif tag in _CONTAINERS or tag in _BESIDE:
-                words = [w for m in _NAMES.finditer(found[3])
+                if is_open[name]:
+                    while True:
+                        last = stack.pop()
+                        is_open[last.tag] -= 1
+                        if last.tag == name:
+                            break
+            elif name in _CONTAINERS or name in _BESIDE:
+                words = [w for m in _NAMES.finditer(tag[3])
                          for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())]
-                name = ".".join([tag, *(re.sub(r"\d+", "N", w) for w in words if w)])
-                number += 1
-                stack.append((tag, (number, name), tag in _BESIDE
-                              or not _BESIDE_WORDS.isdisjoint(words)))
+                stack.append(Container(len(containers), stack[-1] if stack else None, name, words))
+                containers.append(stack[-1])
+                is_open[name] += 1
+            else:
+                links = 0
     close_block()
-    return blocks
-
+    return blocks, containers
 
-def _path_name(path: tuple) -> str:
-    return "/".join(name for _, name in path)
 
-
-def best_container(blocks: list[Block]) -> str | None:
-    """Path of the container that holds the article, or None without any text."""
-    scores: dict[tuple, float] = {}
+def best_container(blocks: list[Block], containers: list[Container]) -> Container | None:
+    """The container that holds the article, or None without any text in one."""
+    scores: dict[int, float] = {}
+    size, linked = [0] * len(containers), [0] * len(containers)
     for block in blocks:
-        if block.beside or not block.path:
+        if block.beside or block.within is None:
             continue
-        value = max(len(block.text) - 2 * block.linked, 0)
-        for back in range(min(3, len(block.path))):
-            path = block.path[:len(block.path) - back]
-            scores[path] = scores.get(path, 0) + value / (1 << back)
+        size[block.within.number] += len(block.text)
+        linked[block.within.number] += block.linked
+        value, around = max(len(block.text) - 2 * block.linked, 0), block.within
+        for back in range(3):
+            scores[around.number] = scores.get(around.number, 0) + value / (1 << back)
+            around = around.parent
+            if around is None:
+                break
     if not scores:
         return None
-    best = max(scores, key=lambda p: (scores[p], len(p)))
+    best = containers[max(scores, key=lambda n: (scores[n], containers[n].depth))]
     # An article or main element around the best container marks the whole text.
-    for k in range(len(best), 0, -1):
-        if best[k - 1][1].split(".")[0] in ("article", "main"):
-            return _path_name(best[:k])
-    return _path_name(best)
+    if best.article is not None:
+        return best.article
+    for c in reversed(containers):
+        if c.parent is not None:
+            size[c.parent.number] += size[c.number]
+            linked[c.parent.number] += linked[c.number]
+    # Without one, the article goes as far as what surrounds the container is text, not links.
+    inner = best
+    while inner.parent is not None:
+        outer = inner.parent
+        more = size[outer.number] - size[inner.number]
+        if more and 2 * (linked[outer.number] - linked[inner.number]) >= more:
+            break
+        best, inner = outer if more else best, outer
+    return best
 
 
-def text_in(blocks: list[Block], paths: list[str]) -> str:
+def text_in(blocks: list[Block], containers: list[Container], paths: list[str]) -> str:
     """Text of the first of the paths that the page has, or of its own best container."""
-    for path in [*paths, best_container(blocks)]:
-        if path:
-            chosen = [b.text for b in blocks if not b.beside
-                      and (_path_name(b.path) + "/").startswith(path + "/")]
-            if chosen:
-                return "\n".join(chosen)
+    own = best_container(blocks, containers)
+    for path in [*paths, own.path if own else None]:
+        inside = []
+        for c in containers:
+            inside.append(c.path == path or (c.parent is not None and inside[c.parent.number]))
+        chosen = [b.text for b in blocks if not b.beside and b.within is not None
+                  and inside[b.within.number]]
+        if chosen:
+            return "\n".join(chosen)
     return "\n".join(b.text for b in blocks if not b.beside)
 
 
@@ -164,7 +214,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [best_container(page_blocks(p or "")) for p in batch.column(1).to_pylist()]
+            best = (best_container(*page_blocks(p or "")) for p in batch.column(1).to_pylist())
+            paths = [c.path if c else None for c in best]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())],
                                              ["host", "path"])
 
@@ -179,7 +230,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text_in(page_blocks(p or ""), paths or []) for p, paths in
+            texts = [text_in(*page_blocks(p or ""), paths or []) for p, paths in
                      zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),

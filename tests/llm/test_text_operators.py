@@ -11,6 +11,7 @@ import os
 import random
 import re
 import struct
+import time
 import zlib
 from collections import Counter
 
@@ -260,6 +261,32 @@ def test_page_text(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_page_text_of_pages_built_from_divs(spark):
+    story = "<p>" + "A long story. " * 40 + "</p>"
+    page = ("<body><div class=menu><a href=/a>One</a> <a href=/b>Two</a></div><div class='post'><h1>Head</h1>"
+            "<div class=intro>An intro in a few words.</div><div class='wrap'><div class='story'>{}</div></div>"
+            "</div><div class=links><a href=/c>Other pages of this site</a></div><div class=footer>Imprint</div>")
+    inner = "<article><header><h1>Title</h1></header><section class='search'>On search.</section><p>{}</p></article>"
+    odd = '<div title="5 > 4" data-x=a"b>x &gt; y</div><p>1 < 2</p> <b'
+    texts = [page.format(story), inner.format("Text " * 9), odd]
+    pages = spark.createDataFrame([(i, f"http://h{i}/", t) for i, t in enumerate(texts)],
+                                  "page_id long, url string, html string")
+    got = [r.text for r in page_text.main_text(pages).orderBy("page_id").collect()]
+    assert got[0] == "Head\nAn intro in a few words.\n" + ("A long story. " * 40).strip()
+    assert got[1] == "Title\nOn search.\n" + ("Text " * 9).strip()
+    assert got[2].startswith("x > y")
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>x", "<", "</p", '<b c="', "<!--", "<p>x</div>"])
+def test_page_reading_takes_time_in_proportion(piece):
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        page_text.text_in(*page_text.page_blocks(piece * n), [])
+        return time.process_time() - start
+    seconds(1000)
+    assert seconds(40_000) < 30 * max(seconds(4000), 0.01)
+
+
 def test_language_model_counts_and_gain(spark):
     rng = random.Random(1)
     phrases = [words(i, 5) for i in range(12)]
