@@ -15,11 +15,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: later steps read files that survive a lost
     executor.  Each call writes a new folder; the folders stay until the
-    checkpoint folder is cleared after the job.
+    checkpoint folder is cleared after the job.  Spark deletes the shuffle files
+    of earlier steps when their plans are collected, which is asked for here:
+    on a driver with memory to spare they would pile up.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def hash_range(order: str, buckets: int = 1024) -> Column:
