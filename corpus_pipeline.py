@@ -21,14 +21,17 @@ from reelcount.llm.queries import tokenizer_file
 from reelcount.llm.tables import rows_of, sent_if_few, stored
 
 ROW = "_row"
+BATCH_BYTES = 8 << 20
 
 
 def numbered(docs: DataFrame) -> DataFrame:
     """The documents with a unique number each, which is the same whenever it is read.
 
     Rows read from files are numbered by file and place in it.  Others are
-    written with a number first.
+    written with a number first.  From here on the session hands texts to Python
+    in batches bounded by size, not only by rows: some documents are very long.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     try:
         placed = docs.select("*", F.col("_metadata.file_path").alias("_file"),
                              F.col("_metadata.row_index").alias("_at"))
