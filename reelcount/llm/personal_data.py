@@ -17,6 +17,7 @@ combination of votes and features, of which there are at most a few hundred.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,26 +40,69 @@ CUES = ("token", "secret", "key", "apikey", "password", "passwd", "pwd", "auth",
         "carte", "cuenta", "tarjeta", "ssn", "passport")
 LABELERS = ("shape", "cue", "around", "mix", "checksum")
 SPAN = "array<struct<kind:string,start:int,end:int>>"
+#: How many matches of a text are handled together.
+BLOCK = 256
 
 
-def _found(text: Column, pattern: str, width: int = 24) -> Column:
-    """All matches with start, end (code points), and some text before and after."""
-    pieces, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    kind = "array<struct<start:int,end:int,text:string,before:string,after:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(items: Column, zero: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state before each item, where ``step`` leads from a state and an item to the next.
+
+    States are gathered in blocks, since every addition to an array copies it.
+    """
+    def block(done: Column, k: Column, values: Column) -> Column:
+        last = F.element_at(F.element_at(done, -1), -1)
+        return F.concat(done, F.array(F.aggregate(
+            F.slice(values, k * BLOCK + 1, BLOCK), F.array(last),
+            lambda states, item: F.concat(states, F.array(step(F.element_at(states, -1), item))))))
 
-    def add(state: Column, k: Column) -> Column:
-        piece, match, after = pieces[k], matches[k], pieces[k + 1]
-        begin = state["at"] + F.length(piece)
-        end = begin + F.length(match)
-        one = F.struct(begin.alias("start"), end.alias("end"), match.alias("text"),
-                       F.right(piece, F.lit(width)).alias("before"),
-                       F.left(after, F.lit(2)).alias("after"))
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(one)).cast(kind).alias("out"))
+    return _bound(items, lambda values: F.flatten(F.transform(
+        F.aggregate(F.sequence(F.lit(0), F.floor(F.size(values) / BLOCK).cast("int")),
+                    F.array(F.array(zero)), lambda done, k: block(done, k, values)),
+        lambda states: F.slice(states, 1, F.size(states) - 1))))
 
-    steps = F.when(F.size(matches) > 0, F.sequence(F.lit(0), F.size(matches) - 1)).otherwise(
-        F.array().cast("array<int>"))
-    return F.aggregate(steps, start, add, lambda state: state["out"])
+
+def _found(text: Column, pattern: str, width: int = 24) -> Column:
+    """All matches with start, end (code points), and some text before and after."""
+    def match(m: Column, piece: Column, after: Column, at: Column) -> Column:
+        start = at + F.length(piece)
+        return F.struct(start.alias("start"), (start + F.length(m)).alias("end"), m.alias("text"),
+                        F.right(piece, F.lit(width)).alias("before"),
+                        F.left(after, F.lit(2)).alias("after"))
+
+    def placed(pieces: Column, matches: Column) -> Column:
+        lengths = F.transform(matches, lambda m, k: F.length(pieces[k]) + F.length(m))
+        return _bound(_running(lengths, F.lit(0), lambda at, length: at + length), lambda at:
+                      F.transform(matches, lambda m, k: match(m, pieces[k], pieces[k + 1], at[k])))
+
+    return _bound(F.split(text, pattern, -1), lambda pieces: _bound(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda matches: placed(pieces, matches)))
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """The spans, in their order, that overlap none of the others."""
+    def span(s: Column, k: Column) -> Column:
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), k.alias("k"))
+
+    def clear(both: Column) -> Column:
+        reach = _running(both, F.lit(0), lambda end, s: F.when(
+            s["k"] < 0, F.greatest(end, s["end"])).otherwise(end))
+        follows = F.reverse(_running(F.reverse(both), F.lit(2**31 - 1), lambda start, s: F.when(
+            s["k"] < 0, s["start"]).otherwise(start)))
+        return _bound(reach, lambda ends: _bound(follows, lambda starts: F.filter(
+            F.transform(both, lambda s, i: F.when(
+                (s["k"] >= 0) & (ends[i] <= s["start"]) & (starts[i] >= s["end"]), s["k"])),
+            lambda k: k.isNotNull())))
+
+    both = F.array_sort(F.concat(F.transform(spans, span),
+                                 F.transform(others, lambda s: span(s, F.lit(-1)))))
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(
+        F.transform(F.array_sort(_bound(both, clear)), lambda k: spans[k]))
 
 
 def _luhn(text: Column) -> Column:
@@ -203,9 +247,8 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     secret = F.filter("secret", lambda m: m["text"].rlike("[0-9]") & m["text"].rlike("[A-Za-z]"))
     rows = matched.select("_id", base.alias("base"), F.concat(
         _candidates(secret, "secret"), _candidates(F.col("number"), "number")).alias("_open"))
-    clear = F.filter("_open", lambda c: ~F.exists(
-        "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    rows = stored(rows.select("_id", "base", clear.alias("_open")), "spans")
+    rows = stored(rows.select("_id", "base", _apart(F.col("_open"), F.col("base")).alias("_open")),
+                  "spans")
 
     counted = (rows.select(F.explode("_open").alias("c")).groupBy("c.votes", "c.features").count()
                .collect())
@@ -232,13 +275,29 @@ def masked(text: Column, spans: Column) -> Column:
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"),
                                                                 s["end"].alias("end"),
                                                                 s["kind"].alias("kind"))))
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def add(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        mark = F.when(s["start"] >= state["at"], F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.concat(state["out"], gap, F.coalesce(mark, F.lit(""))).alias("out"))
 
-    return F.aggregate(ordered, first, add, lambda state: F.concat(
-        state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    def piece(s: Column, at: Column) -> Column:
+        mark = F.when(s["start"] >= at, F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")))
+        return F.struct(at.alias("start"), F.greatest(at, s["start"]).alias("end"),
+                        F.coalesce(mark, F.lit("")).alias("mark"))
+
+    def cut(part: Column, start: Column, end: Column) -> Column:
+        return F.substring(part, start + 1, end - start)
+
+    def joined(pieces: Column) -> Column:
+        # Finding a place in a text means reading up to it, so pieces are cut from a part of it.
+        first = pieces[0]["start"]
+        return _bound(cut(text, first, F.element_at(pieces, -1)["end"]), lambda part: F.array_join(
+            F.transform(pieces, lambda p: F.concat(
+                cut(part, p["start"] - first, p["end"] - first), p["mark"])), ""))
+
+    def replaced(spans: Column, at: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / BLOCK).cast("int"))
+        rest = cut(text, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text))
+        return _bound(F.transform(spans, lambda s, k: piece(s, at[k])), lambda pieces: F.concat(
+            F.array_join(F.transform(blocks, lambda k: _bound(
+                F.slice(pieces, k * BLOCK + 1, BLOCK), joined)), ""), rest))
+
+    return F.when(F.size(spans) == 0, text).otherwise(_bound(ordered, lambda spans: _bound(
+        _running(spans, F.lit(0), lambda at, s: F.greatest(at, s["end"])),
+        lambda at: replaced(spans, at))))

@@ -180,6 +180,42 @@ def test_personal_data_by_pattern_and_votes(spark):
     assert masked == "😀 é <EMAIL> <PHONE> +1"
 
 
+def test_text_with_thousands_of_spans(spark):
+    """Time grows with the text, not with its square; positions stay right to the end."""
+    parts = [f"é u{i}@ex.org key=a{i}Zk99xLq7Pw3Tt{i}z" for i in range(20000)]
+    docs = table(spark, [" ".join(parts), "no data"])
+    row = personal_data.personal_spans(docs).where("doc_id = 0").first()
+    at, mails, keys = 0, [], []
+    for part in parts:
+        mail, key = part.split(" ")[1], part.split("=")[1]
+        mails.append(("email", at + 2, at + 2 + len(mail)))
+        keys.append(("secret", at + len(part) - len(key), at + len(part)))
+        at += len(part) + 1
+    assert [tuple(s) for s in row.base] == mails
+    assert {tuple(s) for s in row.added} <= set(keys) and len(row.added) > 19000
+
+
+def test_masked_overlapping_spans(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(60):
+        text = "".join(rng.choices("aé😀 b", k=900))
+        starts = [rng.randrange(880) for _ in range(rng.choice([0, 1, 5, 256, 257, 600]))]
+        rows.append((i, text, [(rng.choice(["email", "ip"]), a, a + rng.randint(1, 9)) for a in starts]))
+
+    def replaced(text, spans):
+        at, out = 0, ""
+        for start, end, kind in sorted((a, b, k) for k, a, b in spans):
+            out += text[at:start] + (f"<{kind.upper()}>" if start >= at else "")
+            at = max(at, end)
+        return out + text[at:]
+
+    frame = spark.createDataFrame(rows, "id int, text string, spans " + personal_data.SPAN)
+    got = frame.select("id", personal_data.masked(F.col("text"), F.col("spans"))).collect()
+    assert dict(map(tuple, got)) == {i: replaced(text, spans) for i, text, spans in rows}
+
+
+
 def test_quality_statistics_and_outliers(spark):
     texts = [" ".join(words(i, 100 + i % 40)) for i in range(120)]
     texts += ["\n".join(" ".join(w + "###" for w in words(i, 20)) for i in range(5)),
