@@ -7,7 +7,7 @@ decided by a golden-ratio sequence: point ``t`` is the fractional part of
 ``t`` times the golden ratio, and the source is the one whose share of the
 cumulative weights covers the point.  So every stretch of the mix, short or
 long, holds all sources near their shares.  The k-th slot of a source takes
-its k-th block.
+its k-th block, and what no slot takes is not in the mix.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcount.llm.tables import hash_range, running_total, stored
@@ -67,16 +67,23 @@ def shared_targets(sizes: list[int], weights: list[float], most_passes: float) -
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           source_col: str = "source", weights: tuple[float, ...] = (5, 2, 1),
-          most_passes: float = 3, block: int = 4096) -> DataFrame:
+          most_passes: float = 3, block: int = 4096, least_slots: int = 500,
+          rare: float = 1e-5) -> DataFrame:
     """How many words of every document the mix takes.
 
     Sources in code-point order, NULL last, get the ``weights`` in turn.
     Returns one row per document: ``id_col``, ``size`` (its words),
     ``source_size``, ``target`` (words its source is to give), ``taken`` and
     ``first_block`` (place in the mix of the first block that holds part of
-    the document, NULL if none does).  A source gives its target rounded down
-    to whole words.  Ids must be unique.  Empty texts are never taken.  The
-    table of sources, one row each, is held by the driver.
+    the document, NULL if none does).
+
+    The schedule decides how much a source gives: a block for each of its
+    slots, which comes within a few blocks of its target.  Blocks have
+    ``block`` words, or fewer so that every source is due at least
+    ``least_slots`` of them.  Only sources with a share under ``rare``, which
+    the sequence hits too seldom, give their target in whole words after the
+    last slot.  Ids must be unique.  Empty texts are never taken.  The table
+    of sources, one row each, is held by the driver.
     """
     sized = stored(word_counts(
         docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"),
@@ -86,10 +93,16 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sizes = [size for _, size in sources]
     targets = shared_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))],
                              most_passes) if sources else []
-    spark = docs.sparkSession
+    spark, total = docs.sparkSession, sum(targets)
+    often = [t for t in targets if t > 0 and t >= rare * total]
+    block = max(1, min([block, *(int(t / least_slots) for t in often)]))
+    drawn = _drawn(spark, targets, -(-int(total) // block))
+    slots = dict(map(tuple, drawn.groupBy("_s").count().collect()))
+    gives = [min(slots.get(i, 0) * block, int(most_passes * size)) if t >= rare * total else int(t)
+             for i, (t, size) in enumerate(zip(targets, sizes))]
     table = spark.createDataFrame(
-        [(i, name, size, target, int(target))
-         for i, ((name, size), target) in enumerate(zip(sources, targets))],
+        [(i, name, size, target, give)
+         for i, ((name, size), target, give) in enumerate(zip(sources, targets, gives))],
         "_s int, _name string, source_size long, target double, _give long")
     known = sized.join(F.broadcast(table), F.col("_source").eqNullSafe(F.col("_name")))
     streams = running_total(known.withColumn("_hash", F.xxhash64("_id", F.lit("order"))),
@@ -109,32 +122,23 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       (F.least("_stop", (F.col("_block") + 1) * block)
                        - F.greatest("_start", F.col("_block") * block)).alias("_words")))
 
-    slots, late = _schedule(spark, targets, block)
-    placed = (pieces.join(slots, ["_s", "_block"], "left").groupBy("_id")
+    ranked = running_total(drawn.withColumn("_one", F.lit(1)), "_s", "_slot", "_one", "_block",
+                           F.floor(F.col("_slot") / F.lit(1 << 16)))
+    late = F.col("_block") + F.lit(sum(slots.values()))
+    placed = (pieces.join(ranked.select("_s", "_slot", F.col("_block").cast("long")),
+                          ["_s", "_block"], "left").groupBy("_id")
               .agg(F.sum("_words").alias("_taken"),
-                   F.min(F.coalesce(F.col("_slot"), F.col("_block") + F.lit(late)))
-                   .alias("first_block")))
+                   F.min(F.coalesce(F.col("_slot"), late)).alias("first_block")))
     out = known.join(placed, "_id", "left")
     return out.select(F.col("_id").alias(id_col), "size", "source_size", "target",
                       F.coalesce("_taken", F.lit(0)).cast("long").alias("taken"), "first_block")
 
 
-def _schedule(spark, targets: list[float], block: int) -> tuple[DataFrame, int]:
-    """Rows ``(_s, _block, _slot)``, the slot of the mix for each block of a source, and
-    the number of slots.
-
-    The few blocks that the sequence has not reached when it has given as many
-    slots as there are blocks follow after the last slot.
-    """
-    blocks = [-(-int(t) // block) for t in targets]
-    total, n = sum(targets), sum(blocks)
-    upto = F.lit(len(targets) - 1)
+def _drawn(spark: SparkSession, targets: list[float], slots: int) -> DataFrame:
+    """Rows ``(_slot, _s)``: the source whose share covers each slot's golden-ratio point."""
     point = F.pmod((F.col("id") + 0.5) * F.lit(GOLDEN), F.lit(1.0))
-    bounds = F.array(*[F.lit(float(x)) for x in np.cumsum(targets) / max(total, 1)])
-    source = F.least(F.size(F.filter(bounds, lambda b: b <= F.col("_point"))), upto)
-    drawn = (spark.range(n).withColumn("_point", point).withColumn("_s", source)
-             .withColumn("_one", F.lit(1)))
-    ranked = running_total(drawn, "_s", "id", "_one", "_block",
-                           F.floor(F.col("id") / F.lit(1 << 16)))
-    return ranked.select("_s", F.col("_block").cast("long").alias("_block"),
-                         F.col("id").alias("_slot")), n
+    bounds = F.array(*[F.lit(float(x)) for x in np.cumsum(targets) / max(sum(targets), 1)])
+    source = F.least(F.size(F.filter(bounds, lambda b: b <= F.col("_point"))),
+                     F.lit(len(targets) - 1))
+    return spark.range(slots).withColumn("_point", point).select(
+        F.col("id").alias("_slot"), source.alias("_s"))

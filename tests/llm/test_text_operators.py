@@ -118,8 +118,20 @@ def test_mix_reaches_targets(spark):
         taken[source[r.doc_id]] += r.taken
         assert r.taken <= 3 * r.size
         assert (r.first_block is None) == (r.taken == 0)
-    for r in rows:
-        assert taken[source[r.doc_id]] == int(r.target) and r.target <= 3 * r.source_size
+    # The schedule by hand: each golden-ratio point calls one block of the source it falls on.
+    names = sorted(set(source.values()), key=lambda x: (x is None, x or ""))
+    of = {source[r.doc_id]: r for r in rows}
+    targets = [of[name].target for name in names]
+    size = max(1, min(16, int(min(t for t in targets if t) / 500)))
+    bounds = np.cumsum(targets) / sum(targets)
+    calls = Counter()
+    for t in range(math.ceil(int(sum(targets)) / size)):
+        point = (t + 0.5) * mixing.GOLDEN % 1.0
+        calls[names[min(sum(b <= point for b in bounds), len(names) - 1)]] += 1
+    for name, target in zip(names, targets):
+        assert taken[name] == min(calls[name] * size, 3 * of[name].source_size)
+        assert abs(taken[name] - target) <= 4 * size and target <= 3 * of[name].source_size
+    assert any(taken[name] != int(target) for name, target in zip(names, targets))
     assert rows == mixing.mixed(docs, block=16).collect() or \
         sorted(rows) == sorted(mixing.mixed(docs, block=16).collect())
 
