@@ -155,12 +155,24 @@ def payment_intake_dedup(t: Tables) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select(*PAYMENT_COLUMNS)
 
 
+def held_payments(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Quarantined payments, with their reason, that no later load has released."""
+    held = spark.read.parquet(quarantine_path)
+    if not path_exists(spark, clean_path):
+        return held
+    return held.join(spark.read.parquet(clean_path).select("payment_id"), "payment_id",
+                     "left_anti").select(*held.columns)
+
+
 def ingest_payments(spark: SparkSession, payments: DataFrame, rentals: DataFrame,
                     clean_path: str, quarantine_path: str) -> None:
     """Append newly seen payments to the clean and quarantine tables.
 
     Payments whose payment_id is already in either table are skipped, so
     loading the same rows again, or rerunning after a stop, adds nothing.
+    A payment held because its rental was unknown moves on to the clean table
+    with the first load that knows the rental.  The quarantine table is only
+    appended to; ``held_payments`` tells which of its rows are still held.
     """
     schema = table_schema("payment")
     seen = [spark.read.parquet(path).select("payment_id")
@@ -170,8 +182,12 @@ def ingest_payments(spark: SparkSession, payments: DataFrame, rentals: DataFrame
         fresh = fresh.join(reduce(DataFrame.unionByName, seen).distinct(), "payment_id",
                            "left_anti")
     checked = _payment_reason(rentals, fresh)
-    checked.where(F.col("reason").isNull()).select(*PAYMENT_COLUMNS) \
-        .write.mode("append").parquet(clean_path)
+    clean = checked.where(F.col("reason").isNull()).select(*PAYMENT_COLUMNS)
+    if path_exists(spark, quarantine_path):
+        waiting = held_payments(spark, clean_path, quarantine_path).where("reason = 'unknown_rental'")
+        clean = clean.unionByName(waiting.select(*PAYMENT_COLUMNS).join(
+            rentals.select("rental_id"), "rental_id", "left_semi"))
+    clean.write.mode("append").parquet(clean_path)
     checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
 
 

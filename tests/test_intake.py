@@ -58,6 +58,23 @@ def test_payment_intake_twice_adds_nothing(spark, scratch_dir):
     assert reasons <= {"null_amount", "null_customer", "null_rental", "unknown_rental"}
 
 
+def test_payment_waits_for_its_rental(spark, scratch_dir):
+    """Payments loaded before their rentals end in the same clean table."""
+    t = open_tables(spark, data_dir("odd"))
+    clean, quarantine = (os.path.join(scratch_dir, n) for n in ("clean", "quarantine"))
+    early = t.rental.where("rental_id % 3 = 0")
+    intake.ingest_payments(spark, t.payment, early, clean, quarantine)
+    held = intake.held_payments(spark, clean, quarantine)
+    assert held.where("reason = 'unknown_rental'").count() > 0
+    nothing = t.payment.limit(0)
+    for _ in range(2):
+        intake.ingest_payments(spark, nothing, t.rental, clean, quarantine)
+        assert key_rows(spark.read.parquet(clean)) == key_rows(intake.payment_intake_dedup(t))
+    held = intake.held_payments(spark, clean, quarantine)
+    assert (held.count() + spark.read.parquet(clean).count()
+            == t.payment.select("payment_id").distinct().count())
+
+
 def test_rental_intake_splits_every_rental_once(spark, scratch_dir):
     t = open_tables(spark, data_dir("odd"))
     clean, quarantine = (os.path.join(scratch_dir, n) for n in ("clean", "quarantine"))
