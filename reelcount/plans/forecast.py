@@ -68,3 +68,61 @@ def daily_rental_forecast_by_store(t: Tables, cutoff: str = "2025-12-04 00:00:00
     return (expected.withColumn("day", F.date_add(first, F.col("_in")))
             .join(actual, ["store_id", "day"], "left")
             .select("store_id", "day", "forecast", F.coalesce("actual", F.lit(0)).alias("actual")))
+
+
+def still_out(returned: np.ndarray, left: np.ndarray, upto: int) -> np.ndarray:
+    """Share of rentals still out after each day of age, from -1 to ``upto`` (product-limit estimate).
+
+    ``returned`` and ``left`` count, per age in days, the rentals that came back
+    at that age and all those last seen at it, returned or still out.
+    """
+    at_risk = left[::-1].cumsum()[::-1]
+    # Half a rental more at risk keeps the few oldest ones from deciding everything.
+    stays = 1 - returned / (at_risk + 0.5)
+    curve = np.concatenate([[1.0], np.cumprod(stays)])
+    return np.concatenate([curve, np.full(max(0, upto + 2 - len(curve)), curve[-1])])
+
+
+def expected_returns_by_store(t: Tables, cutoff: str = "2025-12-04 00:00:00", days: int = 14) -> DataFrame:
+    """How many of the copies out at ``cutoff`` each store gets back on each of the next ``days``.
+
+    All rentals made before, returned or not, tell how likely a copy comes back at
+    each age, per number of days that its film may be kept.  Only counts per
+    store, such number and age reach the model, whatever the number of rentals.
+    """
+    start = utc_timestamp(cutoff)
+    first = F.to_date(start)
+    films = t.film.select("film_id", F.col("rental_duration").alias("allowed"))
+    back = F.greatest(F.date_diff(utc_day("return_date"), utc_day("rental_date")), F.lit(0))
+    known = F.col("return_date") < start
+    rentals = (current_with_copy(t, "rental_date", "return_date").where(F.col("rental_date") < start)
+               .join(films, "film_id")
+               .select("store_id", "allowed", F.coalesce(known, F.lit(False)).alias("returned"),
+                       F.date_diff(first, utc_day("rental_date")).alias("out_for"), back.alias("back"),
+                       F.date_diff(utc_day("return_date"), first).alias("ahead")))
+    # A copy still out has been seen on every day before the cutoff's.
+    seen = F.when(F.col("returned"), F.col("back")).otherwise(F.col("out_for") - 1)
+    counts = rentals.groupBy("store_id", "allowed", "returned", seen.alias("age"),
+                             F.when(~F.col("returned") & (F.col("ahead") < days), F.col("ahead")).alias("ahead")
+                             ).agg(F.count(F.lit(1)).alias("n"))
+    ages = counts.groupBy("allowed", "returned", "age").agg(F.sum("n").alias("n"))
+
+    def curve(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        last = int(rows["age"].max())
+        left = np.bincount(rows["age"], rows["n"], last + 1)
+        came = rows[rows["returned"]]
+        out = still_out(np.bincount(came["age"], came["n"], last + 1), left, last + days)
+        return pd.DataFrame({"allowed": [key[0]], "still_out": [out]})
+
+    curves = ages.groupBy("allowed").applyInPandas(curve, "allowed int, still_out array<double>")
+    waiting = counts.where("not returned")
+    day = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_in")
+    # Entry age + 1 of a curve is the share still out after that age.
+    before, after, now = (F.get("still_out", F.col("age") + 1 + k) for k in (F.col("_in"), F.col("_in") + 1, 0))
+    expected = (waiting.groupBy("store_id", "allowed", "age").agg(F.sum("n").alias("n"))
+                .join(curves, "allowed").select("*", day)
+                .groupBy("store_id", "_in").agg(F.sum(F.col("n") * (before - after) / now).alias("forecast")))
+    actual = waiting.groupBy("store_id", F.col("ahead").alias("_in")).agg(F.sum("n").alias("actual"))
+    return expected.join(actual, ["store_id", "_in"], "left").select(
+        "store_id", F.date_add(first, F.col("_in")).alias("day"), "forecast",
+        F.coalesce("actual", F.lit(0)).alias("actual"))

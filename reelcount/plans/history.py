@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcount.functions.time import utc_timestamp
+from reelcount.functions.time import month_string, utc_timestamp
 from reelcount.operators.current import distinct_payments
 from reelcount.operators.sequence import as_of_join
 from reelcount.schemas import table_schema
@@ -100,6 +100,36 @@ def payments_with_rental_version(t: Tables) -> DataFrame:
     return as_of_join(payments, versions, "rental_id", "payment_date", "version_from")
 
 
+def monthly_rentals_as_reported(t: Tables, first: str = "2024-02", last: str = "2026-03") -> DataFrame:
+    """Each store's rentals and returns per month as the report of every month's start showed them.
+
+    A report knows the versions recorded before it.  Each version therefore
+    enters with the first report after its start and leaves with the first one
+    after its successor's.  These steps are summed per store, month and report
+    before they are carried forward, so no version is repeated per report.
+    """
+    reports = F.sequence(*[utc_timestamp(f"{m}-01 00:00:00") for m in (first, last)],
+                         F.expr("interval 1 month"))
+
+    def first_after(at: str) -> F.Column:
+        # The month after an instant's own starts with the first report that knows of it.
+        following = F.add_months(F.trunc(at, "month"), 1).cast("timestamp")
+        return F.greatest(following, utc_timestamp(f"{first}-01 00:00:00"))
+
+    steps = F.array(F.struct(first_after("valid_from").alias("at"), F.lit(1).alias("sign")),
+                    F.struct(F.when(F.col("valid_to").isNotNull(), first_after("valid_to")).alias("at"),
+                             F.lit(-1).alias("sign")))
+    stores = t.inventory.select("inventory_id", "store_id")
+    changes = (rental_history_intervals(t).join(stores, "inventory_id")
+               .select("store_id", month_string("rental_date").alias("rental_month"),
+                       F.col("return_date").isNotNull().cast("long").alias("_back"), F.inline(steps))
+               .where("at is not null").groupBy("store_id", "rental_month", "at")
+               .agg(F.sum("sign").alias("n"), F.sum(F.col("sign") * F.col("_back")).alias("back")))
+    return (changes.select("*", F.explode(F.filter(reports, lambda r: r >= F.col("at"))).alias("reported_at"))
+            .groupBy("reported_at", "store_id", "rental_month")
+            .agg(F.sum("n").alias("rentals"), F.sum("back").alias("returned")).where("rentals > 0"))
+
+
 RENTAL_HISTORY_INTERVALS_SQL = """
 SELECT rental_id, last_update AS valid_from,
        lead(last_update) OVER (PARTITION BY rental_id ORDER BY last_update) AS valid_to,
@@ -116,3 +146,13 @@ LEFT JOIN (SELECT DISTINCT * FROM rental) r
     SELECT max(v.last_update) FROM rental v
     WHERE v.rental_id = p.rental_id AND v.last_update <= p.payment_date)
 """
+
+MONTHLY_RENTALS_AS_REPORTED_SQL = """
+WITH reports AS (SELECT unnest(generate_series(TIMESTAMPTZ '2024-02-01 00:00:00+00',
+                                               TIMESTAMPTZ '2026-03-01 00:00:00+00', INTERVAL 1 MONTH)) AS reported_at),
+known AS (SELECT reported_at, r.* FROM reports JOIN rental r ON r.last_update < reported_at
+          QUALIFY row_number() OVER (PARTITION BY reported_at, rental_id ORDER BY last_update DESC) = 1)
+SELECT reported_at, i.store_id, strftime(timezone('UTC', rental_date), '%Y-%m') AS rental_month,
+       count(*) AS rentals, count(return_date) AS returned
+FROM known JOIN inventory i USING (inventory_id) GROUP BY ALL
+"""

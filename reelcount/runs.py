@@ -12,9 +12,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcount.plans import (activity, blocks, catalog, documents, estimates, forecast, history,
-                             households, intake, job, learning, network, reports, revenue, stock,
-                             warehouse)
+from reelcount.plans import (activity, blocks, catalog, documents, erasure, estimates, forecast,
+                             history, households, intake, job, learning, network, nightly, profile,
+                             reports, revenue, search, stock, warehouse)
+from reelcount.schemas import TABLE_COLUMNS
 from reelcount.session import checkpoint_dir, use_utc
 from reelcount.sources.tables import Tables, open_tables
 
@@ -181,6 +182,8 @@ payments_with_rental_version = _over(history.payments_with_rental_version)
 film_stockout_hours_by_store = _over(stock.film_stockout_hours_by_store)
 copy_payback_dates = _over(stock.copy_payback_dates)
 daily_rental_forecast_by_store = _over(forecast.daily_rental_forecast_by_store)
+expected_returns_by_store = _over(forecast.expected_returns_by_store)
+monthly_rentals_as_reported = _over(history.monthly_rentals_as_reported)
 customer_household_groups = _over(households.customer_household_groups)
 
 
@@ -198,3 +201,25 @@ def film_catalogue_documents(spark: SparkSession, root: str) -> DataFrame:
     """One nested document per film, written as JSON lines and read back."""
     return documents.published_film_documents(spark, _tables(spark, root),
                                               _new_folder(spark, "film-documents"))
+
+
+def nightly_extract_load(spark: SparkSession, root: str) -> DataFrame:
+    """All nights loaded into new analysts' tables, in three loads; returns what each day brought."""
+    return nightly.nightly_extract_load(spark, _tables(spark, root), _new_folder(spark, "nightly"))
+
+
+def customer_erasure_job(spark: SparkSession, root: str) -> DataFrame:
+    """Closed accounts erased in a new copy of the account and address tables; returns the rows erased."""
+    return erasure.erase_customers(spark, _tables(spark, root), _new_folder(spark, "erasure"))
+
+
+def film_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """The word index of the catalogue, written to a new folder and read back."""
+    return search.write_search_index(spark, _tables(spark, root), _new_folder(spark, "search"))
+
+
+def column_profile_report(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every column of the tables as they are stored."""
+    use_utc(spark)
+    return profile.column_profile({name: spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+                                   for name in TABLE_COLUMNS})
