@@ -5,6 +5,7 @@ All texts here are made up for the tests, the personal data in them too.
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import math
 import os
@@ -370,6 +371,17 @@ def test_language_model_is_the_same_however_texts_are_spread(spark):
         assert math.isclose(score, joined[i], rel_tol=1e-9)
 
 
+def test_language_model_stores_no_keys_of_texts(spark):
+    # Every word is rare and looked up; what is stored of a text are sums, not its keys.
+    docs = table(spark, [" ".join(words(1000 + i, 500)) for i in range(300)])
+    folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    before = set(glob.glob(f"{folder}/scores-*"))
+    rows = language_model.scored(docs, F.col("doc_id") < 0, hot_share=1.0).collect()
+    assert all(r.n_known == r.n_tokens for r in rows)
+    new, = set(glob.glob(f"{folder}/scores-*")) - before
+    assert sum(map(os.path.getsize, glob.glob(f"{new}/*.parquet"))) < 4 * 300 * 500
+
+
 def test_language_model_keeps_contexts_in_a_large_corpus(spark):
     phrase = words(7, 6)
     docs = table(spark, [" ".join(phrase)] * 12 + [" ".join(reversed(phrase))])
