@@ -26,13 +26,16 @@ from reelcount.operators.ranking import (rank_global, rank_per_group, sort_multi
 from reelcount.sources.files import read_csv_folder, sink_csv, sink_csv_sharded
 from reelcount.sources.tables import Tables, conform_schema
 
-FILM_HEAD = T.StructType([T.StructField("film_id", T.IntegerType(), False),
+FILM_HEAD = T.StructType([T.StructField("film_id", T.LongType(), False),
                           T.StructField("title", T.StringType(), True),
-                          T.StructField("original_language_id", T.IntegerType(), True)])
+                          T.StructField("original_language_id", T.LongType(), True)])
 
 
 def conform_film_head(t: Tables) -> DataFrame:
-    """``film`` given a narrower declared schema: int ids, matched by name."""
+    """``film`` given a narrower declared schema: three columns, matched by name.
+
+    Ids keep their 64 bits, since those of a large catalog do not fit an int.
+    """
     return conform_schema(t.film, FILM_HEAD)
 
 
@@ -213,8 +216,8 @@ def cities_containing(t: Tables, substring: str = "-") -> DataFrame:
 
 
 # SQL (DuckDB dialect) stating what each block returns.
-CONFORM_FILM_HEAD_SQL = """SELECT CAST(film_id AS INTEGER) AS film_id, title,
-       CAST(original_language_id AS INTEGER) AS original_language_id FROM film"""
+CONFORM_FILM_HEAD_SQL = """SELECT CAST(film_id AS BIGINT) AS film_id, title,
+       CAST(original_language_id AS BIGINT) AS original_language_id FROM film"""
 PATRONS_CSV_SQL = "SELECT customer_id, address_id, activebool FROM patron"
 FILMS_CSV_SHARDED_SQL = "SELECT film_id, CASE WHEN title = '' THEN NULL ELSE title END FROM film"
 PROJECT_COLUMNS_SQL = "SELECT rental_id, inventory_id, customer_id FROM rental"

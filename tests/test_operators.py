@@ -28,7 +28,8 @@ from reelcount.operators.ranking import (rank_all, rank_global, rank_per_group,
                                          sort_multi_key, sort_single_key, top_k)
 from reelcount.operators.sequence import running_max, with_previous
 from reelcount.operators.similarity import overlap_pairs
-from reelcount.sources.tables import SchemaMismatch, conform_schema
+from reelcount.plans import blocks
+from reelcount.sources.tables import SchemaMismatch, Tables, conform_schema
 
 UTC = dt.timezone.utc
 
@@ -142,6 +143,13 @@ def test_current_rows_picks_latest_version(spark):
     assert got[2] is None
 
 
+def test_film_head_keeps_ids_beyond_32_bits(spark):
+    film = spark.createDataFrame([(5_000_000_001, "A", 3_000_000_000)],
+                                 "film_id long, title string, original_language_id long")
+    rows = blocks.conform_film_head(Tables(lambda name: film, ("film",))).collect()
+    assert [tuple(r) for r in rows] == [(5_000_000_001, "A", 3_000_000_000)]
+
+
 def test_conform_schema_matches_by_name_and_refuses(spark):
     schema = T.StructType([T.StructField("a", T.LongType(), False),
                            T.StructField("b", T.StringType(), True),
