@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -26,6 +28,7 @@ from reelcount.functions.time import days_between, plus_days, utc_timestamp
 from reelcount.operators.current import distinct_pairs, distinct_payments
 from reelcount.operators.rentals import current_with_copy
 from reelcount.operators.similarity import overlap_pairs
+from reelcount.session import checkpoint_dir
 from reelcount.sources.tables import Tables
 
 WALK_IN = (1,)
@@ -149,8 +152,15 @@ def overdue_examples(t: Tables) -> DataFrame:
 def overdue_return_classifier(t: Tables, train_before: str = "2025-07-01 00:00:00") -> DataFrame:
     """Late-return probability of each returned rental from ``train_before`` on,
     from a model trained on the rentals before it.  Rows: rental_id, label,
-    probability (of a late return) and prediction."""
-    examples = overdue_examples(t)
+    probability (of a late return) and prediction.
+
+    The examples are joined once and stored in the checkpoint folder: every stage of
+    the model reads all of them, and would otherwise repeat the joins.
+    """
+    spark = t.rental.sparkSession
+    path = f"{checkpoint_dir(spark)}/overdue-examples-{uuid.uuid4().hex}"
+    overdue_examples(t).write.parquet(path)
+    examples = spark.read.parquet(path)
     split = utc_timestamp(train_before)
     train = examples.where(F.col("rental_date") < split)
     test = examples.where(F.col("rental_date") >= split)

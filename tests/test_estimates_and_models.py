@@ -159,3 +159,5 @@ def test_overdue_classifier_is_calibrated_on_held_out_rentals(spark):
     assert 0.7 <= auc < 1.0, auc
     still_out = t.rental.groupBy("rental_id").agg(F.max_by("return_date", "last_update").alias("r"))
     assert scored.join(still_out.where("r IS NULL"), "rental_id").isEmpty()
+    # The joins have run once: what is returned reads their stored rows.
+    assert not any("sf0.01" in path for path in scored.inputFiles())
