@@ -20,7 +20,7 @@ from reelcount.operators.joins import join_anti
 from reelcount.operators.quantiles import exact_median
 from reelcount.operators.ranking import rank_per_group, top_k
 from reelcount.operators.rentals import current_with_copy
-from reelcount.operators.sequence import running_max, with_previous
+from reelcount.operators.sequence import with_previous
 from reelcount.sources.tables import Tables
 
 AS_OF = "2026-01-01 00:00:00"
@@ -325,16 +325,26 @@ def visits(rentals: DataFrame, gap_minutes: int = 30) -> DataFrame:
     visit_end, rentals.
     """
     rows = rentals.where(F.col("customer_id").isNotNull()).select(
-        "rental_id", "customer_id", "rental_date")
-    prev = with_previous(rows, "customer_id", "rental_date", "rental_id", ["rental_date"])
-    gap = F.unix_micros("rental_date") - F.unix_micros("prev_rental_date")
-    starts = prev.withColumn(
-        "_start", F.when(F.col("prev_rental_date").isNull()
-                         | (gap > F.lit(gap_minutes * 60 * 1_000_000)), F.col("rental_date")))
-    tagged = running_max(starts, "customer_id", "rental_date", "rental_id", "_start",
-                         "visit_start")
-    return (tagged.groupBy("customer_id", "visit_start")
-            .agg(F.max("rental_date").alias("visit_end"), F.count(F.lit(1)).alias("rentals")))
+        "customer_id", utc_day("rental_date").alias("_day"),
+        F.col("rental_date").alias("visit_start"), F.col("rental_date").alias("visit_end"),
+        F.lit(1).alias("rentals"))
+    # Within each day first: a day of the walk-in account fits one task, and leaves at
+    # most one visit per gap to be joined across days.
+    by_day = _join_visits(rows, ["customer_id", "_day"], gap_minutes)
+    return _join_visits(by_day.drop("_day"), ["customer_id"], gap_minutes)
+
+
+def _join_visits(parts: DataFrame, by: list[str], gap_minutes: int) -> DataFrame:
+    """Join the parts of visits, equal in ``by``, that lie at most ``gap_minutes`` apart."""
+    order = Window.partitionBy(*by).orderBy("visit_start", "visit_end")
+    last = F.unix_micros(F.lag("visit_end").over(order))
+    gap = F.unix_micros("visit_start") - last
+    opens = F.when(last.isNull() | (gap > F.lit(gap_minutes * 60 * 1_000_000)), F.col("visit_start"))
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (parts.withColumn("_opens", opens)
+            .withColumn("visit_start", F.max("_opens").over(upto))
+            .groupBy(*by, "visit_start")
+            .agg(F.max("visit_end").alias("visit_end"), F.sum("rentals").alias("rentals")))
 
 
 def customer_visit_sessions(t: Tables) -> DataFrame:

@@ -160,6 +160,9 @@ VISIT_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()), T.StructField("visit_start", T.TimestampType()),
     T.StructField("visit_end", T.TimestampType()), T.StructField("rentals", T.LongType())])
 
+CUT_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()), T.StructField("_cut", T.TimestampType())])
+
 
 def customer_visits(spark: SparkSession, source: str, state: str, checkpoint: str,
                     gap_minutes: int = 30, max_files_per_trigger: int | None = None,
@@ -175,7 +178,7 @@ def customer_visits(spark: SparkSession, source: str, state: str, checkpoint: st
     visits before the cut are kept.  Late rows mostly touch recent times, so
     a batch recomputes the recent tail of each history, not the history.
     """
-    table = _table(state, "visits")
+    table, cuts_t = _table(state, "visits"), _table(state, "cuts")
     reach = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -188,9 +191,14 @@ def customer_visits(spark: SparkSession, source: str, state: str, checkpoint: st
         reaching = (prev.join(points, "customer_id")
                     .where(F.col("visit_end") >= F.col("_first") - reach)
                     .groupBy("customer_id").agg(F.min("visit_start").alias("_start")))
-        cuts = _cut_points(points, reaching)
+        # Written once, since the rentals and the visits kept are both cut by them.
+        write_version(_cut_points(points, reaching), cuts_t, batch_id + 1)
+        cuts = read_version(spark, cuts_t, CUT_SCHEMA, batch_id + 1)
         current = read_current(spark, _current(state), batch_id + 1)
-        tail = (current.join(cuts, "customer_id")
+        earliest = cuts.agg(F.min("_cut")).select(F.unix_micros("min(_cut)")).first()[0]
+        tail = (current.select("rental_id", "customer_id", "rental_date")
+                .where(F.col("rental_date") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+                .join(cuts, "customer_id")
                 .where(F.col("rental_date") >= F.col("_cut")).drop("_cut"))
         kept = (prev.join(cuts, "customer_id", "left")
                 .where(F.col("_cut").isNull() | (F.col("visit_start") < F.col("_cut")))

@@ -35,6 +35,10 @@ RENTAL_COLUMNS = [f.name for f in RENTAL_SCHEMA.fields]
 
 
 MONTH = "rental_month"
+#: Beside the current rows, the files of a version tell which of them its batch changed, and what they replaced.
+CHANGED, REPLACED = "_changed", "_replaced"
+MERGED_SCHEMA = T.StructType([*RENTAL_SCHEMA.fields, T.StructField(CHANGED, T.BooleanType()),
+                              T.StructField(REPLACED, RENTAL_SCHEMA)])
 
 
 def _manifest(root: str) -> str:
@@ -80,33 +84,37 @@ def advance_current(spark: SparkSession, batch: DataFrame, root: str,
     Writes version ``batch_id + 1``.  Returns ``(old, new)``: for every
     rental_id whose current row changed, its previous current row (absent
     for a new rental_id) and its new one.  An older row arriving after a
-    newer one changes nothing.
+    newer one changes nothing.  Both are read from the files just written,
+    where each changed row keeps the row it replaced, so using them does not
+    repeat the merge.
     """
-    month_of = month_string("rental_date")
+    month_of = F.coalesce(month_string("rental_date"), F.lit("none"))
     where = _months(spark, root, batch_id)
     incoming = current_rows(batch.select(*RENTAL_COLUMNS), "rental_id", "last_update")
-    prev_all = read_current(spark, root, batch_id)
-    lo, hi = incoming.agg(F.min("rental_id"), F.max("rental_id")).first()
+    lo, hi = batch.agg(F.min("rental_id"), F.max("rental_id")).first()
     if lo is None:
         lo, hi = 0, -1
     # Month files are sorted by rental_id, so this range reaches the Parquet
     # scan and row groups outside the batch's ids are skipped.
-    replaced = (prev_all.select("rental_id", "rental_date")
+    replaced = (read_current(spark, root, batch_id).select("rental_id", "rental_date")
                 .where(F.col("rental_id").between(F.lit(lo), F.lit(hi)))
-                .join(incoming.select("rental_id"), "rental_id", "left_semi"))
-    touched = sorted({r[0] for r in replaced.select(month_of).distinct().collect()}
-                     | {r[0] for r in incoming.select(month_of).distinct().collect()})
+                .join(batch.select("rental_id"), "rental_id", "left_semi"))
+    months = replaced.select(month_of.alias(MONTH)).unionByName(
+        batch.select(month_of.alias(MONTH))).distinct()
+    touched = sorted(r[0] for r in months.collect())
     prev = read_current(spark, root, batch_id, [m for m in touched if m in where])
-    joined = incoming.alias("n").join(prev.alias("o"), "rental_id", "left")
-    changed = joined.where(F.col("o.last_update").isNull()
-                           | (F.col("n.last_update") > F.col("o.last_update")))
-    new = changed.select("rental_id", *[F.col(f"n.{c}") for c in RENTAL_COLUMNS[1:]])
-    old = (changed.where(F.col("o.last_update").isNotNull())
-           .select("rental_id", *[F.col(f"o.{c}") for c in RENTAL_COLUMNS[1:]]))
-    merged = current_rows(prev.unionByName(incoming), "rental_id", "last_update")
     target = batch_id + 1
+    data = new_attempt(f"{root.rstrip('/')}/data", target)
     if touched:
-        data = new_attempt(f"{root.rstrip('/')}/data", target)
+        n, o = (F.struct(*[F.col(f"{side}.{c}") for c in RENTAL_COLUMNS]) for side in "no")
+        newer = F.col("n._arrived").isNotNull() & (
+            F.col("o.last_update").isNull()
+            | F.coalesce(F.col("n.last_update") > F.col("o.last_update"), F.lit(False)))
+        merged = (incoming.withColumn("_arrived", F.lit(True)).alias("n")
+                  .join(prev.alias("o"), F.col("n.rental_id").eqNullSafe(F.col("o.rental_id")), "full")
+                  .select(F.when(newer, n).otherwise(o).alias("row"), newer.alias(CHANGED),
+                          F.when(newer & F.col("o.last_update").isNotNull(), o).alias(REPLACED))
+                  .select("row.*", CHANGED, REPLACED))
         (merged.withColumn(MONTH, month_of).sortWithinPartitions(MONTH, "rental_id")
          .write.partitionBy(MONTH).parquet(data))
         for m in touched:
@@ -117,7 +125,11 @@ def advance_current(spark: SparkSession, batch: DataFrame, root: str,
                 where.pop(m, None)
     manifest = spark.createDataFrame(sorted(where.items()), MANIFEST_SCHEMA)
     write_version(manifest.coalesce(1), _manifest(root), target)
-    return old, new
+    if not touched:
+        return spark.createDataFrame([], RENTAL_SCHEMA), spark.createDataFrame([], RENTAL_SCHEMA)
+    changed = spark.read.schema(MERGED_SCHEMA).parquet(data).where(CHANGED)
+    return (changed.where(F.col(REPLACED).isNotNull()).select(f"{REPLACED}.*"),
+            changed.select(*RENTAL_COLUMNS))
 
 
 def advance_counts(spark: SparkSession, root: str, batch_id: int, key_schema: T.StructType,

@@ -19,7 +19,7 @@ from reelcount.plans import activity
 from reelcount.sources.tables import open_tables, read_parquet_table
 from reelcount.sources.versioned import read_version
 from reelcount.streaming import jobs
-from reelcount.streaming.state import MANIFEST_SCHEMA
+from reelcount.streaming.state import MANIFEST_SCHEMA, advance_current
 from pyspark.sql import functions as F
 
 SLICES = 6
@@ -155,3 +155,19 @@ def test_visits_split_and_merge_as_rows_change(spark, folders):
         (7, "05-01 10:00", "10:00", 1), (7, "05-01 10:50", "10:50", 1),
         (7, "05-01 12:00", "12:00", 1),
         (8, "03-01 08:00", "08:00", 1), (8, "05-01 09:00", "10:00", 3)]
+
+
+def _shuffles(frame) -> int:
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_visits_shuffle_the_rentals_twice(spark):
+    rentals = read_parquet_table(spark, data_dir("odd"), "rental")
+    assert _shuffles(activity.visits(rentals)) == 2
+
+
+def test_changed_rows_are_read_without_repeating_the_merge(spark, folders):
+    rental = read_parquet_table(spark, data_dir("odd"), "rental")
+    old, new = advance_current(spark, rental, folders["state"], 0)
+    assert _shuffles(old) == _shuffles(new) == 0
+    assert (old.count(), new.count()) == (0, current_rentals(rental).count())
