@@ -97,8 +97,9 @@ def _counting_job(spark: SparkSession, source: str, state: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         old, new = advance_current(spark, batch, _current(state), batch_id)
-        advance_counts(spark, counts, batch_id, key_schema, keys_of(old), keys_of(new),
-                       count_col)
+        changes = (new.withColumn("delta", F.lit(1))
+                   .unionByName(old.withColumn("delta", F.lit(-1))))
+        advance_counts(spark, counts, batch_id, key_schema, keys_of(changes), count_col)
 
     run_stream(change_stream(spark, source, "rental", max_files_per_trigger), handle,
                checkpoint, processing_time, name)
@@ -110,11 +111,13 @@ def store_daily_rentals(spark: SparkSession, source: str, inventory: DataFrame,
                         checkpoint: str, max_files_per_trigger: int | None = None,
                         processing_time: str | None = None) -> DataFrame:
     """Rentals per store (of the current copy) and UTC day of the current rental_date."""
-    copies = inventory.select("inventory_id", "store_id")
+    # Joined by shuffling: the number of copies grows with the shops, too many to broadcast to every batch.
+    copies = inventory.select("inventory_id", "store_id").hint("merge")
 
     def keys_of(rows: DataFrame) -> DataFrame:
-        return rows.join(copies, "inventory_id").select(
-            "store_id", F.date_trunc("day", "rental_date").alias("window_start"))
+        per_copy = rows.groupBy("inventory_id", F.date_trunc("day", "rental_date").alias(
+            "window_start")).agg(F.sum("delta").alias("delta"))
+        return per_copy.join(copies, "inventory_id")
 
     key_schema = T.StructType([T.StructField("store_id", T.LongType()),
                                T.StructField("window_start", T.TimestampType())])
@@ -131,7 +134,7 @@ def hourly_sliding_rentals(spark: SparkSession, source: str, state: str, checkpo
     """Rentals per one-hour window starting at every multiple of 15 minutes (UTC)."""
     def keys_of(rows: DataFrame) -> DataFrame:
         return rows.select(F.window("rental_date", "1 hour", "15 minutes").start
-                           .alias("window_start"))
+                           .alias("window_start"), "delta")
 
     key_schema = T.StructType([T.StructField("window_start", T.TimestampType())])
     counts = _counting_job(spark, source, state, checkpoint, keys_of, key_schema, "rentals",
@@ -145,11 +148,13 @@ def open_rentals_by_store(spark: SparkSession, source: str, inventory: DataFrame
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           processing_time: str | None = None) -> DataFrame:
     """Copies out on rental per store: current rows with no return and an existing copy."""
-    copies = inventory.select("inventory_id", "store_id")
+    # Joined by shuffling: the number of copies grows with the shops, too many to broadcast to every batch.
+    copies = inventory.select("inventory_id", "store_id").hint("merge")
 
     def keys_of(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("return_date").isNull()).join(copies, "inventory_id") \
-            .select("store_id")
+        per_copy = (rows.where(F.col("return_date").isNull())
+                    .groupBy("inventory_id").agg(F.sum("delta").alias("delta")))
+        return per_copy.join(copies, "inventory_id")
 
     key_schema = T.StructType([T.StructField("store_id", T.LongType())])
     return _counting_job(spark, source, state, checkpoint, keys_of, key_schema, "open_rentals",

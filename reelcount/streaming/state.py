@@ -133,17 +133,13 @@ def advance_current(spark: SparkSession, batch: DataFrame, root: str,
 
 
 def advance_counts(spark: SparkSession, root: str, batch_id: int, key_schema: T.StructType,
-                   removed: DataFrame, added: DataFrame, count_col: str) -> None:
-    """Add ``+1`` per row of ``added`` and ``-1`` per row of ``removed`` to the
-    counts table, keyed by the columns of ``key_schema``; keys reaching 0 drop."""
+                   deltas: DataFrame, count_col: str) -> None:
+    """Add the ``delta`` of each row of ``deltas`` to the counts table, keyed
+    by the columns of ``key_schema``; keys reaching 0 drop."""
     keys = [f.name for f in key_schema.fields]
     schema = T.StructType(key_schema.fields + [T.StructField(count_col, T.LongType())])
-    deltas = (added.select(*keys).withColumn("_d", F.lit(1))
-              .unionByName(removed.select(*keys).withColumn("_d", F.lit(-1)))
-              .groupBy(*keys).agg(F.sum("_d").alias("_d")))
     prev = read_version(spark, root, schema, batch_id)
-    merged = (prev.join(deltas, keys, "full")
-              .select(*keys, (F.coalesce(F.col(count_col), F.lit(0))
-                              + F.coalesce(F.col("_d"), F.lit(0))).cast("bigint").alias(count_col))
+    merged = (prev.withColumnRenamed(count_col, "delta").unionByName(deltas.select(*keys, "delta"))
+              .groupBy(*keys).agg(F.sum("delta").cast("bigint").alias(count_col))
               .where(F.col(count_col) != 0))
     write_version(merged, root, batch_id + 1)

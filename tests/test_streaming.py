@@ -19,7 +19,7 @@ from reelcount.plans import activity
 from reelcount.sources.tables import open_tables, read_parquet_table
 from reelcount.sources.versioned import read_version
 from reelcount.streaming import jobs
-from reelcount.streaming.state import MANIFEST_SCHEMA, advance_current
+from reelcount.streaming.state import MANIFEST_SCHEMA, advance_counts, advance_current
 from pyspark.sql import functions as F
 
 SLICES = 6
@@ -171,3 +171,19 @@ def test_changed_rows_are_read_without_repeating_the_merge(spark, folders):
     old, new = advance_current(spark, rental, folders["state"], 0)
     assert _shuffles(old) == _shuffles(new) == 0
     assert (old.count(), new.count()) == (0, current_rentals(rental).count())
+
+
+def test_copies_are_not_broadcast_to_every_batch(spark, folders, monkeypatch):
+    plans = []
+
+    def kept(session, root, batch_id, key_schema, deltas, count_col):
+        plans.append(deltas._jdf.queryExecution().executedPlan().toString())
+        advance_counts(session, root, batch_id, key_schema, deltas, count_col)
+
+    monkeypatch.setattr(jobs, "advance_counts", kept)
+    land("rental", folders["rental"], range(0, 1))
+    inventory = read_parquet_table(spark, data_dir("odd"), "inventory")
+    for job in (jobs.open_rentals_by_store, jobs.store_daily_rentals):
+        where = [os.path.join(folders[n], job.__name__) for n in ("state", "ckpt")]
+        job(spark, folders["rental"], inventory, *where)
+    assert len(plans) == 2 and not any("Broadcast" in p for p in plans)
