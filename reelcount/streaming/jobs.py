@@ -288,13 +288,16 @@ def match_payments(spark: SparkSession, rental_source: str, payment_source: str,
         new_p = (batch.where(F.col("_kind") == "p").select(*SEEN_PAYMENTS.fieldNames())
                  .dropDuplicates(["payment_id"])
                  .join(seen_p.select("payment_id"), "payment_id", "left_anti"))
+        # Written first and read back, so that matching does not look for the new rows again.
+        write_version(new_r, rentals_t, batch_id + 1)
+        write_version(new_p, payments_t, batch_id + 1)
+        new_r = read_version(spark, rentals_t, SEEN_RENTALS, batch_id + 1)
+        new_p = read_version(spark, payments_t, SEEN_PAYMENTS, batch_id + 1)
         found = (_matches(new_p.where(F.col("rental_id").isNotNull()),
                           seen_r.unionByName(new_r), window_days)
                  .unionByName(_matches(seen_p.where(F.col("rental_id").isNotNull()), new_r,
                                        window_days)))
         write_version(found, matches_t, batch_id + 1)
-        write_version(new_r, rentals_t, batch_id + 1)
-        write_version(new_p, payments_t, batch_id + 1)
 
     run_stream(r.unionByName(p).select(*tagged_cols), handle, checkpoint, processing_time,
                "payment_matches")
