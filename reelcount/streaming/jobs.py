@@ -307,6 +307,9 @@ def match_payments(spark: SparkSession, rental_source: str, payment_source: str,
 ARRIVAL_SCHEMA = T.StructType([
     T.StructField("arrival_day", T.DateType()), T.StructField("rows", T.LongType()),
     T.StructField("late_rows", T.LongType()), T.StructField("max_lateness_hours", T.DoubleType())])
+COUNTED_SCHEMA = T.StructType([
+    T.StructField("rental_id", T.LongType()), T.StructField("last_update", T.TimestampType()),
+    T.StructField("_late", T.LongType())])
 
 
 def late_arrival_monitor(spark: SparkSession, source: str, state: str, checkpoint: str,
@@ -315,20 +318,31 @@ def late_arrival_monitor(spark: SparkSession, source: str, state: str, checkpoin
     """Per UTC day of last_update: distinct change rows, those arriving more
     than a day after their last event, and the greatest lateness in hours.
 
-    Copies of a row are dropped by Spark's streaming de-duplication keyed by
-    (rental_id, last_update), which identifies a row.  No watermark bounds
-    that state: a copy may arrive in any later file, and dropping it as late
-    would miscount.  The state store holds one key per row version.
+    Copies of a row, which (rental_id, last_update) identifies, count once
+    however late they arrive.  The rows counted are an append-only table: a
+    batch adds one part and compares its rows only with those counted of the
+    same times of arrival, so neither memory nor the work of a batch grows
+    with the history.
     """
-    table = _table(state, "arrivals")
-    stream = (change_stream(spark, source, "rental", max_files_per_trigger)
-              .dropDuplicates(["rental_id", "last_update"]))
+    table, counted = _table(state, "arrivals"), _table(state, "counted")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         event = F.greatest(F.col("rental_date"), F.col("return_date"))
         lateness = F.unix_micros("last_update") - F.unix_micros(event)
-        day = (batch.select(F.to_date("last_update").alias("arrival_day"),
-                            lateness.alias("_late"))
+        low, high = batch.agg(F.min(F.unix_micros("last_update")),
+                              F.max(F.unix_micros("last_update"))).first()
+        at = F.col("last_update")
+        seen = read_parts(spark, counted, COUNTED_SCHEMA, batch_id).where(
+            at.isNull() | at.between(*[F.timestamp_micros(F.lit(t).cast("bigint"))
+                                       for t in (low, high)]))
+        rows = batch.select("rental_id", "last_update", lateness.alias("_late")).dropDuplicates(
+            ["rental_id", "last_update"])
+        fresh = rows.alias("n").join(
+            seen.alias("s"), F.col("n.rental_id").eqNullSafe(F.col("s.rental_id"))
+            & F.col("n.last_update").eqNullSafe(F.col("s.last_update")), "left_anti")
+        write_version(fresh, counted, batch_id + 1)
+        day = (read_version(spark, counted, COUNTED_SCHEMA, batch_id + 1)
+               .select(F.to_date("last_update").alias("arrival_day"), "_late")
                .groupBy("arrival_day")
                .agg(F.count(F.lit(1)).alias("_rows"),
                     F.count(F.when(F.col("_late") > F.lit(MICROS_PER_DAY), 1)).alias("_late_rows"),
@@ -343,5 +357,6 @@ def late_arrival_monitor(spark: SparkSession, source: str, state: str, checkpoin
             .alias("max_lateness_hours"))
         write_version(merged, table, batch_id + 1)
 
-    run_stream(stream, handle, checkpoint, processing_time, "late_arrivals")
+    run_stream(change_stream(spark, source, "rental", max_files_per_trigger), handle,
+               checkpoint, processing_time, "late_arrivals")
     return read_version(spark, table, ARRIVAL_SCHEMA)

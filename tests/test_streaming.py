@@ -187,3 +187,19 @@ def test_copies_are_not_broadcast_to_every_batch(spark, folders, monkeypatch):
         where = [os.path.join(folders[n], job.__name__) for n in ("state", "ckpt")]
         job(spark, folders["rental"], inventory, *where)
     assert len(plans) == 2 and not any("Broadcast" in p for p in plans)
+
+
+def test_late_arrivals_count_copies_once_without_a_state_store(spark, folders):
+    land("rental", folders["rental"], range(0, SLICES))
+    land("rental", folders["payment"], range(0, SLICES))
+    for name in os.listdir(folders["payment"]):  # every row arrives again, after all the others
+        path = os.path.join(folders["rental"], "part-1" + name[6:])
+        os.rename(os.path.join(folders["payment"], name), path)
+        os.utime(path, (1_700_001_000, 1_700_001_000))
+    got = jobs.late_arrival_monitor(spark, folders["rental"], folders["state"], folders["ckpt"], 4)
+    rows = read_parquet_table(spark, data_dir("odd"), "rental").dropDuplicates(
+        ["rental_id", "last_update"])
+    want = rows.groupBy(F.to_date("last_update").alias("arrival_day")).count()
+    assert_same_rows(rows_of_spark(got.select("arrival_day", F.col("rows").alias("count"))),
+                     rows_of_spark(want))
+    assert not os.path.exists(os.path.join(folders["ckpt"], "state"))
