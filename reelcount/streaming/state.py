@@ -69,6 +69,16 @@ def read_current(spark: SparkSession, root: str, version: int | None = None,
     return spark.read.schema(RENTAL_SCHEMA).parquet(*paths)
 
 
+def touched_months(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """The months of a batch's rows and of the current rows with the same rental ids."""
+    month_of = F.coalesce(month_string("rental_date"), F.lit("none"))
+    # Joined by shuffling: the ids of a batch grow with what has landed, too many to send to every task.
+    same = current.select("rental_id", "rental_date").join(
+        batch.select("rental_id").hint("merge"), "rental_id", "left_semi")
+    return same.select(month_of.alias(MONTH)).unionByName(
+        batch.select(month_of.alias(MONTH))).distinct()
+
+
 def advance_current(spark: SparkSession, batch: DataFrame, root: str,
                     batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of rental change rows into the current-rentals table.
@@ -96,12 +106,9 @@ def advance_current(spark: SparkSession, batch: DataFrame, root: str,
         lo, hi = 0, -1
     # Month files are sorted by rental_id, so this range reaches the Parquet
     # scan and row groups outside the batch's ids are skipped.
-    replaced = (read_current(spark, root, batch_id).select("rental_id", "rental_date")
-                .where(F.col("rental_id").between(F.lit(lo), F.lit(hi)))
-                .join(batch.select("rental_id"), "rental_id", "left_semi"))
-    months = replaced.select(month_of.alias(MONTH)).unionByName(
-        batch.select(month_of.alias(MONTH))).distinct()
-    touched = sorted(r[0] for r in months.collect())
+    in_range = read_current(spark, root, batch_id).where(
+        F.col("rental_id").between(F.lit(lo), F.lit(hi)))
+    touched = sorted(r[0] for r in touched_months(in_range, batch).collect())
     prev = read_current(spark, root, batch_id, [m for m in touched if m in where])
     target = batch_id + 1
     data = new_attempt(f"{root.rstrip('/')}/data", target)

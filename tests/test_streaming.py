@@ -19,7 +19,8 @@ from reelcount.plans import activity
 from reelcount.sources.tables import open_tables, read_parquet_table
 from reelcount.sources.versioned import read_version
 from reelcount.streaming import jobs
-from reelcount.streaming.state import MANIFEST_SCHEMA, advance_counts, advance_current
+from reelcount.streaming.state import (MANIFEST_SCHEMA, advance_counts, advance_current, read_current,
+                                       touched_months)
 from pyspark.sql import functions as F
 
 SLICES = 6
@@ -189,6 +190,15 @@ def test_copies_are_not_broadcast_to_every_batch(spark, folders, monkeypatch):
     assert len(plans) == 2 and not any("Broadcast" in p for p in plans)
 
 
+def test_rental_ids_of_a_batch_are_not_broadcast(spark, folders):
+    rental = read_parquet_table(spark, data_dir("odd"), "rental")
+    advance_current(spark, rental, folders["state"], 0)
+    months = touched_months(read_current(spark, folders["state"]), rental)
+    assert "Broadcast" not in months._jdf.queryExecution().executedPlan().toString()
+    month = F.coalesce(F.date_format("rental_date", "yyyy-MM"), F.lit("none"))
+    assert set(months.collect()) == set(rental.select(month).distinct().collect())
+
+
 def test_late_arrivals_count_copies_once_without_a_state_store(spark, folders):
     land("rental", folders["rental"], range(0, SLICES))
     land("rental", folders["payment"], range(0, SLICES))
