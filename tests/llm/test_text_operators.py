@@ -25,6 +25,7 @@ from reelcount.llm import (language_model, mixing, near_duplicates, packing, pag
                            vector_duplicates)
 from reelcount.llm.suffixes import suffix_order
 from reelcount.llm.tables import components
+from reelcount.llm.words import window_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string"
 #: Odd rows that every operator must take: no text, no words, one word, no language or source.
@@ -382,6 +383,33 @@ def test_language_model_stores_no_keys_of_texts(spark):
     assert sum(map(os.path.getsize, glob.glob(f"{new}/*.parquet"))) < 4 * 300 * 500
 
 
+def test_language_model_bit_map_leaves_out_other_keys(spark):
+    # Half of the keys are in the map; few of the others may pass.
+    keys = spark.range(400_000).select((F.col("id") < 200_000).alias("own"), F.xxhash64("id").alias("key"))
+    bits = language_model.bit_map(keys.where("own"))
+    own, others = (keys.where(F.col("own") == own).toArrow().column("key").to_numpy().view(np.uint64)
+                   for own in (True, False))
+    assert language_model.may_have(bits, own).all()
+    assert language_model.may_have(bits, others).mean() < 0.02
+
+
+@pytest.mark.parametrize("size", [2, 3, 4])
+def test_language_model_codes_stand_for_sequences(size):
+    rng = np.random.default_rng(size)
+    common = language_model.CommonWords(rng.integers(0, 1 << 63, 1000).astype(np.uint64) * np.uint64(2))
+    tokens = rng.choice(common.words, 5000)
+    numbers, known = common.numbers(tokens)
+    assert known.mean() > 0.95
+    start = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(known, size).all(axis=1))
+    codes = language_model.spread(common.codes(numbers, start, size), size)
+    hashes, contexts, tails = common.hashes(language_model.spread(codes, size, back=True), size)
+    parts = tokens
+    for _ in range(size - 2):
+        parts = window_hashes(parts, 2)
+    assert (contexts == parts[start]).all() and (tails == parts[start + 1]).all()
+    assert (hashes == window_hashes(parts, 2)[start]).all()
+
+
 def test_language_model_keeps_contexts_in_a_large_corpus(spark):
     phrase = words(7, 6)
     docs = table(spark, [" ".join(phrase)] * 12 + [" ".join(reversed(phrase))])
