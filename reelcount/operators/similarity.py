similar_films_by_renters: deal pairs to tasks by their number

Symptom: Counting films with common renters spilled to disk on large rental tables: one task held up to 23 million pairs.
Evidence: On a copy of 100 times sf0.1, listing and counting pairs spilled 2,512 MB in 7 and 25 tasks. Adaptive execution had merged their partitions by bytes, and the memberships are small beside the pairs they make.
Fix: The aggregate that chooses the plan also counts the pairs, and that many tasks list and count them. With a least similarity, pairs of films whose numbers of renters differ too much are left out before they are listed.
Effect: at 1 GB of input CPU 712 -> 623 s, shuffle 2.81 -> 2.74 GB, spill 1.21 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 906 -> 369 MB; at 6 GB of input CPU 3699 -> 2642 s, shuffle 18.97 -> 19.95 GB, spill 8.85 -> 0.11 GB, read 3.03 -> 3.03 GB, longest task 80 -> 13 s, peak JVM execution memory of a task 1980 -> 956 MB; with hot keys, at 1 GB of input CPU 2874 -> 2702 s, shuffle 21.02 -> 21.02 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 81 -> 80 s, peak JVM execution memory of a task 547 -> 547 MB.

@@ -18,14 +18,22 @@ When the most widely held token is held by at most ``max_group`` sets (one
 small aggregate, measured first), pairs are counted straight from the
 token join instead: each token then yields at most ``max_group²`` pairs,
 a bound proven on the data, and the direct count is cheaper than prefix
-verification.
+verification.  The same aggregate tells how many pairs there are, and the
+work is dealt to as many tasks as they need: the memberships alone say
+little about it, since a few megabytes of them can make gigabytes of pairs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Pairs that one task counts, in about 100 MB, and that one lists, which holds only the rows it sends.
+COUNTED_PER_TASK = 500_000
+LISTED_PER_TASK = 2_000_000
+
 
 def overlap_pairs(memberships: DataFrame, set_col: str, token_col: str,
                   min_overlap: int = 1, min_jaccard: float = 0.0,
@@ -35,9 +43,9 @@ def overlap_pairs(memberships: DataFrame, set_col: str, token_col: str,
     m = memberships.select(F.col(set_col).alias("s"), F.col(token_col).alias("tok")).distinct()
     freq = m.groupBy("tok").agg(F.count(F.lit(1)).alias("_f"))
     sizes = m.groupBy("s").agg(F.count(F.lit(1)).alias("_n"))
-    widest = freq.agg(F.max("_f")).first()[0] or 0
-    if widest <= max_group:
-        return _direct_pairs(m, sizes, min_overlap, min_jaccard, a, b)
+    widest, listed = freq.agg(F.max("_f"), F.sum(F.col("_f") * ((F.col("_f") - 1) / 2))).first()
+    if (widest or 0) <= max_group:
+        return _direct_pairs(m, sizes, min_overlap, min_jaccard, a, b, listed or 0)
     ordered = m.join(freq, "tok").join(sizes, "s")
     need = F.greatest(F.lit(max(min_overlap, 1)),
                       F.ceil(F.lit(float(min_jaccard)) * F.col("_n") - F.lit(1e-9)).cast("bigint"))
@@ -74,11 +82,23 @@ def overlap_pairs(memberships: DataFrame, set_col: str, token_col: str,
 
 
 def _direct_pairs(m: DataFrame, sizes: DataFrame, min_overlap: int, min_jaccard: float,
-                  a: str, b: str) -> DataFrame:
-    """Pair counts from the token join; every token's sets were measured small."""
-    common = (m.alias("x").join(m.alias("y"), "tok")
-              .where(F.col("x.s") < F.col("y.s"))
-              .groupBy(F.col("x.s").alias("_a"), F.col("y.s").alias("_b"))
+                  a: str, b: str, listed: float) -> DataFrame:
+    """Pair counts from the token join, which lists at most ``listed`` rows; every
+    token's sets were measured small."""
+    wanted = F.col("x.s") < F.col("y.s")
+    if min_jaccard > 0:
+        # A pair is at most as similar as its sizes, so most unequal pairs are never listed.
+        m = m.join(sizes, "s")
+        n_a, n_b = F.col("x._n"), F.col("y._n")
+        wanted &= ((F.least(n_a, n_b) >= min_overlap)
+                   & (F.least(n_a, n_b) / F.greatest(n_a, n_b) >= F.lit(float(min_jaccard))))
+    # Numbers of tasks are given, or adaptive execution would merge them by their bytes.
+    by_token = m.repartition(math.ceil(listed / LISTED_PER_TASK) or 1, "tok")
+    common = (by_token.alias("x").join(by_token.alias("y"), "tok")
+              .where(wanted)
+              .select(F.col("x.s").alias("_a"), F.col("y.s").alias("_b"))
+              .repartition(math.ceil(listed / COUNTED_PER_TASK) or 1, "_a", "_b")
+              .groupBy("_a", "_b")
               .agg(F.count(F.lit(1)).alias("common"))
               .where(F.col("common") >= max(min_overlap, 1)))
     size_a = sizes.select(F.col("s").alias("_a"), F.col("_n").alias("_na"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 from reelcount.functions.flags import flag_is
 from reelcount.functions.text import name_matches, normalize_email, normalize_title
 from reelcount.functions.time import elapsed_hours
+from reelcount.operators import similarity
 from reelcount.operators.current import current_rows
 from reelcount.operators.joins import join_fanout_sum
 from reelcount.operators.quantiles import exact_median
@@ -122,6 +124,30 @@ def test_overlap_pairs_equals_all_pairs(spark, max_group):
     assert got == want
 
 
+@pytest.mark.parametrize("max_group", [0, 1000])
+def test_overlap_pairs_at_the_bounds_and_with_nulls(spark, max_group):
+    """A set of 2 within one of 20 is just similar enough, within one of 21 it is not."""
+    rows = [(1, t) for t in range(2)] + [(2, t) for t in range(20)] + [(3, t) for t in range(21)]
+    rows += [(None, 0), (None, 1), (4, 30)]
+    df = spark.createDataFrame(rows, "s long, tok long")
+    got = {(r.a, r.b): r.common
+           for r in overlap_pairs(df, "s", "tok", 2, 0.1, max_group=max_group).collect()}
+    assert got == {(1, 2): 2, (2, 3): 20}
+    empty = overlap_pairs(df.where("s > 9"), "s", "tok", 2, 0.1, max_group=max_group)
+    assert empty.count() == 0
+
+
+def test_pairs_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "COUNTED_PER_TASK", 50)
+    monkeypatch.setattr(similarity, "LISTED_PER_TASK", 100)
+    rows = [(s, tok) for s in range(20) for tok in range(10)]  # 190 pairs for each of 10 tokens
+    pairs = overlap_pairs(spark.createDataFrame(rows, "s long, tok long"), "s", "tok", 2, 0.1)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(([^)]*), (\d+)\), REPARTITION_BY_NUM", plan)
+    assert {(re.sub(r"#\d+L?", "", keys), n) for keys, n in dealt} == {("tok", "19"), ("_a, _b", "38")}
+    assert pairs.count() == 190
+
+
 def test_fanout_sum_equals_literal_join(spark):
     facts = spark.createDataFrame([(1, Decimal("5.00")), (1, Decimal("3.00")), (2, Decimal("2.00")),
                                    (2, None), (3, Decimal("4.00"))], "k long, amount decimal(5,2)")
