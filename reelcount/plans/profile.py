column_profile_report: count numbers and times as 64-bit numbers

Symptom: Profiling large tables spilled to disk while the values of each scanned part were counted.
Evidence: On a copy of 100 times sf0.1, the scans spilled 1,058 MB. Beside every different value a task held the names of its table and column, a blank flag and the value as text, also for ids and times.
Fix: A column is now named by one number and whole numbers, flags and times are counted as 64-bit numbers. Only other types are counted as texts, which also say whether they are blank. Each table is still read once.
Effect: at 1 GB of input CPU 1013 -> 544 s, shuffle 2.00 -> 1.37 GB, spill 0.75 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 41 -> 16 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 4889 -> 2836 s, shuffle 11.07 -> 6.64 GB, spill 7.18 -> 4.71 GB, read 5.33 -> 5.33 GB, longest task 87 -> 39 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 992 -> 518 s, shuffle 1.99 -> 1.36 GB, spill 0.75 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -15,18 +15,33 @@ from reelcount.schemas import TABLE_COLUMNS
 _LONGEST = 64
 
 
-def _cell(field: T.StructField) -> F.Column:
-    """A value as text that is equal exactly where the values are, and whether it is blank."""
+_NUMBERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
+
+
+def _cell(column: int, field: T.StructField) -> F.Column:
+    """The column's number and a value that is equal exactly where the column's values are.
+
+    Counting holds every different value of a task's rows, so a value is a 64-bit
+    number where its type allows and a text only elsewhere.  Texts of blank strings,
+    and only those, begin with a space.
+    """
     value = F.col(f"`{field.name}`")
-    blank = F.lit(False)
-    if isinstance(field.dataType, T.StringType):
-        blank = F.coalesce(F.trim(value) == "", F.lit(False))
-    elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # -0.0 is 0.0
-    text = value.cast("string")
-    short = F.when(F.length(text) > _LONGEST, F.concat(F.lit("#"), F.sha2(text, 256))
-                   ).otherwise(F.concat(F.lit("="), text))
-    return F.struct(F.lit(field.name).alias("column_name"), short.alias("value"), blank.alias("blank"))
+    number, text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    if isinstance(field.dataType, _NUMBERS):
+        number = value.cast("bigint")
+    elif isinstance(field.dataType, T.TimestampType):
+        number = F.unix_micros(value)
+    else:
+        blank = F.lit(False)
+        if isinstance(field.dataType, T.StringType):
+            blank = F.trim(value) == ""
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # -0.0 is 0.0
+        text = value.cast("string")
+        long = F.length(text) > _LONGEST
+        text = F.concat(F.when(blank, " ").when(long, "#").otherwise("="),
+                        F.when(long, F.sha2(text, 256)).otherwise(text))
+    return F.struct(F.lit(column).alias("column"), number.alias("number"), text.alias("text"))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -35,19 +50,21 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each table is read once.  Equal values of a column are counted before and
     after one shuffle, so a value that fills a column is no burden to any task.
     """
-    cells = [df.select(F.lit(name).alias("table_name"), F.inline(F.array(*map(_cell, df.schema.fields))))
+    names = [(name, column) for name, df in tables.items() for column in df.columns]
+    cells = [df.select(F.inline(F.array(*[_cell(names.index((name, f.name)), f) for f in df.schema.fields])))
              for name, df in tables.items()]
-    values = (reduce(DataFrame.unionByName, cells).groupBy("table_name", "column_name", "value", "blank")
+    values = (reduce(DataFrame.unionByName, cells).groupBy("column", "number", "text")
               .agg(F.count(F.lit(1)).alias("n")))
-    present = F.col("value").isNotNull()
-    found = values.groupBy("table_name", "column_name").agg(
+    present = F.col("number").isNotNull() | F.col("text").isNotNull()
+    found = values.groupBy("column").agg(
         F.sum("n").alias("rows"), F.sum(F.when(~present, F.col("n"))).alias("nulls"),
-        F.sum(F.when(F.col("blank"), F.col("n"))).alias("blanks"),
-        F.count("value").alias("distinct_values"), F.max(F.when(present, F.col("n"))).alias("most_common"))
+        F.sum(F.when(F.col("text").startswith(" "), F.col("n"))).alias("blanks"),
+        F.count(F.when(present, 1)).alias("distinct_values"),
+        F.max(F.when(present, F.col("n"))).alias("most_common"))
     # Empty tables have columns too.
-    names = [(name, column) for name, df in tables.items() for column in df.columns]
-    every = cells[0].sparkSession.createDataFrame(names, "table_name string, column_name string")
-    return every.join(found, ["table_name", "column_name"], "left").na.fill(0)
+    every = cells[0].sparkSession.createDataFrame(
+        [(i, *name) for i, name in enumerate(names)], "column int, table_name string, column_name string")
+    return every.join(found, "column", "left").drop("column").na.fill(0)
 
 
 COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
