@@ -316,13 +316,14 @@ def lapsed_customers(t: Tables, as_of: str = AS_OF, gap_days: int = 90) -> DataF
                     days_between("last_rental", cutoff).alias("days_since")))
 
 
-def visits(rentals: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def visits(rentals: DataFrame, gap_minutes: int = 30, known: DataFrame | None = None) -> DataFrame:
     """Group each customer's rentals into visits split by gaps over ``gap_minutes``.
 
     ``rentals`` holds current rentals (rental_id, customer_id, rental_date).
     A rental opens a new visit when it comes more than ``gap_minutes`` after
     the customer's previous rental.  Rows: customer_id, visit_start,
-    visit_end, rentals.
+    visit_end, rentals.  ``known`` holds such rows of other rentals, which
+    the visits are joined with.
     """
     rows = rentals.where(F.col("customer_id").isNotNull()).select(
         "customer_id", utc_day("rental_date").alias("_day"),
@@ -331,13 +332,15 @@ def visits(rentals: DataFrame, gap_minutes: int = 30) -> DataFrame:
     # Within each day first: a day of the walk-in account fits one task, and leaves at
     # most one visit per gap to be joined across days.
     by_day = _join_visits(rows, ["customer_id", "_day"], gap_minutes)
-    return _join_visits(by_day.drop("_day"), ["customer_id"], gap_minutes)
+    parts = by_day.drop("_day")
+    return _join_visits(parts if known is None else parts.unionByName(known), ["customer_id"], gap_minutes)
 
 
 def _join_visits(parts: DataFrame, by: list[str], gap_minutes: int) -> DataFrame:
     """Join the parts of visits, equal in ``by``, that lie at most ``gap_minutes`` apart."""
     order = Window.partitionBy(*by).orderBy("visit_start", "visit_end")
-    last = F.unix_micros(F.lag("visit_end").over(order))
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    last = F.unix_micros(F.max("visit_end").over(before))  # a part may lie within a longer one
     gap = F.unix_micros("visit_start") - last
     opens = F.when(last.isNull() | (gap > F.lit(gap_minutes * 60 * 1_000_000)), F.col("visit_start"))
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -174,48 +174,53 @@ def customer_visits(spark: SparkSession, source: str, state: str, checkpoint: st
                     processing_time: str | None = None) -> DataFrame:
     """Visits of each customer, kept up to date as change rows arrive.
 
-    A changed rental at time t can only alter the visit that reaches within
-    ``gap_minutes`` of t and the visits after it: the visits before keep
-    their rentals and stay more than ``gap_minutes`` apart from anything
-    new.  So for each customer a batch touches, visits are recomputed from a
+    A new rental only extends or joins visits, so it is merged into those
+    known, without reading the rentals they came from.  A return changes no
+    visit.  Where a row moves a rental to another time or customer, the visit
+    it leaves may split: that customer's visits are then recomputed from a
     cut -- the start of the earliest visit ending within ``gap_minutes``
-    before its earliest changed rental, or that rental's time -- and the
-    visits before the cut are kept.  Late rows mostly touch recent times, so
-    a batch recomputes the recent tail of each history, not the history.
+    before the earliest rental taken away, or that rental's time.
     """
     table, cuts_t = _table(state, "visits"), _table(state, "cuts")
     reach = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        old, new = advance_current(spark, batch, _current(state), batch_id)
-        points = (old.select("customer_id", "rental_date")
-                  .unionByName(new.select("customer_id", "rental_date"))
-                  .where(F.col("customer_id").isNotNull())
+        old, new = advance_current(spark, batch, _current(state), batch_id,
+                                   of=("customer_id", "rental_date"))
+        points = (old.where(F.col("customer_id").isNotNull())
                   .groupBy("customer_id").agg(F.min("rental_date").alias("_first")))
         prev = read_version(spark, table, VISIT_SCHEMA, batch_id)
-        reaching = (prev.join(points, "customer_id")
+        reaching = (prev.where(F.col("visit_end") >= _earliest(old, "rental_date") - reach)
+                    .join(points, "customer_id")
                     .where(F.col("visit_end") >= F.col("_first") - reach)
                     .groupBy("customer_id").agg(F.min("visit_start").alias("_start")))
         # Written once, since the rentals and the visits kept are both cut by them.
         write_version(_cut_points(points, reaching), cuts_t, batch_id + 1)
         cuts = read_version(spark, cuts_t, CUT_SCHEMA, batch_id + 1)
         current = read_current(spark, _current(state), batch_id + 1)
-        earliest = cuts.agg(F.min("_cut")).select(F.unix_micros("min(_cut)")).first()[0]
         tail = (current.select("rental_id", "customer_id", "rental_date")
-                .where(F.col("rental_date") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+                .where(F.col("rental_date") >= _earliest(cuts, "_cut"))
                 .join(cuts, "customer_id")
                 .where(F.col("rental_date") >= F.col("_cut")).drop("_cut"))
+        added = (new.select("rental_id", "customer_id", "rental_date").join(cuts, "customer_id", "left")
+                 .where(F.col("_cut").isNull() | (F.col("rental_date") < F.col("_cut"))).drop("_cut"))
         kept = (prev.join(cuts, "customer_id", "left")
                 .where(F.col("_cut").isNull() | (F.col("visit_start") < F.col("_cut")))
                 .select(*VISIT_SCHEMA.fieldNames()))
-        fresh = visits(tail, gap_minutes).select(*VISIT_SCHEMA.fieldNames())
-        write_version(kept.unionByName(fresh), table, batch_id + 1)
+        merged = visits(tail.unionByName(added), gap_minutes, kept)
+        write_version(merged.select(*VISIT_SCHEMA.fieldNames()), table, batch_id + 1)
 
     run_stream(change_stream(spark, source, "rental", max_files_per_trigger), handle,
                checkpoint, processing_time, "customer_visits")
     return read_version(spark, table, VISIT_SCHEMA)
 
 
+def _earliest(rows: DataFrame, time: str) -> F.Column:
+    """The least ``time`` as a constant, so that scans skip what is older; NULL, for no scan, without rows."""
+    least = rows.agg(F.unix_micros(F.min(time))).first()[0]
+    return F.timestamp_micros(F.lit(least).cast("bigint"))
+
+
 def _cut_points(points: DataFrame, reaching: DataFrame) -> DataFrame:
     """Per touched customer, the time from which its visits are recomputed."""
     return points.join(reaching, "customer_id", "left").select(

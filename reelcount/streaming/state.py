@@ -20,6 +20,10 @@ A row arriving late therefore corrects counts emitted long before.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,8 +83,8 @@ def touched_months(current: DataFrame, batch: DataFrame) -> DataFrame:
         batch.select(month_of.alias(MONTH))).distinct()
 
 
-def advance_current(spark: SparkSession, batch: DataFrame, root: str,
-                    batch_id: int) -> tuple[DataFrame, DataFrame]:
+def advance_current(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
+                    of: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of rental change rows into the current-rentals table.
 
     The table is kept one folder per rental month; a batch writes new
@@ -94,9 +98,10 @@ def advance_current(spark: SparkSession, batch: DataFrame, root: str,
     Writes version ``batch_id + 1``.  Returns ``(old, new)``: for every
     rental_id whose current row changed, its previous current row (absent
     for a new rental_id) and its new one.  An older row arriving after a
-    newer one changes nothing.  Both are read from the files just written,
-    where each changed row keeps the row it replaced, so using them does not
-    repeat the merge.
+    newer one changes nothing.  With ``of``, rows that replace one with the
+    same values in these columns are left out of both.  Both are read from the
+    files just written, where each changed row keeps the row it replaced, so
+    using them does not repeat the merge.
     """
     month_of = F.coalesce(month_string("rental_date"), F.lit("none"))
     where = _months(spark, root, batch_id)
@@ -135,6 +140,9 @@ def advance_current(spark: SparkSession, batch: DataFrame, root: str,
     if not touched:
         return spark.createDataFrame([], RENTAL_SCHEMA), spark.createDataFrame([], RENTAL_SCHEMA)
     changed = spark.read.schema(MERGED_SCHEMA).parquet(data).where(CHANGED)
+    if of:
+        same = [F.col(c).eqNullSafe(F.col(f"{REPLACED}.{c}")) for c in of]
+        changed = changed.where(F.col(REPLACED).isNull() | ~reduce(and_, same))
     return (changed.where(F.col(REPLACED).isNotNull()).select(f"{REPLACED}.*"),
             changed.select(*RENTAL_COLUMNS))
 

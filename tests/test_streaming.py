@@ -7,7 +7,9 @@ checkpoint and state folders.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -158,6 +160,48 @@ def test_visits_split_and_merge_as_rows_change(spark, folders):
         (8, "03-01 08:00", "08:00", 1), (8, "05-01 09:00", "10:00", 3)]
 
 
+def test_visits_follow_rentals_that_come_move_and_return(spark, folders):
+    """Three batches of made-up rows: new rentals, corrected dates and customers, returns and copies."""
+    from fixtures import ts
+    rng = random.Random(5)
+    os.makedirs(folders["rental"])
+    known, rows = {}, []
+    for batch in range(3):
+        arrived = []
+        for rid in [*range(batch * 60, batch * 60 + 60), *rng.sample(sorted(known), min(len(known), 15))]:
+            at, customer = known.get(rid, (None, None))
+            if at is None or rng.random() < 0.4:
+                at = ts("2024-05-01 00:00:00") + dt.timedelta(minutes=rng.randrange(900))
+                customer = rng.choice([1, 1, 1, 2, 3, None])
+            known[rid] = at, customer
+            back = at + dt.timedelta(days=2) if rng.random() < 0.5 else None
+            arrived.append((rid, at, 1, customer, back, 1, ts(f"2024-06-0{batch + 1} 00:00:00")))
+        rows += arrived
+        _write_rows(spark, arrived + arrived[:5], folders["rental"], f"part-0000{batch}.parquet",
+                    1_700_000_000 + batch)
+    got = jobs.customer_visits(spark, folders["rental"], folders["state"], folders["ckpt"], 30, 1)
+    want = activity.visits(current_rentals(spark.read.parquet(folders["rental"])))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_new_rentals_join_visits_without_reading_older_rentals(spark, folders, monkeypatch):
+    from fixtures import ts
+    files = []
+
+    def kept(rentals, *rest):
+        files.append(rentals.inputFiles())
+        return activity.visits(rentals, *rest)
+
+    monkeypatch.setattr(jobs, "visits", kept)
+    os.makedirs(folders["rental"])
+    for i, at in enumerate([ts("2024-05-31 23:50:00"), ts("2024-06-01 00:10:00")]):
+        _write_rows(spark, [(i, at, 1, 7, None, 1, at)], folders["rental"], f"part-0000{i}.parquet",
+                    1_700_000_000 + i)
+    got = jobs.customer_visits(spark, folders["rental"], folders["state"], folders["ckpt"], 30, 1)
+    assert [r.rentals for r in got.collect()] == [2]
+    assert len(files) == 2 and files[1] and not any("/v00000001-" in f for f in files[1] if "/data/" in f)
+
+
 def _shuffles(frame) -> int:
     return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
